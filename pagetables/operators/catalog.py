@@ -150,6 +150,74 @@ def course_details_from(parsed: DataFrame, spec_field: str = "parsed.course") ->
     return df.withColumns({"code_from_name": code, "course_name_en": name}).drop("name_en_raw")
 
 
+def entries_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Flatten parsed index pages: seed_url, site_id, entry_pos, name, duration_text, href."""
+    return parsed.select(F.col("url").alias("seed_url"), "site_id",
+                         F.inline(F.col("parsed.entries"))).select(
+        "seed_url", "site_id", F.col("pos").alias("entry_pos"),
+        strip_text("name").alias("name"), strip_text("duration_text").alias("duration_text"), "href")
+
+
+def classify_entries(entries: DataFrame, sites: DataFrame, layout: SiteLayout = None) -> DataFrame:
+    """Typed program columns of index entries plus the language test."""
+    layout = layout or DEFAULT_LAYOUT
+    e = entries.join(sites.select("site_id", "base_url"), "site_id", "left")
+    return e.select(
+        "seed_url", "site_id", "entry_pos",
+        F.col("name").alias("study_program_name"),
+        parse_int(F.col("duration_text")).alias("study_program_duration"),
+        link("base_url", "href").alias("study_program_url"),
+    ).withColumn("language_ok", F.coalesce(F.col("study_program_url").endswith(layout.language_suffix),
+                                           F.lit(False)))
+
+
+def kept_programs(classified: DataFrame) -> DataFrame:
+    """Entries kept for the study_programs table: right language, name and valid duration."""
+    return classified.where(F.col("language_ok") & F.col("study_program_name").isNotNull()
+                            & F.col("study_program_duration").isNotNull())
+
+
+def section_rows_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Two-level unnest of parsed program pages: one row per tr of each section."""
+    sections = parsed.select(F.col("url").alias("program_url"), "site_id", "fetch_id", "fetched_at",
+                             F.inline(F.col("parsed.sections")))
+    return sections.select(
+        "program_url", "site_id", "fetch_id", "fetched_at", F.col("kind").alias("section_kind"), "section_pos",
+        strip_text("heading").alias("heading"), F.inline("rows"))
+
+
+def course_rows_from_sections(rows: DataFrame, sites: DataFrame) -> DataFrame:
+    """Course rows (a first cell and a link directly in the second), typed and repaired.
+
+    The semester is the row's own third cell; a mandatory row without one takes the
+    section heading.  course_semester is NULL when that text is not an integer.
+    """
+    rows = rows.where(F.col("code").isNotNull() & F.col("link_text").isNotNull())
+    rows = rows.join(sites.select("site_id", "base_url"), "site_id", "left")
+    semester_text = F.when(F.col("section_kind") == "MANDATORY",
+                           F.coalesce(F.col("semester_text"), F.col("heading"))
+                           ).otherwise(F.col("semester_text"))
+    base = rows.select(
+        "program_url", "site_id", "fetch_id", "fetched_at", "section_kind", "section_pos", "row_pos",
+        strip_text("code").alias("cell_code"), strip_text("link_text").alias("name_before"),
+        link("base_url", "link_href").alias("course_url"),
+        parse_int(strip_text(semester_text)).alias("course_semester"),
+    )
+    code, name = repair_code("cell_code", "name_before")
+    return base.withColumns({"course_code": code, "course_name_mk": name})
+
+
+def join_programs_and_rows(programs: DataFrame, course_rows: DataFrame) -> DataFrame:
+    """Copy each program row onto every valid course row of its page (curricula with lineage)."""
+    programs = programs.select("seed_url", F.col("site_id").alias("index_site_id"), *STUDY_PROGRAM_COLUMNS)
+    rows = course_rows.where(F.col("course_semester").isNotNull() & F.col("course_url").isNotNull())
+    joined = programs.join(rows, programs.study_program_url == rows.program_url)
+    return joined.select("seed_url", "index_site_id", F.col("site_id").alias("page_site_id"),
+                         "section_kind", "section_pos", "row_pos",
+                         *STUDY_PROGRAM_COLUMNS, *HEADER_COLUMNS, "course_semester",
+                         F.col("section_kind").alias("course_type"))
+
+
 class CatalogRun:
     """One catalog run over a fetch log, seeds and site registry (all lazy)."""
 
@@ -190,29 +258,18 @@ class CatalogRun:
         def build():
             extractor = page_extractor(entries=self.layout.index_spec())
             parsed = parsed_current_pages(self.pages, extractor, self.seed_urls(), self.broadcast_limit)
-            return parsed.select(F.col("url").alias("seed_url"), "site_id",
-                                 F.inline(F.col("parsed.entries"))).select(
-                "seed_url", "site_id", F.col("pos").alias("entry_pos"),
-                strip_text("name").alias("name"), strip_text("duration_text").alias("duration_text"), "href")
+            return entries_from_parsed(parsed)
         return self._once("index_entries", build)
 
     def _entries_classified(self) -> DataFrame:
         def build():
-            e = self.index_entries().join(self.sites, "site_id", "left")
-            suffix = self.layout.language_suffix
-            return e.select(
-                "seed_url", "site_id", "entry_pos",
-                F.col("name").alias("study_program_name"),
-                parse_int(F.col("duration_text")).alias("study_program_duration"),
-                link("base_url", "href").alias("study_program_url"),
-            ).withColumn("language_ok", F.coalesce(F.col("study_program_url").endswith(suffix), F.lit(False)))
+            return classify_entries(self.index_entries(), self.sites, self.layout)
         return self._once("entries_classified", build)
 
     def study_programs_full(self) -> DataFrame:
         """Kept programs with lineage: seed_url and site_id of the index page."""
         def build():
-            e = self._entries_classified().where("language_ok")
-            return e.where(F.col("study_program_name").isNotNull() & F.col("study_program_duration").isNotNull())
+            return kept_programs(self._entries_classified())
         return self._once("study_programs_full", build)
 
     def study_programs(self) -> DataFrame:
@@ -243,11 +300,7 @@ class CatalogRun:
         def build():
             extractor = page_extractor(sections=self.layout.program_spec())
             parsed = parsed_current_pages(self.pages, extractor, self.program_urls(), self.broadcast_limit)
-            sections = parsed.select(F.col("url").alias("program_url"), "site_id",
-                                     F.inline(F.col("parsed.sections")))
-            return sections.select(
-                "program_url", "site_id", F.col("kind").alias("section_kind"), "section_pos",
-                strip_text("heading").alias("heading"), F.inline("rows"))
+            return section_rows_from_parsed(parsed)
         return self._once("program_rows", build)
 
     def course_rows(self) -> DataFrame:
@@ -257,32 +310,13 @@ class CatalogRun:
         course_code, course_name_mk (repaired), course_url, course_semester (NULL if invalid).
         """
         def build():
-            rows = self.program_rows().where(F.col("code").isNotNull() & F.col("link_text").isNotNull())
-            rows = rows.join(self.sites, "site_id", "left")
-            semester_text = F.when(F.col("section_kind") == "MANDATORY",
-                                   F.coalesce(F.col("semester_text"), F.col("heading"))
-                                   ).otherwise(F.col("semester_text"))
-            base = rows.select(
-                "program_url", "site_id", "section_kind", "section_pos", "row_pos",
-                strip_text("code").alias("cell_code"), strip_text("link_text").alias("name_before"),
-                link("base_url", "link_href").alias("course_url"),
-                parse_int(strip_text(semester_text)).alias("course_semester"),
-            )
-            code, name = repair_code("cell_code", "name_before")
-            return base.withColumns({"course_code": code, "course_name_mk": name})
+            return course_rows_from_sections(self.program_rows(), self.sites)
         return self._once("course_rows", build)
 
     def curricula_full(self) -> DataFrame:
         """Curricula rows with lineage (seed_url, index site_id, program page site_id)."""
         def build():
-            programs = self.study_programs_full().select(
-                "seed_url", F.col("site_id").alias("index_site_id"), *STUDY_PROGRAM_COLUMNS)
-            rows = self.course_rows().where(F.col("course_semester").isNotNull() & F.col("course_url").isNotNull())
-            joined = programs.join(rows, programs.study_program_url == rows.program_url)
-            return joined.select("seed_url", "index_site_id", F.col("site_id").alias("page_site_id"),
-                                 "section_kind", "section_pos", "row_pos",
-                                 *STUDY_PROGRAM_COLUMNS, *HEADER_COLUMNS, "course_semester",
-                                 F.col("section_kind").alias("course_type"))
+            return join_programs_and_rows(self.study_programs_full(), self.course_rows())
         return self._once("curricula_full", build)
 
     def curricula(self) -> DataFrame:

@@ -311,3 +311,41 @@ def crawl_vs_history_diff_job(spark, data_dir):
     old = history.latest_course_state(t.course_history)
     new = CatalogRun(t.site_pages, t.crawl_seeds, t.sites).courses()
     return history.diff_course_sets(old, new)
+
+
+# --- streaming ------------------------------------------------------------------------
+
+def _stream_inputs(spark, data_dir, kind):
+    from pagetables.streaming import jobs as streaming  # imported lazily: only streaming jobs need it
+    t = CrawlTables(spark, data_dir)
+    return streaming, t, t.site_pages_stream(), work_path(spark, kind)
+
+
+def stream_current_pages_job(spark, data_dir):
+    streaming, _, stream, work = _stream_inputs(spark, data_dir, "stream-current")
+    return streaming.stream_current_pages(stream, work)
+
+
+def stream_crawl_health_job(spark, data_dir):
+    streaming, _, stream, work = _stream_inputs(spark, data_dir, "stream-health")
+    return streaming.stream_crawl_health(stream, work)
+
+
+def stream_study_programs_job(spark, data_dir):
+    streaming, t, stream, work = _stream_inputs(spark, data_dir, "stream-programs")
+    return streaming.stream_study_programs(stream, t.crawl_seeds, t.sites, work)
+
+
+def stream_curricula_job(spark, data_dir):
+    streaming, t, stream, work = _stream_inputs(spark, data_dir, "stream-curricula")
+    return streaming.stream_curricula(stream, t.crawl_seeds, t.sites, work)
+
+
+def stream_course_headers_job(spark, data_dir):
+    streaming, t, stream, work = _stream_inputs(spark, data_dir, "stream-headers")
+    return streaming.stream_course_headers(stream, t.crawl_seeds, t.sites, work)
+
+
+def stream_courses_job(spark, data_dir):
+    streaming, t, stream, work = _stream_inputs(spark, data_dir, "stream-courses")
+    return streaming.stream_courses(stream, t.crawl_seeds, t.sites, work)
