@@ -269,7 +269,8 @@ class CatalogRun:
     def study_programs_full(self) -> DataFrame:
         """Kept programs with lineage: seed_url and site_id of the index page."""
         def build():
-            return kept_programs(self._entries_classified())
+            # Small and reused by every later stage: keep it instead of re-parsing index pages.
+            return kept_programs(self._entries_classified()).persist()
         return self._once("study_programs_full", build)
 
     def study_programs(self) -> DataFrame:
@@ -310,7 +311,7 @@ class CatalogRun:
         course_code, course_name_mk (repaired), course_url, course_semester (NULL if invalid).
         """
         def build():
-            return course_rows_from_sections(self.program_rows(), self.sites)
+            return course_rows_from_sections(self.program_rows(), self.sites).persist()
         return self._once("course_rows", build)
 
     def curricula_full(self) -> DataFrame:
@@ -347,7 +348,8 @@ class CatalogRun:
         return self.curricula_full().select("study_program_url", *HEADER_COLUMNS)
 
     def distinct_headers(self) -> DataFrame:
-        return self._once("distinct_headers", lambda: self.curricula_full().select(*HEADER_COLUMNS).distinct())
+        return self._once("distinct_headers",
+                          lambda: self.curricula_full().select(*HEADER_COLUMNS).distinct().persist())
 
     def course_details(self, urls: DataFrame | None = None, extras: bool = False) -> DataFrame:
         """Details of the current usable course pages (of ``urls`` when given)."""
