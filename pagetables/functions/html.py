@@ -1,9 +1,11 @@
 """Per-page HTML helper used inside the extraction UDFs.
 
 Spark has no HTML reader (its ``xpath_*`` functions need well-formed XML), so each
-extraction UDF builds a small element tree with the standard library's
-``html.parser`` and evaluates a subset of CSS selectors on it.  The tree lives only
-for the duration of one page; it never becomes a column.
+extraction UDF builds a small element tree and evaluates a subset of CSS selectors
+on it.  Tokenizing is one regular-expression scan (tags, comments, declarations,
+raw-text ``script``/``style``; entities decoded with ``html.unescape``), which is
+several times faster than ``html.parser`` and builds the same tree.  The tree lives
+only for the duration of one page; it never becomes a column.
 
 Tree rules follow what browsers and libxml2 do for loose markup: void elements
 never hold children, ``p``/``li``/``td``/``tr``/``dt``/``dd`` close implicitly,
@@ -22,7 +24,7 @@ ancestors.
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from html import unescape
 
 # Elements that never have content.
 VOID_ELEMENTS = frozenset(
@@ -97,14 +99,40 @@ class Element:
         return sum(1 for c in self.children if isinstance(c, Element) and c.tag == "td")
 
 
-class _TreeBuilder(HTMLParser):
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"                                   # comment (an unterminated one runs to the end)
+    r"|<(/?)([a-zA-Z][^\t\n\f\r />]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"  # start or end tag
+    r"|<[!?][^>]*>",                                        # doctype, declaration, processing instruction
+    re.S,
+)
+_ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?")
+_RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b[^>]*>", re.I) for tag in ("script", "style")}
+
+
+def _attributes(raw: str) -> dict:
+    values = {}
+    if raw:
+        for m in _ATTRIBUTE.finditer(raw):
+            name = m.group(1).lower()
+            if name in values:
+                continue
+            value = m.group(2)
+            if value is None:
+                value = m.group(3)
+            if value is None:
+                value = m.group(4) or ""
+            values[name] = unescape(value) if "&" in value else value
+    return values
+
+
+class _TreeBuilder:
+    """Builds the element tree from a single regular-expression tokenization pass."""
+
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.document = Element(None, {}, None)
         self.stack = [self.document]
         self.skip_text = 0
 
-    # --- implied end tags -------------------------------------------------
     def _pop_to(self, index):
         for el in self.stack[index:]:
             if el.tag in NON_TEXT_ELEMENTS:
@@ -120,7 +148,7 @@ class _TreeBuilder(HTMLParser):
             if tag in boundaries:
                 return
 
-    def handle_starttag(self, tag, attrs):
+    def start(self, tag, attrs, self_closing):
         if tag in CLOSES_PARAGRAPH:
             self._close_nearest(("p",), PARAGRAPH_SCOPE)
         if tag in ("td", "th"):
@@ -135,40 +163,51 @@ class _TreeBuilder(HTMLParser):
             self._close_nearest(("dt", "dd"), ("dl",))
         elif tag == "option":
             self._close_nearest(("option",), ("select", "datalist", "optgroup"))
-        values = {}
-        for name, value in attrs:
-            if name not in values:
-                values[name] = "" if value is None else value
-        el = Element(tag, values, self.stack[-1])
-        if tag not in VOID_ELEMENTS:
+        el = Element(tag, attrs, self.stack[-1])
+        if tag not in VOID_ELEMENTS and not self_closing:
             self.stack.append(el)
             if tag in NON_TEXT_ELEMENTS:
                 self.skip_text += 1
 
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID_ELEMENTS and self.stack[-1].tag == tag:
-            self._pop_to(len(self.stack) - 1)
-
-    def handle_endtag(self, tag):
+    def end(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 self._pop_to(i)
                 return
 
-    def handle_data(self, data):
-        if not self.skip_text:
-            self.stack[-1].children.append(data)
+    def text(self, data):
+        if data and not self.skip_text:
+            self.stack[-1].children.append(unescape(data) if "&" in data else data)
+
+    def feed(self, html: str):
+        pos, n = 0, len(html)
+        while pos < n:
+            m = _TOKEN.search(html, pos)
+            if m is None:
+                self.text(html[pos:])
+                return
+            if m.start() > pos:
+                self.text(html[pos:m.start()])
+            pos = m.end()
+            tag = m.group(2)
+            if tag is None:  # comment or declaration
+                continue
+            tag = tag.lower()
+            if m.group(1):
+                self.end(tag)
+                continue
+            raw = m.group(3)
+            self_closing = raw.endswith("/")
+            self.start(tag, _attributes(raw), self_closing)
+            if tag in _RAW_TEXT_END and not self_closing:
+                close = _RAW_TEXT_END[tag].search(html, pos)
+                pos = n if close is None else close.start()
 
 
 def parse_html(html: str) -> Element:
     """Parse a page into its document element; never raises on loose markup."""
     builder = _TreeBuilder()
-    try:
-        builder.feed(html)
-        builder.close()
-    except Exception:  # html.parser may give up on pathological input; keep what was built
-        pass
+    builder.feed(html)
     return builder.document
 
 
