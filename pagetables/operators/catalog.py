@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from pagetables.functions.extract import Field, FirstRecord, Records, Sections, page_extractor
 from pagetables.functions.text import parse_int, repair_code, season_from_text, strip_text, usable_page
-from pagetables.operators.pages import (DEFAULT_BROADCAST_LIMIT, current_pages,
+from pagetables.operators.pages import (DEFAULT_BROADCAST_LIMIT, current_pages, materialize,
                                         parsed_current_pages, url_set)
 
 
@@ -263,14 +263,14 @@ class CatalogRun:
 
     def _entries_classified(self) -> DataFrame:
         def build():
-            return classify_entries(self.index_entries(), self.sites, self.layout)
+            # Small (one row per index entry) and read by programs, rejects and reports.
+            return materialize(classify_entries(self.index_entries(), self.sites, self.layout))
         return self._once("entries_classified", build)
 
     def study_programs_full(self) -> DataFrame:
         """Kept programs with lineage: seed_url and site_id of the index page."""
         def build():
-            # Small and reused by every later stage: keep it instead of re-parsing index pages.
-            return kept_programs(self._entries_classified()).persist()
+            return kept_programs(self._entries_classified())
         return self._once("study_programs_full", build)
 
     def study_programs(self) -> DataFrame:
@@ -311,7 +311,7 @@ class CatalogRun:
         course_code, course_name_mk (repaired), course_url, course_semester (NULL if invalid).
         """
         def build():
-            return course_rows_from_sections(self.program_rows(), self.sites).persist()
+            return materialize(course_rows_from_sections(self.program_rows(), self.sites))
         return self._once("course_rows", build)
 
     def curricula_full(self) -> DataFrame:
@@ -349,7 +349,7 @@ class CatalogRun:
 
     def distinct_headers(self) -> DataFrame:
         return self._once("distinct_headers",
-                          lambda: self.curricula_full().select(*HEADER_COLUMNS).distinct().persist())
+                          lambda: materialize(self.curricula_full().select(*HEADER_COLUMNS).distinct()))
 
     def course_details(self, urls: DataFrame | None = None, extras: bool = False) -> DataFrame:
         """Details of the current usable course pages (of ``urls`` when given)."""
@@ -365,7 +365,8 @@ class CatalogRun:
         def build():
             headers = self.distinct_headers()
             details = self.course_details(url_set(headers, "course_url"))
-            return headers.join(details, headers.course_url == details.url, "left")
+            # Both the courses table and its rejects read this; parse course pages once.
+            return materialize(headers.join(details, headers.course_url == details.url, "left"))
         return self._once("courses_joined", build)
 
     def courses(self) -> DataFrame:

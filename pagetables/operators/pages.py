@@ -46,6 +46,19 @@ def current_pages(pages: DataFrame, extra: dict[str, Column] | None = None,
     return out.select(*cols)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and cut its lineage with a reliable checkpoint.
+
+    Used for small results that several later steps read (URL sets, page keys,
+    catalog rows): the checkpoint lives in the session's shared checkpoint folder, so
+    it survives executor loss, and later plans start from it instead of re-planning
+    (and re-running) the whole chain that produced it.
+    """
+    from pagetables.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def url_set(df: DataFrame, column: str = "url") -> DataFrame:
     """Distinct non-NULL values of a URL column, named ``url``."""
     return df.select(F.col(column).alias("url")).where(F.col("url").isNotNull()).distinct()
@@ -56,15 +69,22 @@ def count_small(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a DataFrame (from file sizes; nothing is executed)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give a small input at least one partition per core before Python work.
+    """Give a small input one partition per core before Python work.
 
-    Only inputs with fewer partitions than the cluster has cores are repartitioned;
-    a large scan already has many partitions and is left in place.
+    Only an input estimated smaller than cores x ``spark.sql.files.maxPartitionBytes``
+    is repartitioned: a scan that size may come as a single file split, and shuffling
+    it costs little.  Anything larger is split by the scan itself and parsed in place.
     """
-    sc = df.sparkSession.sparkContext
-    want = min_partitions or sc.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("bB") or 134217728)
+    if estimated_bytes(df) < want * split:
         return df.repartition(want)
     return df
 
@@ -78,14 +98,15 @@ def parsed_current_pages(pages: DataFrame, extractor, urls: DataFrame | None = N
     """
     html_rows = pages.where(usable_page()).select("url", "fetch_id", "html")
     if urls is not None:
-        urls = url_set(urls).persist()
+        urls = materialize(url_set(urls))
         if count_small(urls, broadcast_limit):
             cur = current_pages(pages.join(F.broadcast(urls), "url", "left_semi"), with_fetches=False)
-            keys = cur.where("usable").select("url", "fetch_id", "site_id", "fetched_at")
+            # At most broadcast_limit rows, used twice: keep them.
+            keys = materialize(cur.where("usable").select("url", "fetch_id", "site_id", "fetched_at"))
             wanted = html_rows.join(F.broadcast(keys.select("url", "fetch_id")), ["url", "fetch_id"], "left_semi")
             parsed = (spread(wanted).select("url", "fetch_id", extractor(F.col("html")).alias("parsed"))
                       .dropDuplicates(["fetch_id"]))
-            return parsed.join(keys, ["url", "fetch_id"])
+            return parsed.join(F.broadcast(keys), ["url", "fetch_id"])
         cur = current_pages(pages, with_fetches=False).join(urls, "url", "left_semi")
     else:
         cur = current_pages(pages, with_fetches=False)

@@ -119,10 +119,8 @@ class CatalogTables:
         return int(obs.get["rows"])
 
     def log_commit(self, run_id: int, name: str, rows: int) -> None:
-        log = self.spark.createDataFrame(
-            [(run_id, name, rows)], "run_id BIGINT, table_name STRING, rows_appended BIGINT"
-        ).withColumn("committed_at", F.current_timestamp())
-        log.write.insertInto(self.table(RUN_LOG))
+        self.spark.sql(f"INSERT INTO {self.table(RUN_LOG)} VALUES "
+                       f"({int(run_id)}, '{name}', {int(rows)}, current_timestamp())")
 
     def rows_for_run(self, run_id: int) -> DataFrame:
         counts = [self.spark.table(self.table(n)).where(F.col("load_id") == run_id)

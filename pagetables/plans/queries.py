@@ -338,14 +338,17 @@ def stream_study_programs_job(spark, data_dir):
 
 def stream_curricula_job(spark, data_dir):
     streaming, t, stream, work = _stream_inputs(spark, data_dir, "stream-curricula")
-    return streaming.stream_curricula(stream, t.crawl_seeds, t.sites, work)
+    return streaming.stream_curricula(stream, t.crawl_seeds, t.sites, work,
+                                      parse_partitions=spark.sparkContext.defaultParallelism)
 
 
 def stream_course_headers_job(spark, data_dir):
     streaming, t, stream, work = _stream_inputs(spark, data_dir, "stream-headers")
-    return streaming.stream_course_headers(stream, t.crawl_seeds, t.sites, work)
+    return streaming.stream_course_headers(stream, t.crawl_seeds, t.sites, work,
+                                           parse_partitions=spark.sparkContext.defaultParallelism)
 
 
 def stream_courses_job(spark, data_dir):
     streaming, t, stream, work = _stream_inputs(spark, data_dir, "stream-courses")
-    return streaming.stream_courses(stream, t.crawl_seeds, t.sites, work)
+    return streaming.stream_courses(stream, t.crawl_seeds, t.sites, work,
+                                    parse_partitions=spark.sparkContext.defaultParallelism)

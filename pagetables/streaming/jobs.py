@@ -29,6 +29,12 @@ from pagetables.streaming.tables import latest_rows, read_keyed, upsert_latest
 PAGE_COLUMNS = ["fetch_id", "url", "site_id", "fetched_at", "status", "html"]
 
 
+def _spread(stream: DataFrame, partitions: int | None) -> DataFrame:
+    """Spread a micro-batch over ``partitions`` tasks before parsing (None keeps the
+    source's own split, which is right when the source already has many files)."""
+    return stream if not partitions else stream.repartition(partitions)
+
+
 def _drain(writer, checkpoint: str):
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -110,9 +116,9 @@ def _seed_entries_batch(batch: DataFrame, seeds: DataFrame, sites: DataFrame, la
     return rows.unionByName(markers)
 
 
-def _program_rows_batch(batch: DataFrame, sites: DataFrame, layout) -> DataFrame:
+def _program_rows_batch(batch: DataFrame, sites: DataFrame, layout, parse_partitions=None) -> DataFrame:
     """Course rows of the newest usable fetch of every page in a batch that has sections."""
-    pages = _latest_usable(batch)
+    pages = _spread(_latest_usable(batch), parse_partitions)
     parsed = pages.select("url", "fetch_id", "site_id", "fetched_at", "version",
                           page_extractor(sections=layout.program_spec())(F.col("html")).alias("parsed"))
     parsed = parsed.where(F.size("parsed.sections") > 0)
@@ -155,7 +161,7 @@ def study_program_stream_rejects(spark: SparkSession, work_dir: str) -> DataFram
 
 
 def stream_curricula(stream: DataFrame, seeds: DataFrame, sites: DataFrame, work_dir: str,
-                     layout=DEFAULT_LAYOUT) -> DataFrame:
+                     layout=DEFAULT_LAYOUT, parse_partitions: int | None = None) -> DataFrame:
     """Curricula from the newest usable fetch of each program page, joined with programs
     known from index pages — in either arrival order."""
     entries, rows = f"{work_dir}/seed_entries", f"{work_dir}/program_rows"
@@ -163,7 +169,7 @@ def stream_curricula(stream: DataFrame, seeds: DataFrame, sites: DataFrame, work
     def merge(batch: DataFrame, batch_id: int):
         batch = batch.persist()
         upsert_latest(_seed_entries_batch(batch, seeds, sites, layout), entries, ["seed_url"], "version")
-        upsert_latest(_program_rows_batch(batch, sites, layout), rows, ["program_url"], "version")
+        upsert_latest(_program_rows_batch(batch, sites, layout, parse_partitions), rows, ["program_url"], "version")
         batch.unpersist()
 
     _drain(stream.select(*PAGE_COLUMNS).writeStream.foreachBatch(merge), f"{work_dir}/checkpoint_curricula")
@@ -179,7 +185,7 @@ def stream_curricula(stream: DataFrame, seeds: DataFrame, sites: DataFrame, work
 # --- first-seen course headers and courses ------------------------------------------
 
 def stream_course_headers(stream: DataFrame, seeds: DataFrame, sites: DataFrame, work_dir: str,
-                          layout=DEFAULT_LAYOUT) -> DataFrame:
+                          layout=DEFAULT_LAYOUT, parse_partitions: int | None = None) -> DataFrame:
     """Emit each course header once, the first time any usable program fetch forms it.
 
     A stream-stream join pairs program URLs (from any usable index fetch of an
@@ -195,8 +201,9 @@ def stream_course_headers(stream: DataFrame, seeds: DataFrame, sites: DataFrame,
         page_extractor(entries=layout.index_spec())(F.col("html")).alias("parsed"))
     programs = kept_programs(classify_entries(entries_from_parsed(index), sites, layout)).select(
         F.col("study_program_url").alias("program_url")).dropDuplicates(["program_url"])
-    parsed = usable.select("url", "fetch_id", "site_id", "fetched_at",
-                           page_extractor(sections=layout.program_spec())(F.col("html")).alias("parsed"))
+    parsed = _spread(usable, parse_partitions).select(
+        "url", "fetch_id", "site_id", "fetched_at",
+        page_extractor(sections=layout.program_spec())(F.col("html")).alias("parsed"))
     rows = course_rows_from_sections(section_rows_from_parsed(parsed), sites).where(
         F.col("course_semester").isNotNull() & F.col("course_url").isNotNull()).select(
         F.col("program_url").alias("row_program_url"), *HEADER_COLUMNS)
@@ -209,14 +216,14 @@ def stream_course_headers(stream: DataFrame, seeds: DataFrame, sites: DataFrame,
 
 
 def stream_courses(stream: DataFrame, seeds: DataFrame, sites: DataFrame, work_dir: str,
-                   layout=DEFAULT_LAYOUT) -> DataFrame:
+                   layout=DEFAULT_LAYOUT, parse_partitions: int | None = None) -> DataFrame:
     """Course rows for the streamed headers from the newest usable course-table fetch."""
     spark = stream.sparkSession
-    headers = stream_course_headers(stream, seeds, sites, work_dir, layout)
+    headers = stream_course_headers(stream, seeds, sites, work_dir, layout, parse_partitions)
     pages_table = f"{work_dir}/course_pages"
 
     def merge(batch: DataFrame, batch_id: int):
-        pages = batch.where(usable_page())
+        pages = _spread(batch.where(usable_page()), parse_partitions)
         parsed = pages.select("url", "fetch_id", "site_id", "fetched_at",
                               page_extractor(course=layout.course_spec())(F.col("html")).alias("parsed"))
         details = course_details_from(parsed).withColumn("version", _version())
