@@ -109,13 +109,22 @@ class CatalogTables:
         return {r["table_name"]: r["n"] for r in rows}
 
     def write_run(self, df: DataFrame, name: str, run_id: int) -> int:
-        """Write ``df`` as the rows of run ``run_id`` in table ``name``; return the row count."""
+        """Write ``df`` as the rows of run ``run_id`` in table ``name``; return the row count.
+
+        A static partition overwrite: only the run's own ``load_id`` partition is
+        replaced, so a first write appends and a repeated write does not duplicate.
+        """
         schema = TABLES.get(name, REJECTS_SCHEMA if name == REJECTS else None)
         obs = Observation(f"{name}_{run_id}_{uuid.uuid4().hex[:8]}")
-        out = conform(df, schema, name).withColumn("load_id", F.lit(run_id).cast("bigint"))
-        out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
-        (out.write.option("partitionOverwriteMode", "dynamic")
-         .insertInto(self.table(name), overwrite=True))
+        out = conform(df, schema, name).observe(obs, F.count(F.lit(1)).alias("rows"))
+        view = f"pagetables_write_{uuid.uuid4().hex[:12]}"
+        out.createOrReplaceTempView(view)
+        try:
+            cols = ", ".join(c[0] for c in schema)
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.table(name)} PARTITION (load_id = {int(run_id)}) "
+                           f"SELECT {cols} FROM {view}")
+        finally:
+            self.spark.catalog.dropTempView(view)
         return int(obs.get["rows"])
 
     def log_commit(self, run_id: int, name: str, rows: int) -> None:
