@@ -50,9 +50,9 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and cut its lineage with a reliable checkpoint.
 
     Used for small results that several later steps read (URL sets, page keys,
-    catalog rows): the checkpoint lives in the session's shared checkpoint folder, so
-    it survives executor loss, and later plans start from it instead of re-planning
-    (and re-running) the whole chain that produced it.
+    classified index entries, course rows, distinct headers, course details).  The checkpoint lives in the
+    session's shared checkpoint folder, so it survives executor loss, and later plans
+    start from it instead of re-planning (and re-running) the chain that produced it.
     """
     from pagetables.session import checkpoint_root
     checkpoint_root(df.sparkSession)
@@ -101,12 +101,12 @@ def parsed_current_pages(pages: DataFrame, extractor, urls: DataFrame | None = N
         urls = materialize(url_set(urls))
         if count_small(urls, broadcast_limit):
             cur = current_pages(pages.join(F.broadcast(urls), "url", "left_semi"), with_fetches=False)
-            # At most broadcast_limit rows, used twice: keep them.
-            keys = materialize(cur.where("usable").select("url", "fetch_id", "site_id", "fetched_at"))
-            wanted = html_rows.join(F.broadcast(keys.select("url", "fetch_id")), ["url", "fetch_id"], "left_semi")
+            # At most broadcast_limit rows, read twice: computed once and kept.
+            keys = F.broadcast(materialize(cur.where("usable").select("url", "fetch_id", "site_id", "fetched_at")))
+            wanted = html_rows.join(keys, ["url", "fetch_id"], "left_semi")
             parsed = (spread(wanted).select("url", "fetch_id", extractor(F.col("html")).alias("parsed"))
                       .dropDuplicates(["fetch_id"]))
-            return parsed.join(F.broadcast(keys), ["url", "fetch_id"])
+            return parsed.join(keys, ["url", "fetch_id"])
         cur = current_pages(pages, with_fetches=False).join(urls, "url", "left_semi")
     else:
         cur = current_pages(pages, with_fetches=False)
