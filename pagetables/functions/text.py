@@ -90,5 +90,14 @@ def course_type_from_flag(c) -> Column:
 
 
 def usable_page(status="status", html="html") -> Column:
-    """A fetch that can be parsed: status 200 with a body."""
-    return F.coalesce((_col(status) == 200) & _col(html).isNotNull(), F.lit(False))
+    """Filter for fetches that can be parsed: status 200 with a body.
+
+    NULL (not false) when the status is NULL, which a filter drops like false; kept
+    free of wrappers so Spark pushes it into the Parquet scan.
+    """
+    return (_col(status) == 200) & _col(html).isNotNull()
+
+
+def is_usable_page(status="status", html="html") -> Column:
+    """The same test as a flag that is never NULL."""
+    return F.coalesce(usable_page(status, html), F.lit(False))

@@ -19,7 +19,8 @@ SECONDS_PER_DAY = 86_400
 
 def current_page_snapshot(pages: DataFrame) -> DataFrame:
     """Latest fetch of every URL with its number of distinct fetches."""
-    return current_pages(pages).select("url", "fetch_id", "site_id", "fetched_at", "status", "fetches")
+    return current_pages(pages, with_usable=False).select(
+        "url", "fetch_id", "site_id", "fetched_at", "status", "fetches")
 
 
 CURRENT_PAGES_SQL = """

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetables.functions.text import usable_page
+from pagetables.functions.text import is_usable_page, usable_page
 
 # Largest URL set that is broadcast to narrow the fetch log before parsing.  A URL
 # key is ~100 bytes, so this bounds the broadcast at a few tens of megabytes.
@@ -25,21 +25,25 @@ DEFAULT_BROADCAST_LIMIT = 250_000
 
 
 def current_pages(pages: DataFrame, extra: dict[str, Column] | None = None,
-                  with_fetches: bool = True) -> DataFrame:
+                  with_fetches: bool = True, with_usable: bool = True) -> DataFrame:
     """One row per URL: its current fetch and how many distinct fetches it had.
 
-    Columns: url, fetch_id, site_id, fetched_at, status, usable, [extra...], fetches.
+    Columns: url, fetch_id, site_id, fetched_at, status, [usable], [extra...], [fetches].
     ``extra`` maps names to per-fetch expressions (for example the page length) that
-    are carried along with the winning fetch; they must be narrow.
+    are carried along with the winning fetch; they must be narrow.  ``usable`` needs
+    to know whether the body is NULL, which reads the body column; leave it out when
+    it is not needed and the scan reads only narrow columns.
     """
     extra = extra or {}
-    fields = [F.col("fetched_at"), F.col("fetch_id"), F.col("site_id"), F.col("status"),
-              usable_page().alias("usable")] + [e.alias(n) for n, e in extra.items()]
+    fields = [F.col("fetched_at"), F.col("fetch_id"), F.col("site_id"), F.col("status")]
+    if with_usable:
+        fields.append(is_usable_page().alias("usable"))
+    fields += [e.alias(n) for n, e in extra.items()]
     aggs = [F.max(F.struct(*fields)).alias("c")]
     if with_fetches:
         aggs.append(F.count_distinct("fetch_id").alias("fetches"))
     out = pages.groupBy("url").agg(*aggs)
-    cols = ["url", "c.fetch_id", "c.site_id", "c.fetched_at", "c.status", "c.usable"]
+    cols = ["url", "c.fetch_id", "c.site_id", "c.fetched_at", "c.status"] + (["c.usable"] if with_usable else [])
     cols += [f"c.{n}" for n in extra]
     if with_fetches:
         cols.append("fetches")

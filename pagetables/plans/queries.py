@@ -239,7 +239,7 @@ def refetch_frontier_job(spark, data_dir):
     frontier = (run.seed_urls()
                 .unionByName(url_set(run.study_programs(), "study_program_url"))
                 .unionByName(url_set(run.distinct_headers(), "course_url")).distinct())
-    cur = current_pages(run.pages.join(frontier, "url", "left_semi"), with_fetches=False)
+    cur = current_pages(run.pages.join(frontier, "url", "left_semi"), with_fetches=False, with_usable=False)
     j = frontier.join(cur, "url", "left")
     reason = (F.when(F.col("fetch_id").isNull(), "missing").when(F.col("status").isNull(), "transport")
               .when(F.col("status").between(500, 599), "server"))
