@@ -300,10 +300,13 @@ def history_conformance_job(spark, data_dir):
 
 
 def upsert_courses_job(spark, data_dir):
+    """Merge a fresh catalog run into the course table's current state, in one commit."""
+    from pagetables.plans.course_state import CourseStateTable, initial_state
     t = CrawlTables(spark, data_dir)
-    target = history.latest_course_state(t.course_history)
-    source = CatalogRun(t.site_pages, t.crawl_seeds, t.sites).courses()
-    return history.merge_courses(target, source)
+    state = CourseStateTable(spark, f"course_state_{uuid.uuid4().hex[:10]}", work_path(spark, "course-state"))
+    state.create(initial_state(history.latest_course_state(t.course_history)))
+    state.merge(CatalogRun(t.site_pages, t.crawl_seeds, t.sites).courses())
+    return state.read()
 
 
 def crawl_vs_history_diff_job(spark, data_dir):

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from pagetables.operators.history import (course_scd2, diff_course_sets, history_conformance, merge_courses,
                                           rerun_loads)
 
@@ -62,3 +64,24 @@ def test_diff_classifies_urls(spark):
     got = sorted(tuple(r) for r in diff_course_sets(old, new).collect())
     assert got == [("chg", "changed", 1, 1), ("fresh", "new", 0, 1), ("gone", "removed", 1, 0),
                    ("same", "unchanged", 1, 1)]
+
+
+def test_course_state_merge_commits_once_and_is_a_no_op_when_repeated(spark, tmp_path):
+    import uuid
+    from pagetables.plans.course_state import CourseStateTable, initial_state
+    state = CourseStateTable(spark, f"cs_{uuid.uuid4().hex[:8]}", str(tmp_path))
+    state.create(initial_state(spark.createDataFrame([row(1, 1, "u1", en="old"), row(1, 1, "u2")], COLS)))
+    source = spark.createDataFrame([row(9, 9, "u1", en="new"), row(9, 9, "u3")], COLS)
+    assert state.merge(source) is True
+    first = sorted(tuple(r) for r in state.read().collect())
+    assert sorted((r[3], r[2], r[8]) for r in first) == [("u1", "new", "source"), ("u2", "E", "target"),
+                                                          ("u3", "E", "source")]
+    assert state.merge(source) is False
+    assert sorted(tuple(r) for r in state.read().collect()) == first
+    bad = spark.createDataFrame([row(9, 9, "u1", en="x")], COLS).withColumn(
+        "course_name_en", F.raise_error(F.lit("boom")).cast("string"))
+    try:
+        state.merge(bad)
+    except Exception:
+        pass
+    assert sorted(tuple(r) for r in state.read().collect()) == first
