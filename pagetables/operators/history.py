@@ -151,3 +151,39 @@ def diff_course_sets(old: DataFrame, new: DataFrame) -> DataFrame:
               .when((F.col("both") == F.col("old_rows")) & (F.col("both") == F.col("new_rows")), "unchanged")
               .otherwise("changed"))
     return per_url.select("course_url", change.alias("change"), "old_rows", "new_rows")
+
+
+def load_changes(history: DataFrame) -> DataFrame:
+    """Per load: course URLs added, removed, changed and unchanged against the previous load.
+
+    Loads are ordered by (loaded_at, load_id).  Each URL's rows in a load are reduced
+    to an order-independent fingerprint (count and two hash sums of its distinct rows),
+    and each load is joined only with its predecessor, URL by URL.  Ordering the
+    loads is a window over the per-load table (one row per load, not per row).
+    """
+    rows = history.select("load_id", *COURSE_COLUMNS).distinct()
+    h1 = _row_hash(COURSE_COLUMNS, F.xxhash64).cast("decimal(38,0)")
+    h2 = _row_hash(COURSE_COLUMNS, F.hash).cast("decimal(38,0)")
+    sig = rows.groupBy("load_id", "course_url").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(h1).alias("s1"), F.sum(h2).alias("s2"))
+    loads = history.groupBy("load_id").agg(F.max("loaded_at").alias("loaded_at"))
+    order = Window.orderBy("loaded_at", "load_id")
+    loads = loads.withColumn("previous_load_id", F.lag("load_id").over(order))
+    cur = sig.join(loads.select("load_id", "previous_load_id"), "load_id")
+    prev = sig.join(loads.select(F.col("previous_load_id").alias("p"), F.col("load_id").alias("next_id")),
+                    sig.load_id == F.col("p")).select(
+        F.col("next_id").alias("load_id"), "course_url", F.col("n").alias("pn"), F.col("s1").alias("p1"),
+        F.col("s2").alias("p2"))
+    j = cur.join(prev, ["load_id", "course_url"], "full")
+    state = (F.when(F.col("n").isNull(), "removed").when(F.col("pn").isNull(), "added")
+             .when((F.col("n") == F.col("pn")) & (F.col("s1") == F.col("p1")) & (F.col("s2") == F.col("p2")),
+                   "unchanged").otherwise("changed"))
+    counts = j.withColumn("state", state).groupBy("load_id").agg(
+        *[F.count(F.when(F.col("state") == s, 1)).alias(f"urls_{s}") for s in
+          ("added", "removed", "changed", "unchanged")])
+    out = loads.join(counts, "load_id", "left")
+    first = F.col("previous_load_id").isNull()
+    return out.select("load_id", "loaded_at", "previous_load_id",
+                      *[F.when(first & (F.lit(s) != "added"), F.lit(0)).otherwise(
+                          F.coalesce(F.col(f"urls_{s}"), F.lit(0))).cast("bigint").alias(f"urls_{s}")
+                        for s in ("added", "removed", "changed", "unchanged")])

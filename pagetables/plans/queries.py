@@ -299,6 +299,10 @@ def history_conformance_job(spark, data_dir):
     return history.history_conformance(CrawlTables(spark, data_dir).course_history)
 
 
+def load_changes_job(spark, data_dir):
+    return history.load_changes(CrawlTables(spark, data_dir).course_history)
+
+
 def upsert_courses_job(spark, data_dir):
     """Merge a fresh catalog run into the course table's current state, in one commit."""
     from pagetables.plans.course_state import CourseStateTable, initial_state

@@ -85,3 +85,12 @@ def test_course_state_merge_commits_once_and_is_a_no_op_when_repeated(spark, tmp
     except Exception:
         pass
     assert sorted(tuple(r) for r in state.read().collect()) == first
+
+
+def test_load_changes_against_previous_load(spark):
+    from pagetables.operators.history import load_changes
+    rows = [row(1, 1, "a"), row(1, 1, "b"), row(1, 1, "c"),
+            row(2, 2, "a"), row(2, 2, "b", en="B2"), row(2, 2, "d"), row(2, 2, "a"),
+            row(3, 3, "a"), row(3, 3, "b", en="B2"), row(3, 3, "d")]
+    got = sorted(tuple(r) for r in load_changes(spark.createDataFrame(rows, COLS)).collect())
+    assert got == [(1, t(1), None, 3, 0, 0, 0), (2, t(2), 1, 1, 1, 1, 1), (3, t(3), 2, 0, 0, 0, 3)]
