@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from pagetables.functions.extract import Field, FirstRecord, Records, Sections, page_extractor
 from pagetables.functions.text import parse_int, repair_code, season_from_text, strip_text, usable_page
-from pagetables.operators.pages import (DEFAULT_BROADCAST_LIMIT, current_pages, materialize,
+from pagetables.operators.pages import (DEFAULT_BROADCAST_LIMIT, bounded_broadcast, current_pages, materialize,
                                         parsed_current_pages, url_set)
 
 
@@ -237,13 +237,14 @@ class CatalogRun:
 
     # --- seeds and index pages ------------------------------------------------
     def seed_urls(self) -> DataFrame:
-        return self._once("seed_urls", lambda: enabled_seed_urls(self.seeds))
+        return self._once("seed_urls", lambda: materialize(enabled_seed_urls(self.seeds)))
 
     def seed_pages(self) -> DataFrame:
         """seed_url, fetch_id, fetched_at, status, usable for every enabled seed URL."""
         def build():
             seeds = self.seed_urls()
-            cur = current_pages(self.pages.join(F.broadcast(seeds), "url", "left_semi"), with_fetches=False)
+            cur = current_pages(self.pages.join(bounded_broadcast(seeds, self.broadcast_limit), "url", "left_semi"),
+                                with_fetches=False)
             return (seeds.join(cur, "url", "left")
                     .select(F.col("url").alias("seed_url"), "fetch_id", "fetched_at", "status", "site_id",
                             F.coalesce(F.col("usable"), F.lit(False)).alias("usable")))

@@ -76,7 +76,8 @@ def reachable_pages(pages: DataFrame, sites: DataFrame, seed_urls: DataFrame,
     """
     stored = stored_urls(pages)
     edges = _edges(pages, sites).join(stored, F.col("target_url") == F.col("url"), "left_semi")
-    edges = edges.select("source_url", "target_url")
+    # Partitioned by source once: every round then shuffles only the frontier.
+    edges = edges.select("source_url", "target_url").repartition("source_url")
     if checkpoint:
         edges = edges.checkpoint()
     reached = seed_urls.select("url").join(stored, "url", "left_semi").distinct().withColumn("depth", F.lit(0))

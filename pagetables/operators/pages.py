@@ -78,6 +78,14 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def bounded_broadcast(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``limit`` rows (counted), else as is.
+
+    Beyond the limit the join is left to Catalyst and adaptive execution.
+    """
+    return F.broadcast(df) if count_small(df, limit) else df
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Give a small input one partition per core before Python work.
 
