@@ -164,3 +164,16 @@ def plan_nodes(df):
 def test_parse_runs_once_per_page(run):
     assert plan_nodes(run.curricula()).count("ArrowEvalPython") <= 1
     assert plan_nodes(run.courses()).count("ArrowEvalPython") <= 1
+
+
+def test_missing_index_and_sectionless_program_give_empty_tables(spark):
+    pages, seeds, sites = fixture_tables(spark)
+    no_pages = pages.limit(0)
+    empty = CatalogRun(no_pages, seeds, sites)
+    assert empty.study_programs().count() == 0 and empty.curricula().count() == 0
+    assert empty.courses().count() == 0
+    assert [f.name for f in empty.curricula().schema.fields][-2:] == ["course_semester", "course_type"]
+    assert sorted(r.url for r in empty.rejects().collect()) == [BASE + "/gone", BASE + "/index"]
+    bare = pages.where(~pages.url.contains("/program/a/") & ~pages.url.contains("/program/b/"))
+    run = CatalogRun(bare, seeds, sites)
+    assert run.curricula().count() == 0

@@ -73,3 +73,14 @@ def test_study_programs_stream_keeps_latest_usable_fetch(spark, crawl, sf001, tm
     once = jobs.stream_study_programs(stream_of(spark, crawl, src), crawl.crawl_seeds, crawl.sites,
                                       str(tmp_path / "w2"))
     assert rows(out) == rows(once) and len(rows(out)) > 0
+
+
+def test_stream_courses_same_rows_across_restarts(spark, crawl, sf001, tmp_path):
+    src = str(tmp_path / "in")
+    for i in feed(sf001, src, 2):
+        out = jobs.stream_courses(stream_of(spark, crawl, src), crawl.crawl_seeds, crawl.sites,
+                                  str(tmp_path / "work"), parse_partitions=4)
+    once = jobs.stream_courses(stream_of(spark, crawl, src), crawl.crawl_seeds, crawl.sites,
+                               str(tmp_path / "work2"), parse_partitions=4)
+    got = rows(out)
+    assert got == rows(once) and len(got) > 0
