@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetables.functions.extract import Field, FirstRecord, Records, Sections, page_extractor
-from pagetables.functions.text import parse_int, repair_code, season_from_text, strip_text, usable_page
+from pagetables.functions.text import parse_int, repair_code, season_from_text, strip_text
 from pagetables.operators.pages import (DEFAULT_BROADCAST_LIMIT, bounded_broadcast, current_pages, materialize,
                                         parsed_current_pages, url_set)
 
@@ -401,5 +401,5 @@ def course_page_extras(details: DataFrame) -> DataFrame:
         season_from_text(strip_text("season_text")).alias("season"))
 
 
-__all__ = ["CatalogRun", "SiteLayout", "DEFAULT_LAYOUT", "course_page_extras", "usable_page",
+__all__ = ["CatalogRun", "SiteLayout", "DEFAULT_LAYOUT", "course_page_extras",
            "STUDY_PROGRAM_COLUMNS", "CURRICULA_COLUMNS", "COURSE_COLUMNS", "HEADER_COLUMNS", "REJECT_COLUMNS"]

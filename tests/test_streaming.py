@@ -1,7 +1,6 @@
 """Streaming jobs over the fetch log split into arrival-ordered files, with restarts."""
 
 import os
-import shutil
 
 import pyarrow.parquet as pq
 import pytest
