@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from pagetables.functions.extract import Field, FirstRecord, Records, Sections, page_extractor
 from pagetables.functions.text import parse_int, repair_code, season_from_text, strip_text
-from pagetables.operators.pages import (DEFAULT_BROADCAST_LIMIT, bounded_broadcast, current_pages, materialize,
-                                        parsed_current_pages, url_set)
+from pagetables.operators.pages import (DEFAULT_BROADCAST_LIMIT, current_pages, materialize,
+                                        materialize_counted, parsed_current_pages, url_set)
 
 
 @dataclass(frozen=True)
@@ -236,15 +236,18 @@ class CatalogRun:
         return self._memo[key]
 
     # --- seeds and index pages ------------------------------------------------
+    def _seed_set(self) -> tuple[DataFrame, int]:
+        return self._once("seed_set", lambda: materialize_counted(enabled_seed_urls(self.seeds)))
+
     def seed_urls(self) -> DataFrame:
-        return self._once("seed_urls", lambda: materialize(enabled_seed_urls(self.seeds)))
+        return self._seed_set()[0]
 
     def seed_pages(self) -> DataFrame:
         """seed_url, fetch_id, fetched_at, status, usable for every enabled seed URL."""
         def build():
-            seeds = self.seed_urls()
-            cur = current_pages(self.pages.join(bounded_broadcast(seeds, self.broadcast_limit), "url", "left_semi"),
-                                with_fetches=False)
+            seeds, n = self._seed_set()
+            small = F.broadcast(seeds) if n <= self.broadcast_limit else seeds
+            cur = current_pages(self.pages.join(small, "url", "left_semi"), with_fetches=False)
             return (seeds.join(cur, "url", "left")
                     .select(F.col("url").alias("seed_url"), "fetch_id", "fetched_at", "status", "site_id",
                             F.coalesce(F.col("usable"), F.lit(False)).alias("usable")))
@@ -258,7 +261,8 @@ class CatalogRun:
         """
         def build():
             extractor = page_extractor(entries=self.layout.index_spec())
-            parsed = parsed_current_pages(self.pages, extractor, self.seed_urls(), self.broadcast_limit)
+            seeds, n = self._seed_set()
+            parsed = parsed_current_pages(self.pages, extractor, seeds, self.broadcast_limit, urls_count=n)
             return entries_from_parsed(parsed)
         return self._once("index_entries", build)
 

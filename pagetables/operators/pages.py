@@ -14,7 +14,9 @@ to the current keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pagetables.functions.text import is_usable_page, usable_page
@@ -63,6 +65,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize`` that also returns the row count, observed in the same job."""
+    obs = Observation(f"rows_{uuid.uuid4().hex[:12]}")
+    out = materialize(df.observe(obs, F.count(F.lit(1)).alias("rows")))
+    return out, int(obs.get["rows"])
+
+
 def url_set(df: DataFrame, column: str = "url") -> DataFrame:
     """Distinct non-NULL values of a URL column, named ``url``."""
     return df.select(F.col(column).alias("url")).where(F.col("url").isNotNull()).distinct()
@@ -102,16 +111,19 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 
 def parsed_current_pages(pages: DataFrame, extractor, urls: DataFrame | None = None,
-                         broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+                         broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+                         urls_count: int | None = None) -> DataFrame:
     """Parse the current usable page of each URL (of ``urls`` when given) once.
 
     Returns url, fetch_id, site_id, fetched_at, parsed — one row per URL whose current
-    page is usable; ``parsed`` is the extractor's struct.
+    page is usable; ``parsed`` is the extractor's struct.  ``urls_count`` tells that
+    ``urls`` is already a materialized set of distinct URLs with that many rows.
     """
     html_rows = pages.where(usable_page()).select("url", "fetch_id", "html")
     if urls is not None:
-        urls = materialize(url_set(urls))
-        if count_small(urls, broadcast_limit):
+        if urls_count is None:
+            urls, urls_count = materialize_counted(url_set(urls))
+        if urls_count <= broadcast_limit:
             cur = current_pages(pages.join(F.broadcast(urls), "url", "left_semi"), with_fetches=False)
             # At most broadcast_limit rows, read twice: computed once and kept.
             keys = F.broadcast(materialize(cur.where("usable").select("url", "fetch_id", "site_id", "fetched_at")))
