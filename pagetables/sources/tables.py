@@ -57,3 +57,26 @@ class CrawlTables:
         path = table_path(self.data_dir, SITE_PAGES)
         glob = path[:-1] + "[" + path[-1] + "]"
         return self.spark.readStream.schema(self.site_pages.schema).parquet(glob)
+
+
+def as_fetch_log(pages: DataFrame, site_id: int | None = None) -> DataFrame:
+    """Give a plain page snapshot the fetch-log columns the operators expect.
+
+    A snapshot of (url, html) rows — for example one page per URL with no response
+    metadata — gets status 200, a fetch_id (``page_id`` when present, else a hash of
+    the URL), a constant fetched_at and the given site_id.  Columns already present
+    are kept as they are.
+    """
+    from pyspark.sql import functions as F
+
+    out = pages
+    if "status" not in out.columns:
+        out = out.withColumn("status", F.lit(200))
+    if "fetch_id" not in out.columns:
+        out = out.withColumn("fetch_id", F.col("page_id").cast("bigint") if "page_id" in out.columns
+                             else F.xxhash64("url"))
+    if "fetched_at" not in out.columns:
+        out = out.withColumn("fetched_at", F.lit("1970-01-01 00:00:00").cast("timestamp"))
+    if "site_id" not in out.columns:
+        out = out.withColumn("site_id", F.lit(site_id).cast("bigint"))
+    return out

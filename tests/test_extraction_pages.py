@@ -63,3 +63,13 @@ def test_records_sections_and_first_record_on_small_made_up_pages(spark):
         ("one", "One", 1, "a"), ("one", "One", 2, "b"), ("two", None, 1, "c")]
     first = extract_first_record(df, "html", "footer", {"second": "p:nth-child(2)"})
     assert sorted(((r.id, r.found, r.second) for r in first.collect()), key=str) == [(1, True, "f2"), (2, None, None)]
+
+
+def test_plain_snapshot_becomes_a_fetch_log(spark, pages):
+    from pagetables.functions.extract import FirstText, page_extractor
+    from pagetables.operators.pages import parsed_current_pages
+    from pagetables.sources.tables import as_fetch_log
+    log = as_fetch_log(pages, site_id=1)
+    assert {"status", "fetch_id", "fetched_at", "site_id"} <= set(log.columns)
+    parsed = parsed_current_pages(log, page_extractor(title=FirstText("title")))
+    assert parsed.count() == pages.count()
