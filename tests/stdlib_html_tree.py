@@ -1,4 +1,4 @@
-"""A reference tree builder on the standard library's html.parser, for differential tests."""
+"""A tree builder on the standard library's html.parser, for differential tests."""
 
 from html.parser import HTMLParser
 
@@ -6,7 +6,7 @@ from pagetables.functions.html import (CLOSES_PARAGRAPH, NON_TEXT_ELEMENTS, PARA
                                        Element)
 
 
-class ReferenceTreeBuilder(HTMLParser):
+class StdlibTreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.document = Element(None, {}, None)
@@ -70,9 +70,9 @@ class ReferenceTreeBuilder(HTMLParser):
             self.stack[-1].children.append(data)
 
 
-def reference_parse(html: str) -> Element:
+def stdlib_parse(html: str) -> Element:
     """Parse a page into its document element; never raises on loose markup."""
-    builder = ReferenceTreeBuilder()
+    builder = StdlibTreeBuilder()
     try:
         builder.feed(html)
         builder.close()

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pagetables.functions.html import parse_html
-from reference_html_tree import reference_parse
+from stdlib_html_tree import stdlib_parse
 
 
 def flatten(el):
@@ -40,7 +40,7 @@ def test_same_tree_as_html_parser(data_root, folder):
     pages = [h for h in table.column("html").to_pylist() if h is not None]
     assert pages
     for html in pages:
-        assert flatten(parse_html(html)) == flatten(reference_parse(html))
+        assert flatten(parse_html(html)) == flatten(stdlib_parse(html))
 
 
 @pytest.mark.parametrize("html", [
@@ -49,7 +49,7 @@ def test_same_tree_as_html_parser(data_root, folder):
     "<p>a &copy; &middot; &#169; &#xA9; &nosuch; &amp</p>", "<ul><li>1<li>2</ul>", "<td>cut <b",
 ])
 def test_same_tree_on_odd_markup(html):
-    assert flatten(parse_html(html)) == flatten(reference_parse(html))
+    assert flatten(parse_html(html)) == flatten(stdlib_parse(html))
 
 
 def test_unterminated_comment_runs_to_the_end_as_browsers_do():
