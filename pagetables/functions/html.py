@@ -45,11 +45,12 @@ PARAGRAPH_SCOPE = frozenset("html body table td th caption button object marquee
 class Element:
     """One element of the tree; the document itself is an Element with tag None."""
 
-    __slots__ = ("tag", "attrs", "children", "parent", "pos", "n_elements", "_classes")
+    __slots__ = ("tag", "_attrs", "_raw", "children", "parent", "pos", "n_elements", "_classes")
 
-    def __init__(self, tag, attrs, parent):
+    def __init__(self, tag, attrs, parent, raw=""):
         self.tag = tag
-        self.attrs = attrs
+        self._attrs = attrs
+        self._raw = raw
         self.children = []
         self.parent = parent
         self.n_elements = 0
@@ -61,6 +62,13 @@ class Element:
             self.pos = parent.n_elements
             parent.children.append(self)
 
+    @property
+    def attrs(self) -> dict:
+        """Attributes, names lower-cased, values entity-decoded (parsed on first use)."""
+        if self._attrs is None:
+            self._attrs = _attributes(self._raw)
+        return self._attrs
+
     @property
     def classes(self):
         if self._classes is None:
@@ -101,7 +109,7 @@ class Element:
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"                                   # comment (an unterminated one runs to the end)
-    r"|<(/?)([a-zA-Z][^\t\n\f\r />]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"  # start or end tag
+    r"|<(/?)([a-zA-Z][^\t\n\f\r />]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*)>"  # start or end tag
     r"|<[!?][^>]*>",                                        # doctype, declaration, processing instruction
     re.S,
 )
@@ -125,6 +133,22 @@ def _attributes(raw: str) -> dict:
     return values
 
 
+# Start tags that end an open element of the same family, searching no further than
+# the listed boundary elements.
+IMPLIED_END = {
+    "td": (("td", "th"), ("tr", "table")),
+    "th": (("td", "th"), ("tr", "table")),
+    "tr": (("tr",), ("table", "tbody", "thead", "tfoot")),
+    "tbody": (("tbody", "thead", "tfoot"), ("table",)),
+    "thead": (("tbody", "thead", "tfoot"), ("table",)),
+    "tfoot": (("tbody", "thead", "tfoot"), ("table",)),
+    "li": (("li",), ("ul", "ol", "menu")),
+    "dt": (("dt", "dd"), ("dl",)),
+    "dd": (("dt", "dd"), ("dl",)),
+    "option": (("option",), ("select", "datalist", "optgroup")),
+}
+
+
 class _TreeBuilder:
     """Builds the element tree from a single regular-expression tokenization pass."""
 
@@ -140,68 +164,59 @@ class _TreeBuilder:
         del self.stack[index:]
 
     def _close_nearest(self, targets, boundaries):
-        for i in range(len(self.stack) - 1, 0, -1):
-            tag = self.stack[i].tag
+        stack = self.stack
+        for i in range(len(stack) - 1, 0, -1):
+            tag = stack[i].tag
             if tag in targets:
                 self._pop_to(i)
                 return
             if tag in boundaries:
                 return
 
-    def start(self, tag, attrs, self_closing):
-        if tag in CLOSES_PARAGRAPH:
-            self._close_nearest(("p",), PARAGRAPH_SCOPE)
-        if tag in ("td", "th"):
-            self._close_nearest(("td", "th"), ("tr", "table"))
-        elif tag == "tr":
-            self._close_nearest(("tr",), ("table", "tbody", "thead", "tfoot"))
-        elif tag in ("tbody", "thead", "tfoot"):
-            self._close_nearest(("tbody", "thead", "tfoot"), ("table",))
-        elif tag == "li":
-            self._close_nearest(("li",), ("ul", "ol", "menu"))
-        elif tag in ("dt", "dd"):
-            self._close_nearest(("dt", "dd"), ("dl",))
-        elif tag == "option":
-            self._close_nearest(("option",), ("select", "datalist", "optgroup"))
-        el = Element(tag, attrs, self.stack[-1])
-        if tag not in VOID_ELEMENTS and not self_closing:
-            self.stack.append(el)
-            if tag in NON_TEXT_ELEMENTS:
-                self.skip_text += 1
-
-    def end(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                self._pop_to(i)
-                return
-
-    def text(self, data):
-        if data and not self.skip_text:
-            self.stack[-1].children.append(unescape(data) if "&" in data else data)
-
     def feed(self, html: str):
+        stack = self.stack
         pos, n = 0, len(html)
-        while pos < n:
-            m = _TOKEN.search(html, pos)
-            if m is None:
-                self.text(html[pos:])
-                return
-            if m.start() > pos:
-                self.text(html[pos:m.start()])
-            pos = m.end()
-            tag = m.group(2)
-            if tag is None:  # comment or declaration
-                continue
-            tag = tag.lower()
-            if m.group(1):
-                self.end(tag)
-                continue
-            raw = m.group(3)
-            self_closing = raw.endswith("/")
-            self.start(tag, _attributes(raw), self_closing)
-            if tag in _RAW_TEXT_END and not self_closing:
-                close = _RAW_TEXT_END[tag].search(html, pos)
-                pos = n if close is None else close.start()
+        while True:
+            resume = None
+            for m in _TOKEN.finditer(html, pos):
+                start = m.start()
+                if start > pos and not self.skip_text:
+                    data = html[pos:start]
+                    stack[-1].children.append(unescape(data) if "&" in data else data)
+                pos = m.end()
+                slash, tag, raw = m.group(1, 2, 3)
+                if tag is None:  # comment or declaration
+                    continue
+                tag = tag.lower()
+                if slash:
+                    for i in range(len(stack) - 1, 0, -1):
+                        if stack[i].tag == tag:
+                            self._pop_to(i)
+                            break
+                    continue
+                if tag in CLOSES_PARAGRAPH:
+                    self._close_nearest(("p",), PARAGRAPH_SCOPE)
+                rule = IMPLIED_END.get(tag)
+                if rule is not None:
+                    self._close_nearest(*rule)
+                self_closing = raw.endswith("/")
+                el = Element(tag, None if raw else {}, stack[-1], raw)
+                if tag in VOID_ELEMENTS or self_closing:
+                    continue
+                stack.append(el)
+                if tag in NON_TEXT_ELEMENTS:
+                    self.skip_text += 1
+                    end = _RAW_TEXT_END.get(tag)
+                    if end is not None:
+                        close = end.search(html, pos)
+                        resume = n if close is None else close.start()
+                        break
+            if resume is None:
+                break
+            pos = resume
+        if pos < n and not self.skip_text:
+            data = html[pos:]
+            stack[-1].children.append(unescape(data) if "&" in data else data)
 
 
 def parse_html(html: str) -> Element:
