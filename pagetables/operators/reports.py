@@ -170,17 +170,13 @@ def site_catalog_summary(run: CatalogRun) -> DataFrame:
         F.count_distinct("seed_url").alias("seeds"),
         F.count_distinct(F.when(F.col("usable"), F.col("seed_url"))).alias("usable_seeds"))
     p = run.study_programs_full().groupBy("site_id").agg(F.count_distinct("study_program_url").alias("programs"))
-    c = _curricula_by_site_rows(run).groupBy("site_id").agg(
+    c = _curricula_by_site(run).groupBy("site_id").agg(
         F.count(F.lit(1)).alias("curricula_rows"), F.count_distinct("course_url").alias("courses"))
     out = run.sites.select("site_id").join(s, "site_id", "left").join(p, "site_id", "left").join(c, "site_id", "left")
     return out.select("site_id", *[F.coalesce(F.col(x), F.lit(0)).cast("bigint").alias(x)
                                    for x in ("seeds", "usable_seeds", "programs", "curricula_rows", "courses")])
 
 
-def _curricula_by_site_rows(run: CatalogRun) -> DataFrame:
-    return _curricula_by_site(run)
-
-
 def professor_load(run: CatalogRun) -> DataFrame:
     parts = F.transform(F.split(F.col("course_professors"), ",", -1), lambda p: strip_text(p))
     names = F.array_distinct(F.filter(parts, lambda p: p != F.lit("")))
