@@ -145,22 +145,33 @@ def semester_conflicts(run: CatalogRun) -> DataFrame:
 
 
 def semester_gaps(run: CatalogRun) -> DataFrame:
-    """Programs whose mandatory courses leave a semester of 1..2*duration empty."""
+    """Programs whose mandatory courses leave a semester of 1..2*duration empty.
+
+    Computed from the distinct mandatory semesters a program has, never by listing
+    the expected semesters, so a nonsensical duration costs nothing: missing is
+    2*duration minus the semesters present in range, and the first missing semester
+    is one past the run of present semesters 1, 2, 3, ... (ranked with a window over
+    the program's few distinct semesters).
+    """
     c = run.curricula()
-    programs = c.select("study_program_url", "study_program_duration").distinct()
-    mand = c.where(F.col("course_type") == "MANDATORY").select(
-        "study_program_url", "study_program_duration", "course_semester").distinct()
-    expected = programs.select("study_program_url", "study_program_duration", F.explode(
-        F.sequence(F.lit(1), F.greatest(F.lit(0), 2 * F.col("study_program_duration")))
-    ).alias("course_semester")).where(F.col("course_semester") >= 1)
-    missing = expected.join(mand, ["study_program_url", "study_program_duration", "course_semester"], "left_anti")
-    miss = missing.groupBy("study_program_url", "study_program_duration").agg(
-        F.count(F.lit(1)).cast("int").alias("missing"), F.min("course_semester").alias("first_missing"))
-    extra = mand.where(~F.col("course_semester").between(1, 2 * F.col("study_program_duration"))).groupBy(
-        "study_program_url", "study_program_duration").agg(F.count(F.lit(1)).cast("int").alias("extra"))
-    return miss.join(extra, ["study_program_url", "study_program_duration"], "left").select(
-        "study_program_url", "study_program_duration", "missing", "first_missing",
+    key = ["study_program_url", "study_program_duration"]
+    programs = c.select(*key).distinct()
+    mand = c.where(F.col("course_type") == "MANDATORY").select(*key, "course_semester").distinct()
+    in_range = F.col("course_semester").between(1, 2 * F.col("study_program_duration"))
+    present = mand.where(in_range).withColumn(
+        "rank", F.row_number().over(Window.partitionBy(*key).orderBy("course_semester")))
+    stats = present.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("present"),
+        F.count(F.when(F.col("course_semester") == F.col("rank"), 1)).alias("prefix"))
+    extra = mand.where(~in_range).groupBy(*key).agg(F.count(F.lit(1)).alias("extra"))
+    out = programs.join(stats, key, "left").join(extra, key, "left").select(
+        *key,
+        (2 * F.col("study_program_duration").cast("bigint") - F.coalesce(F.col("present"), F.lit(0))).alias("missing"),
+        (F.coalesce(F.col("prefix"), F.lit(0)) + 1).alias("first_missing"),
         F.coalesce(F.col("extra"), F.lit(0)).alias("extra"))
+    return out.where(F.col("missing") > 0).select(
+        *key, F.col("missing").cast("int").alias("missing"), F.col("first_missing").cast("int").alias("first_missing"),
+        F.col("extra").cast("int").alias("extra"))
 
 
 def site_catalog_summary(run: CatalogRun) -> DataFrame:

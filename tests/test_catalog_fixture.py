@@ -177,3 +177,18 @@ def test_missing_index_and_sectionless_program_give_empty_tables(spark):
     bare = pages.where(~pages.url.contains("/program/a/") & ~pages.url.contains("/program/b/"))
     run = CatalogRun(bare, seeds, sites)
     assert run.curricula().count() == 0
+
+
+def test_semester_gaps_arithmetic_matches_listing(spark):
+    from types import SimpleNamespace
+    from pagetables.operators.reports import semester_gaps
+    rows = [("p1", 2, 1, "MANDATORY"), ("p1", 2, 2, "MANDATORY"), ("p1", 2, 4, "MANDATORY"),
+            ("p1", 2, 9, "MANDATORY"), ("p1", 2, 3, "ELECTIVE"),
+            ("p2", 1, 1, "MANDATORY"), ("p2", 1, 2, "MANDATORY"),
+            ("p3", 0, 1, "MANDATORY"),
+            ("p4", 99999999, 1, "MANDATORY"),
+            ("p5", 2, 3, "ELECTIVE")]
+    df = spark.createDataFrame(rows, "study_program_url string, study_program_duration int, "
+                                     "course_semester int, course_type string")
+    got = sorted(tuple(r) for r in semester_gaps(SimpleNamespace(curricula=lambda: df)).collect())
+    assert got == [("p1", 2, 1, 3, 1), ("p4", 99999999, 199999997, 2, 0), ("p5", 2, 4, 1, 0)]
