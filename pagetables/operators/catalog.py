@@ -22,11 +22,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetables.functions.extract import Field, FirstRecord, Records, Sections, page_extractor
-from pagetables.functions.text import parse_int, repair_code, season_from_text, strip_text
+from pagetables.functions.text import parse_int, repair_code, season_from_text, strip_text, usable_page
 from pagetables.operators.pages import (DEFAULT_BROADCAST_LIMIT, current_pages, materialize,
                                         materialize_counted, parsed_current_pages, url_set)
 
@@ -158,12 +158,14 @@ def entries_from_parsed(parsed: DataFrame) -> DataFrame:
         strip_text("name").alias("name"), strip_text("duration_text").alias("duration_text"), "href")
 
 
-def classify_entries(entries: DataFrame, sites: DataFrame, layout: SiteLayout = None) -> DataFrame:
-    """Typed program columns of index entries plus the language test."""
+def classify_entries(entries: DataFrame, sites: DataFrame, layout: SiteLayout = None,
+                     keep: tuple = ()) -> DataFrame:
+    """Typed program columns of index entries plus the language test (``keep`` names
+    extra columns of ``entries`` to carry along)."""
     layout = layout or DEFAULT_LAYOUT
     e = entries.join(sites.select("site_id", "base_url"), "site_id", "left")
     return e.select(
-        "seed_url", "site_id", "entry_pos",
+        "seed_url", "site_id", "entry_pos", *keep,
         F.col("name").alias("study_program_name"),
         parse_int(F.col("duration_text")).alias("study_program_duration"),
         link("base_url", "href").alias("study_program_url"),
@@ -407,3 +409,45 @@ def course_page_extras(details: DataFrame) -> DataFrame:
 
 __all__ = ["CatalogRun", "SiteLayout", "DEFAULT_LAYOUT", "course_page_extras",
            "STUDY_PROGRAM_COLUMNS", "CURRICULA_COLUMNS", "COURSE_COLUMNS", "HEADER_COLUMNS", "REJECT_COLUMNS"]
+
+
+
+def index_changes(run: CatalogRun) -> DataFrame:
+    """Programs added to or removed from each seed's index page between usable fetches.
+
+    Every usable fetch of an enabled seed URL is parsed (the seed set is counted and
+    broadcast only when small).  Its kept program URLs are compared with those of the
+    seed's previous usable fetch (ordered by fetched_at, then fetch_id), and each fetch
+    after the first gets one row with the counts.
+    """
+    seeds, n = run._seed_set()
+    small = F.broadcast(seeds) if n <= run.broadcast_limit else seeds
+    fetches = run.pages.where(usable_page()).join(small, "url", "left_semi").dropDuplicates(["fetch_id"])
+    extractor = page_extractor(entries=run.layout.index_spec())
+    parsed = materialize(fetches.select("url", "fetch_id", "site_id", "fetched_at",
+                                        extractor(F.col("html")).alias("parsed")))
+    entries = parsed.select(F.col("url").alias("seed_url"), "site_id", "fetch_id",
+                            F.inline(F.col("parsed.entries"))).select(
+        "seed_url", "site_id", "fetch_id", F.col("pos").alias("entry_pos"),
+        strip_text("name").alias("name"), strip_text("duration_text").alias("duration_text"), "href")
+    members = kept_programs(classify_entries(entries, run.sites, run.layout, keep=("fetch_id",))).select(
+        "seed_url", "fetch_id", "study_program_url").distinct()
+    order = parsed.select(F.col("url").alias("seed_url"), "fetch_id", "fetched_at").withColumn(
+        "previous_fetch_id", F.lag("fetch_id").over(Window.partitionBy("seed_url").orderBy("fetched_at", "fetch_id")))
+    pairs = order.where(F.col("previous_fetch_id").isNotNull())
+    now = members.join(pairs.select("seed_url", "fetch_id"), ["seed_url", "fetch_id"]).withColumn("now", F.lit(1))
+    before = members.alias("m").join(
+        pairs.select(F.col("seed_url").alias("s"), F.col("previous_fetch_id").alias("p"),
+                     F.col("fetch_id").alias("next_fetch_id")),
+        (F.col("m.seed_url") == F.col("s")) & (F.col("m.fetch_id") == F.col("p"))).select(
+        F.col("m.seed_url").alias("seed_url"), F.col("next_fetch_id").alias("fetch_id"),
+        F.col("m.study_program_url").alias("study_program_url")).withColumn("before", F.lit(1))
+    both = now.join(before, ["seed_url", "fetch_id", "study_program_url"], "full")
+    counts = both.groupBy("seed_url", "fetch_id").agg(
+        F.count(F.when(F.col("before").isNull(), 1)).alias("programs_added"),
+        F.count(F.when(F.col("now").isNull(), 1)).alias("programs_removed"),
+        F.count(F.when(F.col("now").isNotNull(), 1)).alias("programs"))
+    return pairs.join(counts, ["seed_url", "fetch_id"], "left").select(
+        "seed_url", "fetch_id", "fetched_at", "previous_fetch_id",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("programs", "programs_added", "programs_removed")])

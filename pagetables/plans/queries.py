@@ -203,6 +203,11 @@ def catalog_rejects_job(spark, data_dir):
     return catalog_run(spark, data_dir).rejects()
 
 
+def index_changes_job(spark, data_dir):
+    from pagetables.operators.catalog import index_changes
+    return index_changes(catalog_run(spark, data_dir))
+
+
 def course_page_extras_job(spark, data_dir):
     return course_page_extras(catalog_run(spark, data_dir).course_details(extras=True))
 

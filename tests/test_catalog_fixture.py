@@ -192,3 +192,14 @@ def test_semester_gaps_arithmetic_matches_listing(spark):
                                      "course_semester int, course_type string")
     got = sorted(tuple(r) for r in semester_gaps(SimpleNamespace(curricula=lambda: df)).collect())
     assert got == [("p1", 2, 1, 3, 1), ("p4", 99999999, 199999997, 2, 0), ("p5", 2, 4, 1, 0)]
+
+
+def test_index_changes_between_fetches(spark):
+    from pagetables.operators.catalog import index_changes
+    pages, seeds, sites = fixture_tables(spark)
+    later = INDEX.replace('/program/d/mk"><span>Четврта', '/program/e/mk"><span>Петта')
+    extra = spark.createDataFrame([(999, BASE + "/index", 1, T0 + dt.timedelta(days=1), 200, later),
+                                   (998, BASE + "/index", 1, T0 + dt.timedelta(days=2), None, None)],
+                                  pages.schema)
+    got = [tuple(r) for r in index_changes(CatalogRun(pages.unionByName(extra), seeds, sites)).collect()]
+    assert got == [(BASE + "/index", 999, T0 + dt.timedelta(days=1), 101, 2, 1, 1)]
