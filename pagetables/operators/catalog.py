@@ -287,6 +287,7 @@ class CatalogRun:
         seeds = _reject(self.seed_pages().where(~F.col("usable")), "study_programs", "seed_url",
                         F.when(F.col("status").isNull() & F.col("fetch_id").isNull(), "index page missing")
                         .when(F.col("status").isNull(), "index page fetch failed")
+                        .when(F.col("status") == 200, "index page without body")
                         .otherwise(F.concat(F.lit("index page status "), F.col("status").cast("string"))))
         bad = self._entries_classified().where(
             F.col("language_ok") & (F.col("study_program_name").isNull() | F.col("study_program_duration").isNull()))
