@@ -89,9 +89,10 @@ class CatalogTables:
     namespace: str
     location: str | None = None
     format: str = "parquet"
+    names: dict | None = None  # logical table name -> stored name, for renamed tables
 
     def table(self, name: str) -> str:
-        return f"{self.namespace}.{name}"
+        return f"{self.namespace}.{(self.names or {}).get(name, name)}"
 
     def ensure(self) -> None:
         """Create the namespace and the tables if missing (existing rows are kept)."""

@@ -64,3 +64,11 @@ def test_conform_refuses_missing_required_values(spark):
                                                    "study_program_url string")
     with pytest.raises(Exception, match="required"):
         conform(df, STUDY_PROGRAMS_SCHEMA, "study_programs").collect()
+
+
+def test_table_names_are_configurable(spark, run, tmp_path):
+    t = CatalogTables(spark, f"t_{uuid.uuid4().hex[:8]}", str(tmp_path / "w"),
+                      names={"curricula": "curriculum", "courses": "course_catalog"})
+    report = dict(tuple(r) for r in run_catalog_load(run, t).collect())
+    assert spark.table(f"{t.namespace}.curriculum").count() == report["curricula"]
+    assert spark.table(f"{t.namespace}.course_catalog").count() == report["courses"]
