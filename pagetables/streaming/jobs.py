@@ -145,6 +145,9 @@ def stream_study_programs(stream: DataFrame, seeds: DataFrame, sites: DataFrame,
         upsert_latest(_seed_entries_batch(batch, seeds, sites, layout), table, ["seed_url"], "version")
 
     _drain(stream.select(*PAGE_COLUMNS).writeStream.foreachBatch(merge), f"{work_dir}/checkpoint_programs")
+    # Bad entries of each seed's current fetch, rewritten from the state after each run.
+    study_program_stream_rejects(stream.sparkSession, work_dir).write.mode("overwrite").parquet(
+        f"{work_dir}/rejects")
     return study_programs_from_entries(stream.sparkSession, work_dir)
 
 

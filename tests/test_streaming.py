@@ -72,6 +72,8 @@ def test_study_programs_stream_keeps_latest_usable_fetch(spark, crawl, sf001, tm
     once = jobs.stream_study_programs(stream_of(spark, crawl, src), crawl.crawl_seeds, crawl.sites,
                                       str(tmp_path / "w2"))
     assert rows(out) == rows(once) and len(rows(out)) > 0
+    rejects = spark.read.parquet(str(tmp_path / "work" / "rejects"))
+    assert rejects.columns == ["stage", "url", "reason"]
 
 
 def test_stream_courses_same_rows_across_restarts(spark, crawl, sf001, tmp_path):
