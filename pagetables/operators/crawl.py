@@ -115,7 +115,7 @@ WHERE last_ok_at IS NULL OR epoch_us(newest) - epoch_us(last_ok_at) > 30 * 86400
 
 
 def good_fetches(pages: DataFrame) -> DataFrame:
-    """Distinct usable fetches (a fetch delivered twice counts once)."""
+    """Rows of usable fetches; copies of one delivery remain, so count distinct fetch_id."""
     return pages.where(usable_page())
 
 
