@@ -34,6 +34,8 @@ STATEMENTS = (
     ("LicenseRef-all-rights-reserved", "All rights reserved."),
 )
 TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
+#: Short terms that are nevertheless rare in ordinary text.
+RARE = {"mit", "gnu", "bsd", "cc", "cc0", "nc", "sa", "mpl"}
 SIMILAR = 0.75
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)\b"
 
@@ -55,12 +57,13 @@ def statement_weights() -> tuple[list[tuple[int, str, str, float]], dict[str, fl
 def needed_terms(weights: list[tuple[int, str, str, float]], least: float = SIMILAR) -> list[str]:
     """Terms of which a passage must have one to reach a cosine of ``least`` with any statement.
 
-    For each statement these are its heaviest terms; the weight of all others is below ``least``.
+    For each statement, the weight of all its other terms is below ``least``.  Words that
+    any text has are taken only if the rest is not enough.
     """
     found = set()
     for number in range(len(STATEMENTS)):
         rest = 1.0
-        for _, _, term, weight in sorted((w for w in weights if w[0] == number), key=lambda w: -w[3]):
+        for _, _, term, weight in sorted((w for w in weights if w[0] == number), key=lambda w: (len(w[2]) < 4 and w[2] not in RARE, -w[3])):
             if rest < least**2 - 1e-9:
                 break
             found.add(term)
