@@ -115,15 +115,16 @@ class WordTokenizer:
     """Token ids of whole texts, with each distinct word encoded once.
 
     Valid for vocabularies whose tokens never span white space.  Texts that look like
-    special tokens are ordinary text.
+    special tokens are ordinary text.  The vocabulary must have a special token: it
+    separates the words that are encoded in one call.
     """
 
-    def __init__(self, path: str, end: int = 0, remembered: int = 400_000):
+    def __init__(self, path: str, end: int = 0, remembered: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.end, self.remembered = end, remembered
         self.forget()
 
@@ -131,18 +132,33 @@ class WordTokenizer:
         self.known: dict[str, int] = {}
         self.ids, self.starts = np.array([self.end], np.uint32), np.array([0, 1])
 
+    def remember(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.starts) - 1, len(self.starts) - 1 + len(words))))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def learn(self, words: list[str]) -> None:
+        between, number = next(iter(self.special.items()))
+        self.tokenizer.encode_special_tokens = False
+        joined = [between.join(words[at:at + 500]) + between for at in range(0, len(words), 500)]
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *found])
+        ends = np.flatnonzero(ids == number)
+        self.remember(words, ids[ids != number], np.diff(ends, prepend=-1) - 1)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by the end id, and where each text starts (with the end)."""
         if len(self.known) > self.remembered:
             self.forget()
         offsets, codes, distinct = split_words(texts, lower=False)
         distinct = distinct.to_pylist()
-        if new := [w for w in distinct if w not in self.known]:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.known.update(zip(new, range(len(self.starts) - 1, len(self.starts) - 1 + len(new))))
-            ends = self.starts[-1] + np.cumsum([len(x) for x in found])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
-            self.starts = np.concatenate([self.starts, ends])
+        new = [w for w in distinct if w not in self.known]
+        odd = [w for w in new if any(t in w for t in self.special)]
+        self.learn([w for w in new if w not in odd] if odd else new)
+        for word in odd:
+            self.tokenizer.encode_special_tokens = True
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32)
+            self.remember([word], ids, np.array([len(ids)]))
         numbers = np.fromiter((self.known[w] for w in distinct), np.int64, len(distinct))
         words = np.insert(numbers[codes], offsets[1:], 0)  # entry 0 is the end id
         sizes = (self.starts[1:] - self.starts[:-1])[words]
