@@ -24,6 +24,7 @@ from pagetables.llm.words import slices, split_words
 from pagetables.session import work_path
 
 CAPACITY = 2048
+MARK = " \x01 "
 
 
 class Placement(NamedTuple):
@@ -114,9 +115,8 @@ def plan_packing(counts: np.ndarray, capacity: int = CAPACITY) -> list[Placement
 class WordTokenizer:
     """Token ids of whole texts, with each distinct word encoded once.
 
-    Valid for vocabularies whose tokens never span white space.  Texts that look like
-    special tokens are ordinary text.  The vocabulary must have a special token: it
-    separates the words that are encoded in one call.
+    Valid for lower-case vocabularies whose tokens never span white space.  Texts that look like
+    special tokens are ordinary text.
     """
 
     def __init__(self, path: str, end: int = 0, remembered: int = 1_000_000):
@@ -124,7 +124,8 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.tokenizer.encode_special_tokens = True
+        self.mark, = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.end, self.remembered = end, remembered
         self.forget()
 
@@ -138,25 +139,24 @@ class WordTokenizer:
         self.ids = np.concatenate([self.ids, ids])
 
     def learn(self, words: list[str]) -> None:
-        between, number = next(iter(self.special.items()))
-        self.tokenizer.encode_special_tokens = False
-        joined = [between.join(words[at:at + 500]) + between for at in range(0, len(words), 500)]
+        """Encode ``words`` in long texts, with a mark that none of them has between them."""
+        joined = [MARK.join(words[at:at + 500]) + MARK for at in range(0, len(words), 500)]
         found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
         ids = np.concatenate([np.zeros(0, np.uint32), *found])
-        ends = np.flatnonzero(ids == number)
-        self.remember(words, ids[ids != number], np.diff(ends, prepend=-1) - 1)
+        ends = np.flatnonzero(ids == self.mark)
+        self.remember(words, ids[ids != self.mark], np.diff(ends, prepend=-1) - 1)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by the end id, and where each text starts (with the end)."""
         if len(self.known) > self.remembered:
             self.forget()
         offsets, codes, distinct = split_words(texts, lower=False)
-        distinct = distinct.to_pylist()
+        distinct = [w.lower() if w.isascii() else w for w in distinct.to_pylist()]
         new = [w for w in distinct if w not in self.known]
-        odd = [w for w in new if any(t in w for t in self.special)]
-        self.learn([w for w in new if w not in odd] if odd else new)
+        new = list(dict.fromkeys(new))
+        odd = [w for w in new if MARK[1] in w]
+        self.learn([w for w in new if MARK[1] not in w])
         for word in odd:
-            self.tokenizer.encode_special_tokens = True
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32)
             self.remember([word], ids, np.array([len(ids)]))
         numbers = np.fromiter((self.known[w] for w in distinct), np.int64, len(distinct))
