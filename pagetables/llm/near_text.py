@@ -7,8 +7,8 @@ every such pair.  A pair of similarity 0.8 differs in more slots with a probabil
 below one in a hundred thousand.  All links are confirmed on the full shingle sets.
 
 Groups of copies are never compared pair by pair: equal sets are one representative,
-each key's members first meet only its smallest member, and only members that this has
-not united are then compared with one another.
+each key's members first meet only one of them, in later rounds the one with the most
+links, and only members that this has not united are then compared with one another.
 """
 
 from __future__ import annotations
@@ -30,8 +30,11 @@ SLOTS, CHUNKS, ERRORS = 48, 12, 1
 CHUNK = SLOTS // CHUNKS
 FAR = CHUNKS * (ERRORS + 1) - 1
 SIMILAR_PERCENT = 80
+STAR_ROUNDS = 3
 BLOCK = 1000
-_MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 31, SLOTS, np.uint32) * np.uint32(2) + np.uint32(1)
+SKETCH = 512
+SKETCH_FAR = int(SKETCH * 0.2 + 4.75 * (SKETCH * 0.2 * 0.8) ** 0.5)
+_MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 31, SLOTS + SKETCH, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def shingle_sets(texts: pa.Array, words: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -64,12 +67,12 @@ def shingle_sets(texts: pa.Array, words: int = SHINGLE) -> tuple[np.ndarray, np.
     return (np.concatenate(sets) if sets else whole), np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int64)
 
 
-def signatures(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A row of ``SLOTS`` 16-bit values for each set; all sets must have a member."""
+def signatures(shingles: np.ndarray, starts: np.ndarray, first: int = 0, slots: int = SLOTS, kind: type = np.uint16) -> np.ndarray:
+    """A row of ``slots`` MinHash values, cut to ``kind``, for each set; all sets must have a member."""
     base = (shingles >> np.uint64(32)).astype(np.uint32)
-    found = np.empty((len(starts) - 1, SLOTS), np.uint16)
-    for slot, factor in enumerate(_MULTIPLIERS):
-        found[:, slot] = np.minimum.reduceat(base * factor, starts[:-1]) & np.uint32(0xFFFF)
+    found = np.empty((len(starts) - 1, slots), kind)
+    for slot, factor in enumerate(_MULTIPLIERS[first:first + slots]):
+        found[:, slot] = np.minimum.reduceat(base * factor, starts[:-1]).astype(kind)
     return found
 
 
@@ -116,31 +119,61 @@ def _alike_sizes(a: Column, b: Column) -> Column:
     return 100 * F.least(a, b) >= SIMILAR_PERCENT * F.greatest(a, b)
 
 
-def _close_pairs(members: DataFrame, signed: DataFrame) -> DataFrame:
+def _first_hole(same: np.ndarray, hole: int) -> np.ndarray:
+    """Whether ``hole`` is the first slot of a chunk without which all slots agree, for rows of agreements."""
+    differs = ~same
+    return np.where(differs.any(1), differs.argmax(1), 0) == hole
+
+
+def _close_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Distinct pairs (a, b) of different components that share a key and differ in at most ``FAR`` slots.
 
     ``members`` has key, doc_id and component.  Members of a key are compared in blocks,
-    each pair of blocks by a task's matrix operations, and only close pairs leave it.
+    each pair of blocks by a task's matrix operations.  A longer sketch then rules out most
+    pairs that are not similar after all.  Only close pairs leave the task, and of
+    the keys that a pair shares only the first one reports it.
     """
     sizes = members.groupBy("key").agg((1 + F.count("*") / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    placed = members.join(sizes, "key").join(signed.select("doc_id", "n_shingles", "signature"), "doc_id").withColumn("own", block.cast("int"))
+    placed = members.join(sizes, "key").join(sets.select("doc_id", "signature", "sketch"), "doc_id").withColumn("own", block.cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def compare(table: pa.Table) -> pa.Table:
         ids, component, size, own = (table.column(c).to_numpy() for c in ("doc_id", "component", "n_shingles", "own"))
         found = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(-1, SLOTS)
+        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
+        chunk, hole = divmod(table.column("key")[0].as_py() >> 48, CHUNK)
         pairs = []
         for i in range(len(ids)):
             near = np.flatnonzero((component != component[i]) & (ids > ids[i]) & ((own != own[i]) | (own.min() == own.max()))
                                   & (100 * np.minimum(size, size[i]) >= SIMILAR_PERCENT * np.maximum(size, size[i])))
-            near = near[(found[near] != found[i]).sum(1) <= FAR]
+            same = found[near] == found[i]
+            first = same.reshape(-1, CHUNKS, CHUNK).sum(2) >= CHUNK - ERRORS
+            near = near[(same.sum(1) >= SLOTS - FAR) & (first.argmax(1) == chunk) & _first_hole(same[:, chunk * CHUNK:(chunk + 1) * CHUNK], hole)]
+            near = near[(sketch[near] != sketch[i]).sum(1) <= SKETCH_FAR]
             pairs.append(np.stack([np.full(len(near), ids[i]), ids[near]]))
         a, b = np.concatenate(pairs, 1)
         return pa.table({"a": a, "b": b})
 
     groups = placed.groupBy("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    return groups.applyInArrow(compare, f"a {_kind(signed)}, b {_kind(signed)}").distinct()
+    return groups.applyInArrow(compare, f"a {_kind(sets)}, b {_kind(sets)}").distinct()
+
+
+def _mixed_members(shared: DataFrame, united: DataFrame) -> DataFrame:
+    """(key, doc_id, n_shingles, component) of the keys whose members are not all united yet."""
+    members = shared.where("members > 2").join(united.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        "key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
+    mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return members.join(mixed.select("key"), "key", "left_semi")
+
+
+def _star_pairs(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each key's most linked member with those that it is not united with."""
+    degree = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("degree"))
+    ranked = members.join(degree, "doc_id", "left").groupBy("key").agg(F.max(F.struct(
+        F.coalesce("degree", F.lit(0)).alias("degree"), F.xxhash64("doc_id"), "doc_id", "n_shingles", "component")).alias("center"))
+    far = (F.col("component") != F.col("center.component")) & _alike_sizes(F.col("n_shingles"), F.col("center.n_shingles"))
+    return members.join(ranked, "key").where(far).select(F.col("center.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -179,21 +212,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         for part in slices(batches):
             found, starts = shingle_sets(part.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(found.view(np.int64)))], ["doc_id", "shingles"])
+                [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(found.view(np.int64))),
+                 pa.array([x.tobytes() for x in signatures(found, starts)], pa.binary()),
+                 pa.array([x.tobytes() for x in signatures(found, starts, SLOTS, SKETCH, np.uint8)], pa.binary())], ["doc_id", "shingles", "signature", "sketch"])
 
     wanted = shared.select("doc_id").distinct()
     texts = docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")
-    sets = stored(texts.mapInArrow(shingles, f"doc_id {_kind(docs)}, shingles array<long>").dropDuplicates(["doc_id"]), "sets")
+    sets = stored(texts.mapInArrow(shingles, f"doc_id {_kind(docs)}, shingles array<long>, signature binary, sketch binary").dropDuplicates(["doc_id"]), "sets")
 
     stars = shared.where((F.col("doc_id") != F.col("center")) & _alike_sizes(F.col("n_shingles"), F.col("center_size")))
     links = stored(_confirmed(stars.select(F.col("center").alias("a"), F.col("doc_id").alias("b")).distinct(), sets), "star-links")
     united = connected_components(links)
-
-    members = shared.where("members > 2").join(united.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    more = _confirmed(_close_pairs(members.join(mixed.select("key"), "key", "left_semi"), signed), sets)
-    united = connected_components(links.union(more))
+    for number in range(1, STAR_ROUNDS):
+        pairs = _star_pairs(_mixed_members(shared, united), links)
+        links = stored(links.union(_confirmed(pairs, sets)), f"star-links-{number}")
+        united = connected_components(links)
+    more = stored(_close_pairs(_mixed_members(shared, united), sets), "close-pairs")
+    united = connected_components(links.union(_confirmed(more, sets)))
 
     groups = signed.join(united.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         *same, F.coalesce("component", "doc_id").alias("component_id"))
