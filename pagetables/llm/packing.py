@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagetables.llm.words import slices, split_words
 from pagetables.session import work_path
@@ -226,7 +227,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, rows_per_group: int
 
     names = pieces.columns
     order = Window.partitionBy("length", "_group").orderBy("doc_id", "piece")
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    schema = T.StructType([*pieces.schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
     return grouped.withColumn("_place", F.row_number().over(order)).mapInArrow(rows, schema)
 
 

@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagetables.llm.words import slices
 
@@ -260,7 +261,7 @@ def decode_texts(encoded: DataFrame, model: str) -> DataFrame:
                 text = pieces.decode([x or [] for x in part.column("ids").to_pylist()])
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(text, pa.string())], [*part.schema.names, "text"])
 
-    return encoded.mapInArrow(rows, encoded.schema.add("text", "string"))
+    return encoded.mapInArrow(rows, T.StructType([*encoded.schema, T.StructField("text", T.StringType())]))
 
 
 def segmentation_job(spark, data_dir: str) -> DataFrame:
