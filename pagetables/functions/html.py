@@ -109,11 +109,14 @@ class Element:
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"                                   # comment (an unterminated one runs to the end)
-    r"|<(/?)([a-zA-Z][^\t\n\f\r />]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*)>"  # start or end tag
+    # Start or end tag, or one cut off by the end of the page.  Quotes delimit a value only
+    # after "="; possessive repeats keep the scan linear.
+    r"|<(/?)([a-zA-Z][^\t\n\f\r />]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)(>|\Z)"
     r"|<[!?][^>]*>",                                        # doctype, declaration, processing instruction
     re.S,
 )
 _ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?")
+_UNQUOTED_END = re.compile(r"=\s*[^\s\"'=][^\s=]*\Z")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b[^>]*>", re.I) for tag in ("script", "style")}
 
 
@@ -187,6 +190,9 @@ class _TreeBuilder:
                 slash, tag, raw = m.group(1, 2, 3)
                 if tag is None:  # comment or declaration
                     continue
+                if not m.group(4):  # a tag that the end of the page cuts off is text
+                    pos = start
+                    break
                 tag = tag.lower()
                 if slash:
                     for i in range(len(stack) - 1, 0, -1):
@@ -199,7 +205,7 @@ class _TreeBuilder:
                 rule = IMPLIED_END.get(tag)
                 if rule is not None:
                     self._close_nearest(*rule)
-                self_closing = raw.endswith("/")
+                self_closing = raw.endswith("/") and _UNQUOTED_END.search(raw) is None
                 el = Element(tag, None if raw else {}, stack[-1], raw)
                 if tag in VOID_ELEMENTS or self_closing:
                     continue

@@ -44,8 +44,8 @@ class CourseStateTable:
         """Replace each source URL's rows wholesale; returns False when nothing changed."""
         current = self.read()
         merged = materialize(merge_courses(current.select(*COURSE_COLUMNS), source))
-        new = merged.select(*COURSE_COLUMNS).distinct()
-        old = current.select(*COURSE_COLUMNS).distinct()
+        new = merged.select(*COURSE_COLUMNS, "origin").distinct()
+        old = current.select(*COURSE_COLUMNS, "origin").distinct()
         if new.exceptAll(old).isEmpty() and old.exceptAll(new).isEmpty():
             return False
         folder = self._new_folder()

@@ -21,7 +21,7 @@ from __future__ import annotations
 import sys
 import sysconfig
 import time
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit, urlunsplit
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -59,6 +59,21 @@ class TransportError(Exception):
     """A failed request that may succeed when tried again."""
 
 
+def ascii_url(url: str) -> str:
+    """``url`` with its host in IDNA form and everything else that is not allowed in a request percent-encoded."""
+    parts = urlsplit(url.strip())
+    host = parts.netloc if parts.netloc.isascii() else parts.netloc.encode("idna").decode()
+    kept = "%/:=&?~+!$,;'@()*[]"
+    return urlunsplit((parts.scheme, host, quote(parts.path, safe=kept), quote(parts.query, safe=kept), ""))
+
+
+def _decoded(body: bytes, charset: str | None) -> str:
+    try:
+        return body.decode(charset or "utf-8", errors="replace")
+    except LookupError:
+        return body.decode("utf-8", errors="replace")
+
+
 def urllib_transport(url: str, timeout: float):
     """GET ``url`` with TLS verification; the whole exchange must end within ``timeout``."""
     import ssl
@@ -68,17 +83,16 @@ def urllib_transport(url: str, timeout: float):
     deadline = time.monotonic() + timeout
     context = ssl.create_default_context()
     try:
-        with urllib.request.urlopen(url, timeout=timeout, context=context) as resp:
+        with urllib.request.urlopen(ascii_url(url), timeout=timeout, context=context) as resp:
             chunks = []
             while True:
                 if time.monotonic() > deadline:
                     raise TimeoutError(f"total timeout of {timeout}s exceeded")
-                chunk = resp.read(65536)
+                chunk = resp.read1(65536)  # what has arrived, so that the deadline is checked
                 if not chunk:
                     break
                 chunks.append(chunk)
-            charset = resp.headers.get_content_charset() or "utf-8"
-            return resp.status, b"".join(chunks).decode(charset, errors="replace")
+            return resp.status, _decoded(b"".join(chunks), resp.headers.get_content_charset())
     except urllib.error.HTTPError as e:
         body = e.read().decode("utf-8", errors="replace") if e.fp is not None else None
         return e.code, body
@@ -87,13 +101,16 @@ def urllib_transport(url: str, timeout: float):
 
 
 def fetch_one(url, transport, attempts, retry_delay, timeout, sleep=time.sleep):
-    """Try ``url`` up to ``attempts`` times; returns (status, body, error, tries)."""
+    """Try ``url`` up to ``attempts`` times; returns (status, body, error, tries).
+
+    Whatever goes wrong with one URL becomes its error and leaves the other URLs alone.
+    """
     error = None
     for attempt in range(1, max(1, attempts) + 1):
         try:
             status, body = transport(url, timeout)
             return status, body, None, attempt
-        except (TransportError, TimeoutError, OSError) as e:
+        except Exception as e:
             error = f"{type(e).__name__}: {e}"
             if attempt < attempts:
                 sleep(retry_delay)

@@ -1,6 +1,6 @@
 """fetch_pages with in-memory transports (no sockets)."""
 
-from pagetables.sources.fetch import TransportError, fetch_one, fetch_pages
+from pagetables.sources.fetch import TransportError, ascii_url, fetch_one, fetch_pages
 
 
 class Flaky:
@@ -49,3 +49,15 @@ def test_fetch_pages_keeps_rows_and_fetches_each_url_once(spark):
                       allowed_hosts={"a.example"})
     got = sorted((r.n, r.status, r.attempts, r.error is None) for r in out.collect())
     assert got == [(1, 200, 1, True), (2, 200, 1, True), (3, None, 2, False), (4, None, 0, False)]
+
+
+def test_odd_urls_are_encoded():
+    assert ascii_url("https://a.example/x y?q=ж") == "https://a.example/x%20y?q=%D0%B6"
+    assert ascii_url("https://пример.example/%20") == "https://xn--e1afmkfd.example/%20"
+
+
+def test_any_failure_of_a_url_becomes_its_error():
+    def broken(url, timeout):
+        raise ValueError("bad port")
+
+    assert fetch_one("https://a.example:x/", broken, 2, 0, 1) == (None, None, "ValueError: bad port", 2)

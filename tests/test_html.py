@@ -1,5 +1,7 @@
 """Tree building and selector matching on loose markup."""
 
+import time
+
 import pytest
 
 from pagetables.functions.html import Selector, parse_html
@@ -57,3 +59,20 @@ def test_void_elements_and_cut_off_documents():
 def test_unsupported_selectors_are_refused(bad):
     with pytest.raises(ValueError):
         Selector(bad)
+
+
+def test_loose_tags_are_read_in_linear_time():
+    started = time.perf_counter()
+    assert parse_html("<b>x</b><p " + "a" * 100_000).text() == "x<p " + "a" * 100_000
+    assert parse_html("<a class=navbar-x title=Don't>x</a>").text() == "x"
+    assert time.perf_counter() - started < 1
+
+
+def test_quotes_inside_unquoted_values_delimit_nothing():
+    row = parse_html("<table><tr><td title=Don't>a<td>b<td title=Won't>c<td>d</table>")
+    assert [el.text() for el in Selector("td").select(row)] == ["a", "b", "c", "d"]
+
+
+def test_slash_at_the_end_of_an_unquoted_link_belongs_to_it():
+    link = Selector("a").select_one(parse_html("<a href=/subject/1/>Alpha</a>"))
+    assert (link.attrs["href"], link.text()) == ("/subject/1/", "Alpha")
