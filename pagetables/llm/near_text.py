@@ -7,8 +7,9 @@ every such pair.  A pair of similarity 0.8 differs in more slots with a probabil
 below one in a hundred thousand.  All links are confirmed on the full shingle sets.
 
 Groups of copies are never compared pair by pair: equal sets are one representative,
-each key's members first meet only one of them, in later rounds the one with the most
-links, and only members that this has not united are then compared with one another.
+each document first meets one member of one of its keys, in later rounds the member with
+the most links of every key that is not united yet, and only members that this leaves
+apart are then compared with one another.
 """
 
 from __future__ import annotations
@@ -161,7 +162,7 @@ def _close_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _mixed_members(shared: DataFrame, united: DataFrame) -> DataFrame:
     """(key, doc_id, n_shingles, component) of the keys whose members are not all united yet."""
-    members = shared.where("members > 2").join(united.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+    members = shared.join(united.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     return members.join(mixed.select("key"), "key", "left_semi")
@@ -207,6 +208,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = keys.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id"), "doc_id", "n_shingles")).alias("first"), F.count("*").alias("members")).where("members > 1")
     shared = stored(keys.join(first, "key").select(
         "key", "doc_id", "n_shingles", "members", F.col("first.doc_id").alias("center"), F.col("first.n_shingles").alias("center_size")), "shared")
+    crowded = shared.where("members > 2")
 
     def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -221,13 +223,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(texts.mapInArrow(shingles, f"doc_id {_kind(docs)}, shingles array<long>, signature binary, sketch binary").dropDuplicates(["doc_id"]), "sets")
 
     stars = shared.where((F.col("doc_id") != F.col("center")) & _alike_sizes(F.col("n_shingles"), F.col("center_size")))
-    links = stored(_confirmed(stars.select(F.col("center").alias("a"), F.col("doc_id").alias("b")).distinct(), sets), "star-links")
+    nearest = stars.groupBy("doc_id").agg(F.min(F.struct(F.xxhash64("center"), "center")).alias("first"))
+    links = stored(_confirmed(nearest.select(F.col("first.center").alias("a"), F.col("doc_id").alias("b")), sets), "star-links")
     united = connected_components(links)
     for number in range(1, STAR_ROUNDS):
-        pairs = _star_pairs(_mixed_members(shared, united), links)
+        # The second round settles keys of two members: it compares their only pair.
+        pairs = _star_pairs(_mixed_members(shared if number == 1 else crowded, united), links)
         links = stored(links.union(_confirmed(pairs, sets)), f"star-links-{number}")
         united = connected_components(links)
-    more = stored(_close_pairs(_mixed_members(shared, united), sets), "close-pairs")
+    more = stored(_close_pairs(_mixed_members(crowded, united), sets), "close-pairs")
     united = connected_components(links.union(_confirmed(more, sets)))
 
     groups = signed.join(united.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
