@@ -1,13 +1,15 @@
 """Licence of every file: TF-IDF cosine of its passages to licence statements, else the nearest directory's.
 
-Everything is a column expression or a join.  Only passages with a word that a match
-cannot do without are scored, equal passages are scored once, and directories are
-resolved once each, so neither common notices nor large folders weigh on the joins.
+Everything is a column expression or a join.  Only passages are scored that have a word which a match
+cannot do without, and not too many words that no statement has.  Equal passages are
+scored once, and directories are resolved once each, so neither common notices nor large
+folders weigh on the joins.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from math import log, sqrt
 
 from pyspark.sql import Column, DataFrame
@@ -71,6 +73,27 @@ def needed_terms(weights: list[tuple[int, str, str, float]], least: float = SIMI
     return sorted(found)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once however often ``use`` mentions it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _can_match(passage: Column, idf: dict[str, float], other: float) -> Column:
+    """False for passages whose words outside all statements already keep every cosine below ``SIMILAR``.
+
+    No cosine exceeds the part of the passage's length that words of the statements make up.
+    """
+    weights = F.create_map(*[F.lit(x) for item in idf.items() for x in item])
+
+    def enough(words: Column) -> Column:
+        known = F.filter(words, lambda w: w.isin(list(idf)))
+        return _with(known, lambda k: F.aggregate(
+            F.array_distinct(k), F.lit(0.0), lambda total, t: total + F.pow(weights[t] * F.size(F.filter(k, lambda w: w == t)), F.lit(2.0)),
+        ) * (1 - SIMILAR**2) >= (F.size(words) - F.size(k)) * (SIMILAR**2 * other**2) - 1e-9)
+
+    return _with(F.regexp_extract_all(F.lower(passage), F.lit(f"({TERM})")), enough)
+
+
 def stated_licenses(files: DataFrame) -> DataFrame:
     """(doc_id, license, score) of the best match of each file that states a licence.
 
@@ -82,7 +105,7 @@ def stated_licenses(files: DataFrame) -> DataFrame:
     needed = r"(?i)(?<![a-z0-9])(?:" + "|".join(t.replace(".", r"\.") for t in needed_terms(weights)) + r")(?![a-z0-9])"
     lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
     found = files.where(F.col("text").rlike(needed)).select("doc_id", lines.alias("lines")).select("doc_id", F.explode(F.flatten(F.transform(
-        "lines", lambda x, i: F.array(x, F.concat_ws(" ", x, F.get("lines", i + 1)))))).alias("passage")).where(F.col("passage").rlike(needed)).distinct()
+        "lines", lambda x, i: F.array(x, F.concat_ws(" ", x, F.get("lines", i + 1)))))).alias("passage")).where(F.col("passage").rlike(needed)).where(_can_match(F.col("passage"), idf, other)).distinct().checkpoint()
 
     terms = found.groupBy("passage").agg(F.count("*").alias("files")).select(
         "passage", F.explode(F.regexp_extract_all(F.lower("passage"), F.lit(f"({TERM})"))).alias("term")).groupBy("passage", "term").count()
