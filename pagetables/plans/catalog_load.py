@@ -5,7 +5,7 @@ column order, types, comments, and required flags.  A Parquet table keeps no NOT
 NULL constraint, so ``conform`` checks required columns itself before every append.
 
 Every table carries a trailing ``load_id`` partition column naming the run that
-wrote the rows.  A run writes its rows with a dynamic partition overwrite of its own
+wrote the rows.  A run writes its rows with a static partition overwrite of its own
 ``load_id`` partition: a first write is an append (other runs' rows are untouched,
 so two runs double a table), and writing the same run again replaces rather than
 repeats its rows.  With the commit log (``catalog_runs``) that makes a restarted run
@@ -179,12 +179,14 @@ def run_catalog_load(run: CatalogRun, tables: CatalogTables, run_id: int | None
     return spark.createDataFrame(report, "table_name STRING, rows_appended BIGINT")
 
 
-def load_table(run: CatalogRun, tables: CatalogTables, name: str, run_id: int | None = None) -> DataFrame:
-    """Append one catalog table for a run and return the rows it appended."""
-    run_id = new_run_id() if run_id is None else run_id
+def load_table(run: CatalogRun, tables: CatalogTables, name: str) -> DataFrame:
+    """Append one catalog table and the rejects of its stage; return the rows it appended."""
+    run_id = new_run_id()
     tables.ensure()
     builders = {"study_programs": run.study_programs, "curricula": run.curricula, "courses": run.courses}
     n = tables.write_run(builders[name](), name, run_id)
     tables.log_commit(run_id, name, n)
+    rejects = {"study_programs": run.study_program_rejects, "curricula": run.curricula_rejects, "courses": run.course_rejects}
+    tables.log_commit(run_id, REJECTS, tables.write_run(rejects[name](), REJECTS, run_id))
     cols = [c[0] for c in TABLES[name]]
     return tables.spark.table(tables.table(name)).where(F.col("load_id") == run_id).select(*cols)

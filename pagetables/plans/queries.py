@@ -18,10 +18,13 @@ from pagetables.operators import crawl, history, links, reports
 from pagetables.operators.catalog import CatalogRun, course_details_from, course_page_extras
 from pagetables.operators.pages import current_pages, spread, url_set
 from pagetables.functions.extract import page_extractor
-from pagetables.plans.catalog_load import (CatalogTables, StopRun, load_table, run_catalog_load)
+from pagetables.plans.catalog_load import CatalogTables, StopRun, load_table, new_run_id, run_catalog_load
 from pagetables.session import work_path
 from pagetables.sources.tables import CrawlTables
 
+#: Session setting with the namespace of the catalog tables that load jobs append to.
+NAMESPACE_SETTING = "spark.pagetables.namespace"
+
 
 def catalog_run(spark: SparkSession, data_dir: str) -> CatalogRun:
     t = CrawlTables(spark, data_dir)
@@ -29,6 +32,10 @@ def catalog_run(spark: SparkSession, data_dir: str) -> CatalogRun:
 
 
 def _tables(spark: SparkSession, kind: str) -> CatalogTables:
+    """The catalog tables of the namespace that the session names; without one, fresh tables."""
+    namespace = spark.conf.get(NAMESPACE_SETTING, None)
+    if namespace:
+        return CatalogTables(spark, namespace)
     return CatalogTables(spark, f"catalog_{uuid.uuid4().hex[:10]}", work_path(spark, kind))
 
 
@@ -190,7 +197,7 @@ def catalog_load_resume_job(spark, data_dir):
     """Stop a run after its first table, restart it with the same id, count its rows."""
     run = catalog_run(spark, data_dir)
     tables = _tables(spark, "resume")
-    run_id = 1
+    run_id = new_run_id()
     try:
         run_catalog_load(run, tables, run_id, stop_after="study_programs")
     except StopRun:

@@ -6,9 +6,9 @@ folder it is given, runs until the available input is drained
 (``trigger(availableNow=True)``), and can be restarted on the same folder without
 losing or repeating input:
 
-* stateless jobs write through ``foreachBatch`` into keyed tables whose merge is
-  idempotent (``pagetables.streaming.tables.upsert_latest``), so a micro-batch
-  replayed after a failure changes nothing;
+* stateless jobs append through ``foreachBatch`` to keyed tables whose readers take the
+  newest rows (``pagetables.streaming.tables``), so a micro-batch replayed after a
+  failure changes nothing;
 * stateful jobs (first-seen course headers, hourly health windows) keep their state
   in the state store, which the checkpoint restores.
 """
@@ -25,7 +25,7 @@ from pagetables.operators.catalog import (DEFAULT_LAYOUT, HEADER_COLUMNS, STUDY_
                                           course_details_from, course_rows_from_sections, entries_from_parsed,
                                           enabled_seed_urls, kept_programs, section_rows_from_parsed)
 from pagetables.operators.pages import bounded_broadcast
-from pagetables.streaming.tables import latest_rows, read_keyed, upsert_latest
+from pagetables.streaming.tables import append_latest, latest_rows, read_keyed
 
 PAGE_COLUMNS = ["fetch_id", "url", "site_id", "fetched_at", "status", "html"]
 
@@ -57,11 +57,11 @@ def stream_current_pages(stream: DataFrame, work_dir: str) -> DataFrame:
             "fetched_at", "fetch_id", "site_id", "status")).alias("c")).select(
             "url", "c.fetch_id", "c.site_id", "c.fetched_at", "c.status",
             F.struct(F.col("c.fetched_at"), F.col("c.fetch_id")).alias("version"))
-        upsert_latest(upd, table, ["url"], "version")
+        append_latest(upd, table, ["url"], "version")
 
     _drain(stream.select("fetch_id", "url", "site_id", "fetched_at", "status").writeStream.foreachBatch(merge),
            f"{work_dir}/checkpoint_current_pages")
-    return read_keyed(stream.sparkSession, table).select("url", "fetch_id", "site_id", "fetched_at", "status")
+    return read_keyed(stream.sparkSession, table, ["url"], "version").select("url", "fetch_id", "site_id", "fetched_at", "status")
 
 
 # --- hourly crawl health ------------------------------------------------------------
@@ -84,10 +84,11 @@ def stream_crawl_health(stream: DataFrame, work_dir: str, lateness: str = "4 day
 
     def merge(batch: DataFrame, batch_id: int):
         upd = batch.select("site_id", F.col("w.start").alias("window_start"), "fetches", "ok", "failed")
-        upsert_latest(upd, table, ["site_id", "window_start"], "fetches")
+        append_latest(upd, table, ["site_id", "window_start"], "fetches")
 
     _drain(counts.writeStream.outputMode("update").foreachBatch(merge), f"{work_dir}/checkpoint_crawl_health")
-    return read_keyed(stream.sparkSession, table).select("site_id", "window_start", "fetches", "ok", "failed")
+    return read_keyed(stream.sparkSession, table, ["site_id", "window_start"], "fetches").select(
+        "site_id", "window_start", "fetches", "ok", "failed")
 
 
 # --- study programs and curricula from the latest usable fetches ----------------------
@@ -118,11 +119,11 @@ def _seed_entries_batch(batch: DataFrame, seeds: DataFrame, sites: DataFrame, la
 
 
 def _program_rows_batch(batch: DataFrame, sites: DataFrame, layout, parse_partitions=None) -> DataFrame:
-    """Course rows of the newest usable fetch of every page in a batch that has sections."""
+    """Course rows of the newest usable fetch of every page in a batch, with a marker row per
+    fetch so that a newer fetch without courses still replaces older rows."""
     pages = _spread(_latest_usable(batch), parse_partitions)
     parsed = pages.select("url", "fetch_id", "site_id", "fetched_at", "version",
                           page_extractor(sections=layout.program_spec())(F.col("html")).alias("parsed"))
-    parsed = parsed.where(F.size("parsed.sections") > 0)
     rows = course_rows_from_sections(section_rows_from_parsed(parsed), sites)
     versions = parsed.select(F.col("url").alias("program_url"), "version")
     rows = rows.join(versions, "program_url").select(
@@ -142,7 +143,7 @@ def stream_study_programs(stream: DataFrame, seeds: DataFrame, sites: DataFrame,
     table = f"{work_dir}/seed_entries"
 
     def merge(batch: DataFrame, batch_id: int):
-        upsert_latest(_seed_entries_batch(batch, seeds, sites, layout), table, ["seed_url"], "version")
+        append_latest(_seed_entries_batch(batch, seeds, sites, layout), table, ["seed_url"], "version")
 
     _drain(stream.select(*PAGE_COLUMNS).writeStream.foreachBatch(merge), f"{work_dir}/checkpoint_programs")
     # Bad entries of each seed's current fetch, rewritten from the state after each run.
@@ -151,13 +152,17 @@ def stream_study_programs(stream: DataFrame, seeds: DataFrame, sites: DataFrame,
     return study_programs_from_entries(stream.sparkSession, work_dir)
 
 
+def _seed_entries(spark: SparkSession, work_dir: str) -> DataFrame:
+    return read_keyed(spark, f"{work_dir}/seed_entries", ["seed_url"], "version")
+
+
 def study_programs_from_entries(spark: SparkSession, work_dir: str) -> DataFrame:
-    e = read_keyed(spark, f"{work_dir}/seed_entries").where(~F.col("marker"))
+    e = _seed_entries(spark, work_dir).where(~F.col("marker"))
     return kept_programs(e).select("seed_url", *STUDY_PROGRAM_COLUMNS)
 
 
 def study_program_stream_rejects(spark: SparkSession, work_dir: str) -> DataFrame:
-    e = read_keyed(spark, f"{work_dir}/seed_entries").where(~F.col("marker") & F.col("language_ok"))
+    e = _seed_entries(spark, work_dir).where(~F.col("marker") & F.col("language_ok"))
     bad = e.where(F.col("study_program_name").isNull() | F.col("study_program_duration").isNull())
     return bad.select(F.lit("study_programs").alias("stage"), F.col("study_program_url").alias("url"),
                       F.when(F.col("study_program_name").isNull(), "entry without name")
@@ -172,14 +177,14 @@ def stream_curricula(stream: DataFrame, seeds: DataFrame, sites: DataFrame, work
 
     def merge(batch: DataFrame, batch_id: int):
         batch = batch.persist()
-        upsert_latest(_seed_entries_batch(batch, seeds, sites, layout), entries, ["seed_url"], "version")
-        upsert_latest(_program_rows_batch(batch, sites, layout, parse_partitions), rows, ["program_url"], "version")
+        append_latest(_seed_entries_batch(batch, seeds, sites, layout), entries, ["seed_url"], "version")
+        append_latest(_program_rows_batch(batch, sites, layout, parse_partitions), rows, ["program_url"], "version")
         batch.unpersist()
 
     _drain(stream.select(*PAGE_COLUMNS).writeStream.foreachBatch(merge), f"{work_dir}/checkpoint_curricula")
     spark = stream.sparkSession
     programs = study_programs_from_entries(spark, work_dir).select(*STUDY_PROGRAM_COLUMNS).distinct()
-    course_rows = read_keyed(spark, rows).where(
+    course_rows = read_keyed(spark, rows, ["program_url"], "version").where(
         ~F.col("marker") & F.col("course_semester").isNotNull() & F.col("course_url").isNotNull())
     j = programs.join(course_rows, programs.study_program_url == course_rows.program_url)
     return j.select(*STUDY_PROGRAM_COLUMNS, *HEADER_COLUMNS, "course_semester",
@@ -231,11 +236,10 @@ def stream_courses(stream: DataFrame, seeds: DataFrame, sites: DataFrame, work_d
         parsed = pages.select("url", "fetch_id", "site_id", "fetched_at",
                               page_extractor(course=layout.course_spec())(F.col("html")).alias("parsed"))
         details = course_details_from(parsed).withColumn("version", _version())
-        upsert_latest(latest_rows(details, ["url"], "version").dropDuplicates(["url"]),
-                      pages_table, ["url"], "version")
+        append_latest(details.dropDuplicates(["url", "fetch_id"]), pages_table, ["url"], "version")
 
     _drain(stream.select(*PAGE_COLUMNS).writeStream.foreachBatch(merge), f"{work_dir}/checkpoint_course_pages")
-    details = read_keyed(spark, pages_table)
+    details = read_keyed(spark, pages_table, ["url"], "version")
     j = headers.join(details, headers.course_url == details.url).where(
         F.col("course_name_en").isNotNull() & F.col("course_competence").isNotNull()
         & F.col("course_content").isNotNull())

@@ -1,54 +1,30 @@
 """Keyed tables maintained by streaming jobs.
 
-A keyed table is Parquet, partitioned by a hash bucket of its key.  ``upsert_latest``
-merges a batch of rows into it: for every key, the rows with the greatest version
-win (all rows of that version, so a key can own several rows).  Only buckets the
-batch touches are read and rewritten (dynamic partition overwrite), and the merge is
-a maximum, so applying the same batch twice — as a restarted stream may — changes
-nothing.
+A keyed table is a folder of Parquet files that only ever grows: a micro-batch appends
+its own rows, and readers take, for every key, the rows with the greatest version (all
+rows of that version, so a key can own several rows).  Nothing stored is rewritten, so a
+crash cannot lose rows, and a micro-batch that is written again after a restart changes
+nothing: readers see its repeated rows once.  To shrink a long-lived table, write what
+``read_keyed`` returns to a new folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
 
-
-def _bucket(key, buckets):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+def latest_rows(df: DataFrame, key: list[str], version: str) -> DataFrame:
+    """Rows whose version is the greatest among rows of the same key (ties all kept)."""
+    newest_first = Window.partitionBy(*key).orderBy(F.col(version).desc())
+    return df.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) or (
-        fs.exists(hpath) and len(fs.listStatus(hpath)) > 0)
+def append_latest(batch: DataFrame, path: str, key: list[str], version: str) -> None:
+    """Add the newest rows of each key in ``batch`` to the keyed table at ``path``."""
+    latest_rows(batch, key, version).write.mode("append").parquet(path)
 
 
-def latest_rows(df: DataFrame, key: list[str], version: str) -> DataFrame:
-    """Rows whose version is the greatest among rows of the same key (ties all kept)."""
-    top = df.groupBy(*key).agg(F.max(version).alias("_top"))
-    return df.join(top, key).where(F.col(version) == F.col("_top")).drop("_top")
-
-
-def upsert_latest(batch: DataFrame, path: str, key: list[str], version: str,
-                  buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge ``batch`` into the keyed table at ``path`` (latest version per key wins)."""
-    spark = batch.sparkSession
-    rows = batch.withColumn("_bucket", _bucket(key, buckets))
-    if table_exists(spark, path):
-        touched = rows.select("_bucket").distinct()
-        old = spark.read.parquet(path).join(F.broadcast(touched), "_bucket", "left_semi")
-        rows = old.unionByName(rows.select(*old.columns))
-    merged = latest_rows(rows, key, version).distinct().checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(path))
-
-
-def read_keyed(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    if schema is not None and not table_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("_bucket")
+def read_keyed(spark: SparkSession, path: str, key: list[str], version: str) -> DataFrame:
+    """The newest rows of every key of the keyed table at ``path``."""
+    return latest_rows(spark.read.parquet(path), key, version).distinct()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetables.operators.catalog import CatalogRun
-from pagetables.plans.catalog_load import CatalogTables, StopRun, conform, STUDY_PROGRAMS_SCHEMA, run_catalog_load
+from pagetables.plans.catalog_load import CatalogTables, StopRun, conform, load_table, STUDY_PROGRAMS_SCHEMA, run_catalog_load
 from test_catalog_fixture import fixture_tables
 
 
@@ -72,3 +72,11 @@ def test_table_names_are_configurable(spark, run, tmp_path):
     report = dict(tuple(r) for r in run_catalog_load(run, t).collect())
     assert spark.table(f"{t.namespace}.curriculum").count() == report["curricula"]
     assert spark.table(f"{t.namespace}.course_catalog").count() == report["courses"]
+
+
+def test_loading_one_table_twice_doubles_it_and_its_rejects(spark, run, tmp_path):
+    t = tables(spark, tmp_path)
+    for _ in range(2):
+        assert load_table(run, t, "curricula").count() == run.curricula().count()
+    assert counts(spark, t) == {"study_programs": 0, "curricula": 2 * run.curricula().count(), "courses": 0}
+    assert spark.table(t.table("catalog_rejects")).count() == 2 * run.curricula_rejects().count()

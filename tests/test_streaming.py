@@ -1,5 +1,6 @@
 """Streaming jobs over the fetch log split into arrival-ordered files, with restarts."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from pagetables.operators.crawl import current_page_snapshot
 from pagetables.sources.tables import CrawlTables
 from pagetables.streaming import jobs
+from pagetables.streaming.tables import append_latest, read_keyed
+from test_catalog_fixture import BASE, T0, fixture_tables
 
 
 def feed(src_dir, dst, parts):
@@ -85,3 +88,25 @@ def test_stream_courses_same_rows_across_restarts(spark, crawl, sf001, tmp_path)
                                str(tmp_path / "work2"), parse_partitions=4)
     got = rows(out)
     assert got == rows(once) and len(got) > 0
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 10])
+def test_newer_page_without_courses_replaces_rows_however_input_is_batched(spark, tmp_path, files_per_batch):
+    pages, seeds, sites = fixture_tables(spark)
+    src = str(tmp_path / "in")
+    pages.coalesce(1).write.parquet(src)
+    newer = spark.createDataFrame(
+        [(900, BASE + "/program/a/mk", 1, T0 + dt.timedelta(days=1), 200, "<html><body><p>closed</p></body></html>")], pages.schema)
+    newer.coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(pages.schema).option("maxFilesPerTrigger", files_per_batch).parquet(src)
+    out = jobs.stream_curricula(stream, seeds, sites, str(tmp_path / "work"))
+    assert [r.course_url for r in out.collect()] == [BASE + "/subject/20"]
+
+
+def test_keyed_table_reads_newest_rows_once_after_a_batch_is_repeated(spark, tmp_path):
+    path, columns = str(tmp_path / "table"), "key string, version int, value string"
+    old = spark.createDataFrame([("a", 1, "x"), ("a", 1, "y"), ("b", 1, "z")], columns)
+    new = spark.createDataFrame([("a", 2, "w"), ("a", 1, "late")], columns)
+    for batch in (old, new, new, old):
+        append_latest(batch, path, ["key"], "version")
+    assert rows(read_keyed(spark, path, ["key"], "version")) == [("a", 2, "w"), ("b", 1, "z")]
