@@ -18,6 +18,8 @@ Specs (selectors are compiled on the driver, so a bad selector fails at plan tim
   container: struct<found, fields...>.
 * ``FirstText(selector)`` — text of the first match in the document.
 * ``AllAttributes(selector, attribute)`` — the attribute of every match.
+* ``Elements(selector, attribute)`` — every match itself: array<struct<pos, text, value>>,
+  where ``value`` is its own attribute.
 
 A field is ``Field(name, selector)`` for text, ``Field(name, selector,
 attribute="href")`` for an attribute, and ``document=True`` evaluates the selector
@@ -187,6 +189,24 @@ class AllAttributes:
         return run
 
 
+@dataclass(frozen=True)
+class Elements:
+    selector: str
+    attribute: str
+
+    def spark_type(self):
+        return T.ArrayType(T.StructType([T.StructField("pos", T.IntegerType())] + [
+            T.StructField(n, T.StringType()) for n in ("text", "value")]))
+
+    def compile(self):
+        sel = Selector(self.selector)
+        attr = self.attribute
+
+        def run(doc):
+            return [{"pos": i, "text": el.text(), "value": el.attrs.get(attr)} for i, el in enumerate(sel.select(doc), 1)]
+        return run
+
+
 def _arrow_type(dt):
     if isinstance(dt, T.StringType):
         return pa.string()

@@ -4,7 +4,7 @@ A site publishes index pages listing study programs; each program page lists its
 courses in mandatory sections (one per semester, with a semester heading) and an
 elective section (with a semester cell per row); each course page holds a details
 table.  ``CatalogRun`` turns the fetch log into the three catalog tables and the
-rows it had to leave out (rejects), all as lazy DataFrames:
+rows it had to leave out (rejects):
 
 * ``study_programs``  — one row per kept index entry (link ends with the language
   suffix), repeats kept.
@@ -14,8 +14,8 @@ rows it had to leave out (rejects), all as lazy DataFrames:
 * ``rejects``         — (stage, url, reason) for every seed, program, row or header
   left out.
 
-Pages are chosen and parsed by ``pagetables.operators.pages``; everything after the
-parse is native Spark.
+The first table asked for parses every usable fetch once, for all page kinds, and stores
+the narrow result; every stage reads that.  Everything after the parse is native Spark.
 """
 
 from __future__ import annotations
@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetables.functions.extract import Field, FirstRecord, Records, Sections, page_extractor
-from pagetables.functions.text import parse_int, repair_code, season_from_text, strip_text, usable_page
-from pagetables.operators.pages import (DEFAULT_BROADCAST_LIMIT, current_pages, materialize,
-                                        materialize_counted, parsed_current_pages, url_set)
+from pagetables.functions.text import parse_int, repair_code, season_from_text, strip_text
+from pagetables.operators.pages import (current_fetches, current_pages, materialize, parsed_fetches,
+                                        stored, url_set)
 
 
 @dataclass(frozen=True)
@@ -81,24 +81,25 @@ class SiteLayout:
                 Field("semester_text", self.row_semester),
             ))
 
-    def course_spec(self, extras: bool = False):
+    def course_spec(self):
         fields = [
             Field("name_en", self.course_name_en),
             Field("professors", self.course_professors),
             Field("prerequisites", self.course_prerequisites),
             Field("competence", self.course_competence),
             Field("content", self.course_content),
+            Field("page_name_mk", self.page_name_mk),
+            Field("page_code", self.page_code),
+            Field("canonical_url", self.canonical_link, attribute="href", document=True),
+            Field("academic_year", self.academic_year),
+            Field("season_text", self.season),
         ]
-        if extras:
-            fields += [
-                Field("page_name_mk", self.page_name_mk),
-                Field("page_code", self.page_code),
-                Field("canonical_url", self.canonical_link, attribute="href", document=True),
-                Field("academic_year", self.academic_year),
-                Field("season_text", self.season),
-            ]
         return FirstRecord(self.course_table, tuple(fields))
 
+    def extractor(self):
+        """One parse for every kind of page: struct of entries, sections and course."""
+        return page_extractor(entries=self.index_spec(), sections=self.program_spec(), course=self.course_spec())
+
 
 DEFAULT_LAYOUT = SiteLayout()
 
@@ -136,7 +137,6 @@ def course_details_from(parsed: DataFrame, spec_field: str = "parsed.course") ->
     else NULL) and replaces course_name_en by its repaired form.
     """
     c = F.col(spec_field)
-    names = set(parsed.select(c.alias("x")).schema["x"].dataType.fieldNames())
     df = parsed.where(c.getField("found")).select(
         "url", "fetch_id", "site_id", "fetched_at",
         strip_text(c.getField("name_en")).alias("name_en_raw"),
@@ -144,7 +144,7 @@ def course_details_from(parsed: DataFrame, spec_field: str = "parsed.course") ->
         strip_text(c.getField("prerequisites")).alias("course_prerequisites"),
         strip_text(c.getField("competence")).alias("course_competence"),
         strip_text(c.getField("content")).alias("course_content"),
-        *[c.getField(n).alias(n) for n in EXTRA_FIELDS if n in names],
+        *[c.getField(n).alias(n) for n in EXTRA_FIELDS],
     )
     code, name = repair_code(F.lit(None).cast("string"), F.col("name_en_raw"))
     return df.withColumns({"code_from_name": code, "course_name_en": name}).drop("name_en_raw")
@@ -221,15 +221,13 @@ def join_programs_and_rows(programs: DataFrame, course_rows: DataFrame) -> DataF
 
 
 class CatalogRun:
-    """One catalog run over a fetch log, seeds and site registry (all lazy)."""
+    """One catalog run over a fetch log, seeds and site registry; each result is built once."""
 
-    def __init__(self, pages: DataFrame, seeds: DataFrame, sites: DataFrame,
-                 layout: SiteLayout = DEFAULT_LAYOUT, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT):
+    def __init__(self, pages: DataFrame, seeds: DataFrame, sites: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT):
         self.pages = pages.select("fetch_id", "url", "site_id", "fetched_at", "status", "html")
         self.seeds = seeds
         self.sites = sites.select("site_id", "base_url")
         self.layout = layout
-        self.broadcast_limit = broadcast_limit
         self._memo = {}
 
     def _once(self, key, build):
@@ -237,23 +235,29 @@ class CatalogRun:
             self._memo[key] = build()
         return self._memo[key]
 
-    # --- seeds and index pages ------------------------------------------------
-    def _seed_set(self) -> tuple[DataFrame, int]:
-        return self._once("seed_set", lambda: materialize_counted(enabled_seed_urls(self.seeds)))
+    # --- parsed pages -----------------------------------------------------------
+    def fetches(self) -> DataFrame:
+        """Every distinct fetch, parsed for all page kinds; the only step that reads page bodies."""
+        return self._once("fetches", lambda: stored(parsed_fetches(self.pages, self.layout.extractor()), "fetches"))
+
+    def current(self) -> DataFrame:
+        """url, fetch_id, site_id, fetched_at, status, usable of every URL's current page."""
+        return self._once("current", lambda: current_pages(self.fetches(), with_fetches=False))
+
+    def parsed_pages(self, urls: DataFrame | None = None) -> DataFrame:
+        """The current usable pages (of ``urls`` when given), parsed."""
+        fetches = self.fetches() if urls is None else self.fetches().join(urls, "url", "left_semi")
+        return current_fetches(fetches)
 
+    # --- seeds and index pages ------------------------------------------------
     def seed_urls(self) -> DataFrame:
-        return self._seed_set()[0]
+        return self._once("seed_urls", lambda: enabled_seed_urls(self.seeds))
 
     def seed_pages(self) -> DataFrame:
         """seed_url, fetch_id, fetched_at, status, usable for every enabled seed URL."""
-        def build():
-            seeds, n = self._seed_set()
-            small = F.broadcast(seeds) if n <= self.broadcast_limit else seeds
-            cur = current_pages(self.pages.join(small, "url", "left_semi"), with_fetches=False)
-            return (seeds.join(cur, "url", "left")
-                    .select(F.col("url").alias("seed_url"), "fetch_id", "fetched_at", "status", "site_id",
-                            F.coalesce(F.col("usable"), F.lit(False)).alias("usable")))
-        return self._once("seed_pages", build)
+        return self._once("seed_pages", lambda: self.seed_urls().join(self.current(), "url", "left").select(
+            F.col("url").alias("seed_url"), "fetch_id", "fetched_at", "status", "site_id",
+            F.coalesce(F.col("usable"), F.lit(False)).alias("usable")))
 
     def index_entries(self) -> DataFrame:
         """Every entry of every usable current seed page, before any filter.
@@ -261,12 +265,7 @@ class CatalogRun:
         seed_url, site_id (of the index page), entry_pos, name, duration_text (both
         stripped text, NULL when missing) and href (as written).
         """
-        def build():
-            extractor = page_extractor(entries=self.layout.index_spec())
-            seeds, n = self._seed_set()
-            parsed = parsed_current_pages(self.pages, extractor, seeds, self.broadcast_limit, urls_count=n)
-            return entries_from_parsed(parsed)
-        return self._once("index_entries", build)
+        return self._once("index_entries", lambda: entries_from_parsed(self.parsed_pages(self.seed_urls())))
 
     def _entries_classified(self) -> DataFrame:
         def build():
@@ -306,11 +305,7 @@ class CatalogRun:
         program_url, site_id (of the program page), section_kind, section_pos, heading,
         row_pos, cells, and the row's raw cells: code, link_text, link_href, semester_text.
         """
-        def build():
-            extractor = page_extractor(sections=self.layout.program_spec())
-            parsed = parsed_current_pages(self.pages, extractor, self.program_urls(), self.broadcast_limit)
-            return section_rows_from_parsed(parsed)
-        return self._once("program_rows", build)
+        return self._once("program_rows", lambda: section_rows_from_parsed(self.parsed_pages(self.program_urls())))
 
     def course_rows(self) -> DataFrame:
         """Course rows of program pages, one per row (not per program listing).
@@ -333,10 +328,8 @@ class CatalogRun:
 
     def program_pages(self) -> DataFrame:
         """study_program_url, fetch_id, status, usable of each program URL's current page."""
-        def build():
-            cur = current_pages(self.pages.join(self.program_urls(), "url", "left_semi"), with_fetches=False)
-            return cur.select(F.col("url").alias("study_program_url"), "fetch_id", "status", "usable")
-        return self._once("program_pages", build)
+        return self._once("program_pages", lambda: self.current().join(self.program_urls(), "url", "left_semi").select(
+            F.col("url").alias("study_program_url"), "fetch_id", "status", "usable"))
 
     def curricula_rejects(self) -> DataFrame:
         programs = self.study_programs_full()
@@ -359,22 +352,16 @@ class CatalogRun:
         return self._once("distinct_headers",
                           lambda: materialize(self.curricula_full().select(*HEADER_COLUMNS).distinct()))
 
-    def course_details(self, urls: DataFrame | None = None, extras: bool = False) -> DataFrame:
-        """Details of the current usable course pages (of ``urls`` when given)."""
-        def build():
-            extractor = page_extractor(course=self.layout.course_spec(extras))
-            parsed = parsed_current_pages(self.pages, extractor, urls, self.broadcast_limit)
-            return course_details_from(parsed)
-        if urls is None:
-            return self._once(("course_details", extras), build)
-        return build()
+    def course_details(self) -> DataFrame:
+        """Details of every current usable course page."""
+        return self._once("course_details", lambda: course_details_from(self.parsed_pages()))
 
     def _courses_joined(self) -> DataFrame:
         def build():
             headers = self.distinct_headers()
-            details = self.course_details(url_set(headers, "course_url"))
-            # Both the courses table and its rejects read this; parse course pages once.
-            return materialize(headers.join(details, headers.course_url == details.url, "left"))
+            details = self.course_details().drop(*EXTRA_FIELDS)
+            # Both the courses table and its rejects read this.
+            return stored(headers.join(details, headers.course_url == details.url, "left"), "courses")
         return self._once("courses_joined", build)
 
     def courses(self) -> DataFrame:
@@ -416,17 +403,11 @@ __all__ = ["CatalogRun", "SiteLayout", "DEFAULT_LAYOUT", "course_page_extras",
 def index_changes(run: CatalogRun) -> DataFrame:
     """Programs added to or removed from each seed's index page between usable fetches.
 
-    Every usable fetch of an enabled seed URL is parsed (the seed set is counted and
-    broadcast only when small).  Its kept program URLs are compared with those of the
-    seed's previous usable fetch (ordered by fetched_at, then fetch_id), and each fetch
-    after the first gets one row with the counts.
+    The kept program URLs of every usable fetch of an enabled seed URL are compared with
+    those of the seed's previous usable fetch (ordered by fetched_at, then fetch_id), and
+    each fetch after the first gets one row with the counts.
     """
-    seeds, n = run._seed_set()
-    small = F.broadcast(seeds) if n <= run.broadcast_limit else seeds
-    fetches = run.pages.where(usable_page()).join(small, "url", "left_semi").dropDuplicates(["fetch_id"])
-    extractor = page_extractor(entries=run.layout.index_spec())
-    parsed = materialize(fetches.select("url", "fetch_id", "site_id", "fetched_at",
-                                        extractor(F.col("html")).alias("parsed")))
+    parsed = run.fetches().where("usable").join(run.seed_urls(), "url", "left_semi")
     entries = parsed.select(F.col("url").alias("seed_url"), "site_id", "fetch_id",
                             F.inline(F.col("parsed.entries"))).select(
         "seed_url", "site_id", "fetch_id", F.col("pos").alias("entry_pos"),
@@ -452,3 +433,53 @@ def index_changes(run: CatalogRun) -> DataFrame:
         "seed_url", "fetch_id", "fetched_at", "previous_fetch_id",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
           for c in ("programs", "programs_added", "programs_removed")])
+
+
+def program_page_changes(run: CatalogRun, log: CatalogRun) -> DataFrame:
+    """Course rows that appeared on or disappeared from program pages between usable fetches.
+
+    ``run`` names the program pages; ``log`` holds the fetches to compare, which may reach
+    further back.  Each usable fetch of a page is compared with the one before it, and a
+    course row held by only one of the two gives a row with the newer fetch.
+    """
+    columns = [*HEADER_COLUMNS, "course_semester", "course_type"]
+    fetches = log.fetches().where("usable").join(run.program_urls(), "url", "left_semi")
+    in_order = Window.partitionBy("program_url").orderBy("fetched_at", "fetch_id")
+    order = fetches.select(F.col("url").alias("program_url"), "fetch_id", "fetched_at").select(
+        "program_url", "fetch_id", F.struct("fetch_id", "fetched_at").alias("fetch"), F.row_number().over(in_order).alias("number"),
+        F.lead(F.struct("fetch_id", "fetched_at")).over(in_order).alias("next_fetch"))
+    rows = course_rows_from_sections(section_rows_from_parsed(fetches), log.sites).where(
+        F.col("course_semester").isNotNull() & F.col("course_url").isNotNull())
+    rows = rows.withColumn("course_type", F.col("section_kind")).select("program_url", "fetch_id", *columns).distinct()
+    held = Window.partitionBy("program_url", *columns).orderBy("number")
+    seen = rows.join(order, ["program_url", "fetch_id"]).select(
+        "*", F.lag("number").over(held).alias("before"), F.lead("number").over(held).alias("after"))
+    added = (F.col("number") > 1) & ~F.coalesce(F.col("before") == F.col("number") - 1, F.lit(False))
+    removed = F.col("next_fetch").isNotNull() & ~F.coalesce(F.col("after") == F.col("number") + 1, F.lit(False))
+    changes = F.array(F.when(added, F.struct(F.lit("added").alias("change"), F.col("fetch").alias("at"))),
+                      F.when(removed, F.struct(F.lit("removed").alias("change"), F.col("next_fetch").alias("at"))))
+    return seen.select(F.col("program_url").alias("study_program_url"), *columns, F.explode(changes).alias("c")).where(
+        "c is not null").select("study_program_url", "c.at.fetch_id", "c.at.fetched_at", "c.change", *columns)
+
+
+def site_page_kinds(pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Per site and kind of page: fetches, and URLs whose current page is usable.
+
+    The markup of a URL's latest usable fetch tells its kind; without one it is 'unknown'.
+    """
+    marks = {"course": layout.course_table, "mandatory": layout.mandatory_section, "elective": layout.elective_section,
+             "entry": layout.entry, "news": "article"}
+    extractor = page_extractor(**{name: FirstRecord(selector, ()) for name, selector in marks.items()})
+    fetches = stored(parsed_fetches(pages, extractor), "page-kinds")
+    has = {name: F.col(f"parsed.{name}.found") for name in marks}
+    kind = (F.when(has["course"], "course")
+            .when(has["mandatory"] | has["elective"], F.when(F.col("url").endswith("en"), "english_program").otherwise("program"))
+            .when(has["entry"], "index").when(has["news"], "news").otherwise("other"))
+    at = F.struct("fetched_at", "fetch_id")
+    urls = fetches.withColumn("kind", kind).groupBy("url").agg(
+        F.max_by("kind", F.when(F.col("usable"), at)).alias("kind"),
+        F.max(F.struct("fetched_at", "fetch_id", "site_id", "usable")).alias("current"))
+    per_site = fetches.groupBy("url", "site_id").agg(F.count("*").alias("fetches")).join(urls, "url")
+    usable = F.col("current.usable") & (F.col("current.site_id") == F.col("site_id"))
+    return per_site.groupBy("site_id", F.coalesce("kind", F.lit("unknown")).alias("kind")).agg(
+        F.sum("fetches").alias("fetches"), F.count(F.when(usable, 1)).alias("usable_pages"))

@@ -9,6 +9,8 @@ with native generators, keeping the input row's other columns:
 * ``extract_text``         — the text of the first match, stripped.
 * ``extract_links``        — one row per matching element with an attribute (``href``
   by default), optionally with a base URL column put in front, never resolved.
+* ``extract_elements``     — one row per field and element that the field's selector
+  matches, with the element's own text and attribute.
 * ``extract_sections``     — two-level unnest: sections by kind, then their rows,
   with the section's heading copied to each row.
 * ``extract_first_record`` — fields read inside the first matching container, as
@@ -20,8 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetables.functions.extract import (AllAttributes, Field, FirstRecord, FirstText, Records, Sections,
-                                          page_extractor)
+from pagetables.functions.extract import (AllAttributes, Elements, Field, FirstRecord, FirstText, Records,
+                                          Sections, page_extractor)
 from pagetables.functions.text import strip_text
 
 
@@ -58,6 +60,20 @@ def extract_links(df: DataFrame, html: str, selector: str = "a[href]", attribute
     return out
 
 
+def extract_elements(df: DataFrame, html: str, fields: dict, keep: list, attribute: str = "href") -> DataFrame:
+    """``fields`` maps field names to selectors; ``keep`` names the columns of ``df`` to carry along.
+
+    Adds field, pos (1-based among the field's matches), text (stripped) and the attribute
+    as written.  A page without matches, or without html, gives no rows.
+    """
+    names = list(fields)
+    ex = page_extractor(**{f"f{i}": Elements(fields[n], attribute) for i, n in enumerate(names)})
+    parsed = df.select(F.struct(*keep).alias("_kept"), ex(F.col(html)).alias("_parsed"))
+    matches = F.array(*[F.struct(F.lit(n).alias("field"), F.col(f"_parsed.f{i}").alias("elements")) for i, n in enumerate(names)])
+    out = parsed.select("_kept", F.inline(matches)).select("_kept", "field", F.inline("elements"))
+    return out.select("_kept.*", "field", "pos", strip_text("text").alias("text"), F.col("value").alias(attribute))
+
+
 def extract_sections(df: DataFrame, html: str, kinds: dict, heading: str, rows: str, fields: dict) -> DataFrame:
     """``kinds`` maps a section kind to its selector; one output row per row of a section."""
     spec = Sections(tuple(kinds.items()), heading, rows, _fields(fields))

@@ -4,26 +4,18 @@ The fetch log holds every response, re-fetches and duplicate deliveries included
 The *current page* of a URL is its fetch with the latest ``fetched_at``, ties going
 to the larger ``fetch_id``; rows equal in ``fetch_id`` are copies of one delivery.
 
-HTML is by far the widest column, so the operators here are built to keep it out
-of shuffles: the current fetch is chosen from the narrow columns only, and pages are
-parsed where they are scanned.  When the set of URLs to parse is small (counted, and
-below ``broadcast_limit``), the keys are broadcast and only those pages are parsed;
-otherwise every usable fetch is parsed in place and the narrow results are joined
-to the current keys.
+HTML is by far the widest column.  It is read once and parsed where it is scanned:
+``parsed_fetches`` replaces each body by the few strings that the jobs need, and only
+that narrow result is shuffled, stored and joined.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetables.functions.text import is_usable_page, usable_page
-
-# Largest URL set that is broadcast to narrow the fetch log before parsing.  A URL
-# key is ~100 bytes, so this bounds the broadcast at a few tens of megabytes.
-DEFAULT_BROADCAST_LIMIT = 250_000
+from pagetables.functions.text import is_usable_page
+from pagetables.session import checkpoint_root, work_path
 
 
 def current_pages(pages: DataFrame, extra: dict[str, Column] | None = None,
@@ -32,14 +24,14 @@ def current_pages(pages: DataFrame, extra: dict[str, Column] | None = None,
 
     Columns: url, fetch_id, site_id, fetched_at, status, [usable], [extra...], [fetches].
     ``extra`` maps names to per-fetch expressions (for example the page length) that
-    are carried along with the winning fetch; they must be narrow.  ``usable`` needs
-    to know whether the body is NULL, which reads the body column; leave it out when
-    it is not needed and the scan reads only narrow columns.
+    are carried along with the winning fetch; they must be narrow.  ``usable`` is taken from the column of that name if ``pages`` has
+    one, as parsed fetches do.  Otherwise it needs to know whether the body is NULL, which
+    reads the body column; leave it out when it is not needed.
     """
     extra = extra or {}
     fields = [F.col("fetched_at"), F.col("fetch_id"), F.col("site_id"), F.col("status")]
     if with_usable:
-        fields.append(is_usable_page().alias("usable"))
+        fields.append(F.col("usable") if "usable" in pages.columns else is_usable_page().alias("usable"))
     fields += [e.alias(n) for n, e in extra.items()]
     aggs = [F.max(F.struct(*fields)).alias("c")]
     if with_fetches:
@@ -60,80 +52,42 @@ def materialize(df: DataFrame) -> DataFrame:
     session's shared checkpoint folder, so it survives executor loss, and later plans
     start from it instead of re-planning (and re-running) the chain that produced it.
     """
-    from pagetables.session import checkpoint_root
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize`` that also returns the row count, observed in the same job."""
-    obs = Observation(f"rows_{uuid.uuid4().hex[:12]}")
-    out = materialize(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return out, int(obs.get["rows"])
-
-
 def url_set(df: DataFrame, column: str = "url") -> DataFrame:
     """Distinct non-NULL values of a URL column, named ``url``."""
     return df.select(F.col(column).alias("url")).where(F.col("url").isNotNull()).distinct()
 
 
-def count_small(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows (counts at most limit + 1)."""
-    return df.limit(limit + 1).count() <= limit
-
+def parsed_fetches(pages: DataFrame, extractor) -> DataFrame:
+    """Every distinct fetch with its body replaced by the extractor's struct.
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a DataFrame (from file sizes; nothing is executed)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    Columns: url, fetch_id, site_id, fetched_at, status, usable, parsed (NULL for a fetch
+    that is not usable).
+    """
+    body = F.when(F.col("status") == 200, F.col("html"))
+    return pages.select("url", "fetch_id", "site_id", "fetched_at", "status", is_usable_page().alias("usable"),
+                        extractor(body).alias("parsed")).dropDuplicates(["fetch_id"])
 
 
-def bounded_broadcast(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``limit`` rows (counted), else as is.
+def stored(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` written as Parquet to the shared work folder and read again.
 
-    Beyond the limit the join is left to Catalyst and adaptive execution.
+    For results too large for a checkpoint: later readers take only the columns they need.
     """
-    return F.broadcast(df) if count_small(df, limit) else df
+    path = work_path(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give a small input one partition per core before Python work.
+def current_fetches(fetches: DataFrame) -> DataFrame:
+    """The rows of ``parsed_fetches`` that are the current page of their URL, if usable."""
+    keys = current_pages(fetches, with_fetches=False).where("usable").select("url", "fetch_id")
+    return fetches.join(keys, ["url", "fetch_id"], "left_semi")
 
-    Only an input estimated smaller than cores x ``spark.sql.files.maxPartitionBytes``
-    is repartitioned: a scan that size may come as a single file split, and shuffling
-    it costs little.  Anything larger is split by the scan itself and parsed in place.
-    """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("bB") or 134217728)
-    if estimated_bytes(df) < want * split:
-        return df.repartition(want)
-    return df
-
-
-def parsed_current_pages(pages: DataFrame, extractor, urls: DataFrame | None = None,
-                         broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-                         urls_count: int | None = None) -> DataFrame:
-    """Parse the current usable page of each URL (of ``urls`` when given) once.
-
-    Returns url, fetch_id, site_id, fetched_at, parsed — one row per URL whose current
-    page is usable; ``parsed`` is the extractor's struct.  ``urls_count`` tells that
-    ``urls`` is already a materialized set of distinct URLs with that many rows.
-    """
-    html_rows = pages.where(usable_page()).select("url", "fetch_id", "html")
-    if urls is not None:
-        if urls_count is None:
-            urls, urls_count = materialize_counted(url_set(urls))
-        if urls_count <= broadcast_limit:
-            cur = current_pages(pages.join(F.broadcast(urls), "url", "left_semi"), with_fetches=False)
-            # At most broadcast_limit rows, read twice: computed once and kept.
-            keys = F.broadcast(materialize(cur.where("usable").select("url", "fetch_id", "site_id", "fetched_at")))
-            wanted = html_rows.join(keys, ["url", "fetch_id"], "left_semi")
-            parsed = (spread(wanted).select("url", "fetch_id", extractor(F.col("html")).alias("parsed"))
-                      .dropDuplicates(["fetch_id"]))
-            return parsed.join(keys, ["url", "fetch_id"])
-        cur = current_pages(pages, with_fetches=False).join(urls, "url", "left_semi")
-    else:
-        cur = current_pages(pages, with_fetches=False)
-    keys = cur.where("usable").select("url", "fetch_id", "site_id", "fetched_at")
-    parsed = spread(html_rows).select("url", "fetch_id", extractor(F.col("html")).alias("parsed"))
-    return parsed.join(keys, ["url", "fetch_id"]).dropDuplicates(["url", "fetch_id"])
+
+def parsed_current_pages(pages: DataFrame, extractor) -> DataFrame:
+    """The current usable page of each URL, parsed: the columns of ``parsed_fetches``."""
+    return current_fetches(stored(parsed_fetches(pages, extractor), "fetches"))

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetables.functions.text import COURSE_CODE_PREFIX, course_type_from_flag, strip_text
-from pagetables.operators.catalog import CatalogRun
-from pagetables.operators.pages import current_pages
+from pagetables.operators.catalog import CURRICULA_COLUMNS, CatalogRun
+
+COURSE_DETAILS = ["course_name_en", "course_professors", "course_prerequisites", "course_competence", "course_content"]
 
 
 def _sites_of_programs(run: CatalogRun) -> DataFrame:
@@ -113,15 +114,14 @@ def code_mismatch(run: CatalogRun) -> DataFrame:
 
 
 def orphan_course_pages(run: CatalogRun) -> DataFrame:
-    cur = current_pages(run.pages.where(F.col("url").contains("/subject/")), with_fetches=False).where("usable")
+    cur = run.current().where(F.col("url").contains("/subject/") & F.col("usable"))
     listed = run.curricula_full().select(F.col("course_url").alias("url")).distinct()
     return cur.join(listed, "url", "left_anti").select("url", "site_id", "fetched_at")
 
 
 def broken_course_links(run: CatalogRun) -> DataFrame:
     c = run.curricula_full().groupBy("course_url").agg(F.count_distinct("study_program_url").alias("programs"))
-    pages = current_pages(run.pages.join(c.select(F.col("course_url").alias("url")), "url", "left_semi"),
-                          with_fetches=False)
+    pages = run.current()
     j = c.join(pages, c.course_url == pages.url, "left")
     return j.where(~F.coalesce(F.col("usable"), F.lit(False))).select(
         "course_url", "status", F.col("url").isNotNull().alias("fetched"), "programs")
@@ -270,3 +270,10 @@ def program_overlap(run: CatalogRun, threshold: float = 0.5) -> DataFrame:
     common = pairs.join(sa_site, "program_a").join(sb_site, ["program_b", "site_id"])
     return common.groupBy("program_a", "program_b", "shared", "jaccard").agg(
         F.min("site_id").alias("site_id")).select("site_id", "program_a", "program_b", "shared", "jaccard")
+
+
+def study_guide(run: CatalogRun) -> DataFrame:
+    """Every distinct curricula row with the details of its course page, if the courses table has it."""
+    details = run.courses().select("course_url", *COURSE_DETAILS, F.lit(True).alias("has_details")).distinct()
+    return run.curricula().distinct().join(details, "course_url", "left").select(
+        *CURRICULA_COLUMNS, *COURSE_DETAILS, F.coalesce("has_details", F.lit(False)).alias("has_details"))

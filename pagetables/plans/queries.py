@@ -1,9 +1,9 @@
 """Ready-made jobs over a folder of crawl tables: ``job(spark, data_dir) -> DataFrame``.
 
 ``data_dir`` holds ``site_pages``, ``crawl_seeds``, ``sites`` and ``course_history``
-as Parquet.  Every job reads whole tables; results are lazy DataFrames except where
-a job must write (catalog loads, merges) or iterate (reachability), which it does
-under the session's checkpoint folder.
+as Parquet.  Every job reads whole tables.  Jobs that parse pages, write tables or iterate
+do that work when called, under the session's checkpoint folder; the rest of each result
+is lazy.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from pagetables.functions.text import usable_page
 from pagetables.operators import crawl, history, links, reports
-from pagetables.operators.catalog import CatalogRun, course_details_from, course_page_extras
-from pagetables.operators.pages import current_pages, spread, url_set
-from pagetables.functions.extract import page_extractor
+from pagetables.operators.catalog import (CatalogRun, course_details_from, course_page_extras, program_page_changes,
+                                          site_page_kinds)
+from pagetables.operators.extraction import extract_elements
+from pagetables.operators.pages import url_set
 from pagetables.plans.catalog_load import CatalogTables, StopRun, load_table, new_run_id, run_catalog_load
 from pagetables.session import work_path
 from pagetables.sources.tables import CrawlTables
@@ -216,13 +216,13 @@ def index_changes_job(spark, data_dir):
 
 
 def course_page_extras_job(spark, data_dir):
-    return course_page_extras(catalog_run(spark, data_dir).course_details(extras=True))
+    return course_page_extras(catalog_run(spark, data_dir).course_details())
 
 
 def page_code_mismatch_job(spark, data_dir):
     run = catalog_run(spark, data_dir)
     pairs = run.curricula().select("course_url", F.col("course_code").alias("curricula_code")).distinct()
-    extras = course_page_extras(run.course_details(url_set(pairs, "course_url"), extras=True))
+    extras = course_page_extras(run.course_details())
     j = pairs.join(extras, pairs.course_url == extras.url)
     return j.where(F.col("page_code").isNull() | (F.col("page_code") != F.col("curricula_code"))).select(
         "course_url", "curricula_code", "page_code").distinct()
@@ -231,11 +231,7 @@ def page_code_mismatch_job(spark, data_dir):
 def course_detail_changes_job(spark, data_dir):
     """Per course URL with two or more good fetches: distinct values of each field."""
     run = catalog_run(spark, data_dir)
-    extractor = page_extractor(course=run.layout.course_spec())
-    rows = run.pages.where(usable_page()).select("url", "fetch_id", "site_id", "fetched_at", "html")
-    parsed = spread(rows).select("url", "fetch_id", "site_id", "fetched_at",
-                                 extractor(F.col("html")).alias("parsed")).dropDuplicates(["fetch_id"])
-    d = course_details_from(parsed)
+    d = course_details_from(run.fetches().where("usable"))
     fields = {"name_en_values": "course_name_en", "professors_values": "course_professors",
               "prerequisites_values": "course_prerequisites", "competence_values": "course_competence",
               "content_values": "course_content"}
@@ -251,8 +247,7 @@ def refetch_frontier_job(spark, data_dir):
     frontier = (run.seed_urls()
                 .unionByName(url_set(run.study_programs(), "study_program_url"))
                 .unionByName(url_set(run.distinct_headers(), "course_url")).distinct())
-    cur = current_pages(run.pages.join(frontier, "url", "left_semi"), with_fetches=False, with_usable=False)
-    j = frontier.join(cur, "url", "left")
+    j = frontier.join(run.current(), "url", "left")
     reason = (F.when(F.col("fetch_id").isNull(), "missing").when(F.col("status").isNull(), "transport")
               .when(F.col("status").between(500, 599), "server"))
     return j.select("url", reason.alias("reason"),
@@ -289,6 +284,32 @@ approx_distinct_headers_job = _report(reports.approx_distinct_headers)
 program_overlap_job = _report(reports.program_overlap)
 
 
+study_guide_job = _report(reports.study_guide)
+
+
+def program_page_changes_job(spark, data_dir):
+    """Course rows added to and removed from program pages, over the live and the archived fetch log."""
+    t = CrawlTables(spark, data_dir)
+    run = CatalogRun(t.site_pages, t.crawl_seeds, t.sites)
+    columns = run.pages.columns
+    log = t.site_pages.select(columns).unionByName(t.archived_pages.select(columns))
+    return program_page_changes(run, CatalogRun(log, t.crawl_seeds, t.sites))
+
+
+def site_page_kinds_job(spark, data_dir):
+    return site_page_kinds(CrawlTables(spark, data_dir).site_pages)
+
+
+#: Elements that most web pages share, by field name.
+PAGE_ELEMENTS = {"title": "title", "menu": "nav > ul > li > a", "heading": "article > h1", "ad": "div.ad", "footer": "footer"}
+
+
+def extract_records_job(spark, data_dir, fields=None):
+    """Elements of the raw ``pages`` table that the selectors in ``fields`` find, one row each."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return extract_elements(pages, "html", fields or PAGE_ELEMENTS, ["page_id"])
+
+
 # --- course history -----------------------------------------------------------------
 
 def latest_course_state_job(spark, data_dir):

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SITE_PAGES = "site_pages"
+ARCHIVED_PAGES = "archived_pages"
 CRAWL_SEEDS = "crawl_seeds"
 SITES = "sites"
 COURSE_HISTORY = "course_history"
@@ -25,7 +26,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class CrawlTables:
-    """The four crawl tables of one data folder, read on first use."""
+    """The crawl tables of one data folder, read on first use."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -41,6 +42,11 @@ class CrawlTables:
     def site_pages(self) -> DataFrame:
         return self._get(SITE_PAGES)
 
+    @property
+    def archived_pages(self) -> DataFrame:
+        """Older fetches moved out of the fetch log, with the same columns."""
+        return self._get(ARCHIVED_PAGES)
+
     @property
     def crawl_seeds(self) -> DataFrame:
         return self._get(CRAWL_SEEDS)

@@ -24,7 +24,6 @@ from pagetables.operators.catalog import (DEFAULT_LAYOUT, HEADER_COLUMNS, STUDY_
                                           CURRICULA_COLUMNS, COURSE_COLUMNS, classify_entries,
                                           course_details_from, course_rows_from_sections, entries_from_parsed,
                                           enabled_seed_urls, kept_programs, section_rows_from_parsed)
-from pagetables.operators.pages import bounded_broadcast
 from pagetables.streaming.tables import append_latest, latest_rows, read_keyed
 
 PAGE_COLUMNS = ["fetch_id", "url", "site_id", "fetched_at", "status", "html"]
@@ -96,7 +95,7 @@ def stream_crawl_health(stream: DataFrame, work_dir: str, lateness: str = "4 day
 def _latest_usable(batch: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     usable = batch.where(usable_page())
     if urls is not None:
-        usable = usable.join(bounded_broadcast(urls), "url", "left_semi")
+        usable = usable.join(urls, "url", "left_semi")
     return latest_rows(usable.withColumn("version", _version()), ["url"], "version").dropDuplicates(["fetch_id"])
 
 
@@ -205,7 +204,7 @@ def stream_course_headers(stream: DataFrame, seeds: DataFrame, sites: DataFrame,
     """
     usable = stream.select(*PAGE_COLUMNS).where(usable_page())
     seed_urls = enabled_seed_urls(seeds)
-    index = usable.join(bounded_broadcast(seed_urls), "url", "left_semi").select(
+    index = usable.join(seed_urls, "url", "left_semi").select(
         "url", "fetch_id", "site_id", "fetched_at",
         page_extractor(entries=layout.index_spec())(F.col("html")).alias("parsed"))
     programs = kept_programs(classify_entries(entries_from_parsed(index), sites, layout)).select(

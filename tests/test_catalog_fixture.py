@@ -105,10 +105,10 @@ EXPECTED_CURRICULA_A = sorted([
 ])
 
 
-@pytest.fixture(scope="module", params=[250_000, 0], ids=["broadcast", "in-place"])
-def run(spark, request):
+@pytest.fixture(scope="module")
+def run(spark):
     pages, seeds, sites = fixture_tables(spark)
-    return CatalogRun(pages, seeds, sites, broadcast_limit=request.param)
+    return CatalogRun(pages, seeds, sites)
 
 
 def test_study_programs(run):

@@ -4,7 +4,7 @@ import pytest
 
 from pagetables.functions.extract import FirstText, page_extractor
 from pagetables.operators import crawl
-from pagetables.operators.pages import parsed_current_pages
+from pagetables.operators.pages import parsed_fetches
 from pagetables.plans import queries as q
 from pagetables.sources.tables import CrawlTables
 
@@ -57,14 +57,18 @@ def test_body_reports_never_shuffle_html(spark, sf001, job):
     assert "html" not in shuffled_columns(df)
 
 
-def test_parsing_in_place_never_shuffles_html(spark, sf001):
-    pages = CrawlTables(spark, sf001).site_pages
-    df = parsed_current_pages(pages.repartition(16), page_extractor(title=FirstText("title")), broadcast_limit=0)
-    shuffled = set()
-    for n in nodes(df):
-        if n.nodeName() == "Exchange" and "RoundRobin" not in n.toString():
-            shuffled |= output_names(n)
-    assert "html" not in shuffled
+def test_parsing_never_shuffles_html(spark, sf001):
+    df = parsed_fetches(CrawlTables(spark, sf001).site_pages, page_extractor(title=FirstText("title")))
+    assert "html" in scanned_columns(df)
+    assert "html" not in shuffled_columns(df)
+
+
+@pytest.mark.parametrize("table", ["study_programs", "curricula", "courses", "rejects"])
+def test_catalog_tables_share_one_parse(spark, sf001, table):
+    run = q.catalog_run(spark, sf001)
+    run.fetches()
+    run.pages = None
+    assert "html" not in scanned_columns(getattr(run, table)())
 
 
 def test_status_filter_reaches_the_scan(spark, sf001):
