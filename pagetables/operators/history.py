@@ -63,29 +63,25 @@ GROUP BY course_code, course_name_mk, course_name_en, course_url, course_profess
 """
 
 
-def _row_hash(cols, seed_fn):
-    parts = []
-    for c in cols:
-        parts += [F.col(c), F.col(c).isNull()]
-    return seed_fn(*parts)
+def _row_digests(cols):
+    """Two numbers of 60 bits each from the SHA-256 of the columns, NULLs told apart from texts."""
+    digest = F.sha2(F.to_json(F.struct(*cols)), 256)
+    return [F.conv(F.substring(digest, at, 15), 16, 10).cast("decimal(38,0)") for at in (1, 16)]
 
 
 def rerun_loads(history: DataFrame) -> DataFrame:
     """Loads whose bag of rows equals an earlier load's, with the earliest such load.
 
     Each load gets an order-independent fingerprint: its row count, its number of
-    distinct rows and two sums of independent 64-bit hashes of (row, multiplicity),
-    with NULL markers so that NULLs in different columns hash apart.  Loads with equal
-    fingerprints hold equal bags (a false match needs two simultaneous 64-bit sum
-    collisions).  No pairs of loads are formed: each load is matched to the first
+    distinct rows and two sums of digests of (row, multiplicity).  Loads with equal
+    fingerprints hold equal bags; a false match needs both 60-bit sums to collide.  No pairs of loads are formed: each load is matched to the first
     load of its fingerprint group by a window over the (small) per-load table.
     """
     counted = history.groupBy("load_id", *COURSE_COLUMNS).agg(F.count(F.lit(1)).alias("mult"))
-    h1 = _row_hash(COURSE_COLUMNS + ["mult"], F.xxhash64)
-    h2 = _row_hash(COURSE_COLUMNS + ["mult"], F.hash)
+    h1, h2 = _row_digests(COURSE_COLUMNS + ["mult"])
     loads = counted.groupBy("load_id").agg(
         F.sum("mult").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
-        F.sum(h1.cast("decimal(38,0)")).alias("s1"), F.sum(h2.cast("decimal(38,0)")).alias("s2"))
+        F.sum(h1).alias("s1"), F.sum(h2).alias("s2"))
     times = history.groupBy("load_id").agg(F.max("loaded_at").alias("loaded_at"))
     loads = loads.join(times, "load_id")
     w = Window.partitionBy("rows", "distinct_rows", "s1", "s2").orderBy("loaded_at", "load_id")
@@ -157,13 +153,12 @@ def load_changes(history: DataFrame) -> DataFrame:
     """Per load: course URLs added, removed, changed and unchanged against the previous load.
 
     Loads are ordered by (loaded_at, load_id).  Each URL's rows in a load are reduced
-    to an order-independent fingerprint (count and two hash sums of its distinct rows),
+    to an order-independent fingerprint (count and two digest sums of its distinct rows),
     and each load is joined only with its predecessor, URL by URL.  Ordering the
     loads is a window over the per-load table (one row per load, not per row).
     """
     rows = history.select("load_id", *COURSE_COLUMNS).distinct()
-    h1 = _row_hash(COURSE_COLUMNS, F.xxhash64).cast("decimal(38,0)")
-    h2 = _row_hash(COURSE_COLUMNS, F.hash).cast("decimal(38,0)")
+    h1, h2 = _row_digests(COURSE_COLUMNS)
     sig = rows.groupBy("load_id", "course_url").agg(
         F.count(F.lit(1)).alias("n"), F.sum(h1).alias("s1"), F.sum(h2).alias("s2"))
     loads = history.groupBy("load_id").agg(F.max("loaded_at").alias("loaded_at"))

@@ -50,11 +50,15 @@ def stored_urls(pages: DataFrame) -> DataFrame:
 
 
 def inlink_counts(pages: DataFrame, sites: DataFrame) -> DataFrame:
-    """Per stored URL: distinct other stored pages linking to it, and their sites."""
+    """Per stored URL: distinct other stored pages linking to it, and their sites.
+
+    Links are counted before they meet the stored URLs, so a page that every other one
+    links to is a single row in that join.
+    """
     e = _edges(pages, sites).where(F.col("source_url") != F.col("target_url"))
-    e = e.join(stored_urls(pages), e.target_url == F.col("url"), "left_semi")
-    return e.groupBy(F.col("target_url").alias("url")).agg(
-        F.count_distinct("source_url").alias("inlinks"), F.count_distinct("source_site_id").alias("sites"))
+    per_site = e.groupBy(F.col("target_url").alias("url"), "source_site_id").agg(F.count("*").alias("pages"))
+    counts = per_site.groupBy("url").agg(F.sum("pages").alias("inlinks"), F.count("source_site_id").alias("sites"))
+    return counts.join(stored_urls(pages), "url", "left_semi")
 
 
 def dangling_links(pages: DataFrame, sites: DataFrame) -> DataFrame:

@@ -24,11 +24,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
     On a cluster ``spark.checkpoint.dir`` must name shared storage.  Only when the
-    session names none (a local session, as in tests) is a fresh local folder made.
+    session names none (a local session, as in tests) is a fresh local folder made;
+    anywhere else that is an error, since executors would not see the folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage that all executors share")
         root = tempfile.mkdtemp(prefix="pagetables-checkpoints-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
