@@ -13,6 +13,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -169,6 +170,12 @@ class WordTokenizer:
         return ids, bounds
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this worker process, with the words that its earlier tasks encoded."""
+    return WordTokenizer(path)
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:
     """Pieces of every document: (doc_id, piece, start, length, ids_crc32), and their ``ids`` if ``keep_ids``.
 
@@ -176,7 +183,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, k
     length 1.  Only documents longer than ``capacity`` are cut.
     """
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = shared_tokenizer(tokenizer)
         for part in slices(batches):
             ids, bounds = encoder.encode(part.column("text"))
             pieces = -(-np.diff(bounds) // capacity)
