@@ -1,8 +1,10 @@
 """Near-duplicate vectors against all pairs, and the licence scan on a small tree of files."""
 
+from importlib.resources import files
+
 import numpy as np
 
-from pagetables.llm.licenses import scan_licenses
+from pagetables.llm.licenses import TEXT_OPENINGS, scan_licenses
 from pagetables.llm.near_vectors import near_vectors
 
 
@@ -29,14 +31,49 @@ def test_vectors_equal_all_pairs(spark):
 
 
 def test_licences_are_read_or_inherited_from_the_nearest_folder(spark):
-    files = [
+    rows = [
         (1, "a/LICENSE", "Released under the MIT License."),
         (2, "a/b/COPYING", "This work is licensed under the GNU\nGeneral Public License, version 3."),
         (3, "a/b/c/x.txt", "words only"), (4, "a/x.txt", None), (5, "y.txt", ""), (6, None, "no path"),
         (7, "a/b/own.txt", "text\nLicensed under the Apache License, Version 2.0.\nmore text"), (7, "a/b/own.txt", "the license of the text"),
     ]
-    frame = spark.createDataFrame([(*f, "clash") for f in files], "doc_id long, path string, text string, license string")
+    frame = spark.createDataFrame([(*f, "clash") for f in rows], "doc_id long, path string, text string, license string")
     found = {(r.doc_id, r.license, r.origin) for r in scan_licenses(frame).collect()}
     assert found == {(1, "MIT", "stated"), (2, "GPL-3.0", "stated"), (3, "GPL-3.0", "a/b"), (4, "MIT", "a"), (5, None, None), (6, None, None),
                      (7, "Apache-2.0", "stated")}
     assert scan_licenses(frame.limit(0)).count() == 0
+
+
+def test_standard_headers_and_whole_licence_texts_are_found(spark):
+    # File headers in their usual wording; the owners are made up for the test.
+    gnu = """# This file is part of Foo.
+#
+# Foo is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+
+import os
+"""
+    apache = """/*
+ * Licensed to Foo under one or more contributor license agreements. Foo licenses this file
+ * to You under the Apache License, Version 2.0 (the "License"); you may not use this file
+ * except in compliance with the License.  You may obtain a copy of the License at
+ */"""
+    expected = [
+        ("LicenseRef-all-rights-reserved", "Copyright 2020 Foo. All rights reserved."), ("GPL-3.0", gnu.format("", "3")), ("GPL-2.0", gnu.format("", "2")),
+        ("LGPL-2.1", gnu.format("Lesser ", "2.1")), ("AGPL-3.0", gnu.format("Affero ", "3")), ("Apache-2.0", apache),
+        ("GPL-3.0", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n"),
+        (None, "Anyone may redistribute it and modify it; the software license is a topic of its own."),
+    ]
+    for name in TEXT_OPENINGS:
+        text = files("pagetables.llm").joinpath("license_texts", f"{name}.txt").read_text("utf-8")
+        expected += [(name, text), (name, "Copyright (c) 2020 Foo. All rights reserved.\n\n" + text)]
+    rows = [(i, f"{i}/COPYING", text) for i, (_, text) in enumerate(expected)] + [(len(expected), "1/src/main.c", "int main;")]
+    found = {r.doc_id: (r.license, r.origin) for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert [found[i][0] for i in range(len(expected))] == [name for name, _ in expected]
+    assert found[len(expected)] == ("GPL-3.0", "1")
