@@ -6,8 +6,8 @@ from the units before it; within a unit, words have fixed shares (their counts,
 Good-Turing estimate in the last unit).  The probabilities of all words of the corpus and
 of one unknown word therefore add up to one at every position.
 
-Counts cover all training texts, and so does training by noise-contrastive estimation:
-each task trains a copy of the model on its texts and the copies are averaged.  The
+Counts cover all training texts, and so does training by noise-contrastive estimation,
+which predicts every word of them in each round: each task trains a copy of the model on its texts and the copies are averaged.  The
 counts of the ``KNOWN`` most frequent words are broadcast; rarer words are looked up by a join.
 """
 
@@ -201,11 +201,16 @@ def train(model: Model, batches: Iterable[tuple[np.ndarray, np.ndarray]], unit_s
     return model
 
 
-def train_round(encoded: DataFrame, model: Model, vocabulary: Vocabulary, number: int) -> Model:
-    """Average of the models that the tasks reach from ``model``, weighted by their tokens.
+def training_batches(texts: Iterable[bytes], end: int, rng: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(units, targets' places) in random order; every token of the texts is a target once."""
+    units, places = _padded(texts, end)
+    chosen = rng.permutation(places)
+    for at in range(0, len(chosen), BATCH):
+        yield units, chosen[at:at + BATCH]
 
-    Each text is read as short stretches, so every token is a target or context once.
-    """
+
+def train_round(encoded: DataFrame, model: Model, vocabulary: Vocabulary, number: int) -> Model:
+    """Average of the models that the tasks reach from ``model``, weighted by their tokens."""
     shares, end = vocabulary.unit_shares, vocabulary.end_unit
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,11 +220,9 @@ def train_round(encoded: DataFrame, model: Model, vocabulary: Vocabulary, number
             nonlocal tokens
             rng = np.random.default_rng(number)
             for part in slices(batches, "units"):
-                units, places = _padded(part.column("units").to_pylist(), end)
-                tokens += len(places)
-                chosen = rng.permutation(places[number::CONTEXT + 1])
-                for at in range(0, len(chosen), BATCH):
-                    yield units, chosen[at:at + BATCH]
+                for units, places in training_batches(part.column("units").to_pylist(), end, rng):
+                    tokens += len(places)
+                    yield units, places
 
         trained = train(model, parts(), shares, number).flat()
         if tokens:

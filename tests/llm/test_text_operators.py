@@ -189,3 +189,9 @@ def test_segmentations_are_the_best_of_all(docs, empty):
     for row in pieces.decode_texts(pieces.encode_texts(docs.where("doc_id is not null"), path), path).collect():
         assert row.text == (texts[row.doc_id] or "")
     assert pieces.encode_texts(empty, path).count() == 0
+
+
+def test_training_predicts_every_token():
+    texts = [np.arange(1, n + 1, dtype=np.int16).tobytes() for n in (1, 20, 700)]
+    targets = np.concatenate([units[places] for units, places in neural_lm.training_batches(texts, 0, np.random.default_rng(0))])
+    assert sorted(targets.tolist()) == sorted([1, *range(1, 21), *range(1, 701)])
