@@ -1,26 +1,32 @@
 """Near-duplicate embeddings by sorted projection passes.
 
-Each pass has its own random projections.  The signs of a vector's projections, written
-one after another, are its hash in that pass; vectors of a label are sorted by it, and
-each is compared with a bounded window of neighbours.  A pair that one pass keeps apart
-is next to each other in another.  Verified pairs of all passes are united.  Links are
-then counted exactly within each group, block against block.
+Equal vectors are linked first, and one of them stands for all.  Each pass has its own random
+projections.  The signs of a vector's projections, written one after another, are its hash
+in that pass; vectors of a label are sorted by it, and each is compared with a window of
+neighbours.  Where more vectors than a window holds begin with the same signs, as in a crowd
+of related vectors, all of them are compared, block against block.  A pair that one pass
+keeps apart is together in another; larger labels get more passes, as their vectors are told
+apart by more signs.  Verified pairs of all passes are united.  Links are then counted
+exactly within each group, again by blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from math import acos, ceil, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pagetables.llm.components import connected_components, local_roots
 from pagetables.session import work_path
 
 SIMILAR = 0.98
-PASSES, BITS, NEIGHBOURS = 12, 48, 40
+LEAST_PASSES, BITS, NEIGHBOURS = 12, 48, 40
+#: Chance that no pass brings a pair of cosine ``SIMILAR`` together.
+MISSED = 1e-4
 BLOCK = 1000
 
 
@@ -51,34 +57,94 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return scaled.mapInArrow(rows, scaled.schema)
 
 
-def _neighbour_links(vectors: DataFrame) -> DataFrame:
-    """Edges (a, b) that unite what any pass finds similar."""
+def plan_passes(largest: int) -> tuple[int, int]:
+    """Number of passes for labels of up to ``largest`` vectors, and of first signs that vectors compared in a pass share.
+
+    So many signs leave fewer unrelated vectors together than a window holds.
+    """
+    depth = min(BITS, 1 + max(0, ceil(log2(max(1, largest) / NEIGHBOURS))))
+    together = (1 - acos(SIMILAR) / pi) ** depth
+    return max(LEAST_PASSES, ceil(log(MISSED) / log(1 - together))), depth
+
+
+def _block_pairs(rows: DataFrame, *group: str) -> GroupedData:
+    """Each two blocks of about ``BLOCK`` rows (column own) of every group, and each block by itself."""
+    sizes = rows.groupBy(*group).agg((1 + F.count("*") / BLOCK).cast("int").alias("blocks"))
+    placed = rows.join(sizes, [*group]).withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return placed.groupBy(*group, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
+def _copy_links(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One vector of each set of equal ones in a label, and edges (a, b) from the others to it."""
+    first = vectors.groupBy("label", "unit").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    links = vectors.join(first.where("copies > 1"), ["label", "unit"]).select(F.col("vec_id").alias("a"), F.col("first").alias("b"))
+    return first.select(F.col("first").alias("vec_id"), "label", "unit"), links
+
+
+def _crowd_links(vectors: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Edges (a, b) that unite similar vectors of each crowd: rows of ``crowded`` (vec_id, pass, start) that agree in pass, start and label."""
+    def compare(table: pa.Table) -> pa.Table:
+        own, unit, ids = table.column("own").to_numpy(), _matrix(table.column("unit").combine_chunks()), table.column("vec_id").combine_chunks()
+        low = own == own.min()
+        one, two = (np.flatnonzero(x) for x in ((low, low) if low.all() else (low, ~low)))
+        a, b = np.nonzero(unit[one] @ unit[two].T >= SIMILAR)
+        roots = local_roots(len(own), one[a], two[b])
+        moved = np.flatnonzero(roots != np.arange(len(own)))
+        return pa.table({"a": ids.take(pa.array(moved)), "b": ids.take(pa.array(roots[moved]))})
+
+    kind = vectors.schema["vec_id"].dataType.simpleString()
+    members = vectors.join(crowded, "vec_id").withColumn("size", F.size("unit"))
+    return _block_pairs(members, "pass", "size", "label", "start").applyInArrow(compare, f"a {kind}, b {kind}")
+
+
+def _neighbour_links(vectors: DataFrame, passes: int, depth: int) -> DataFrame:
+    """Edges (a, b) that unite what the windows of any pass find similar, and members of crowds.
+
+    A member of a crowd is a row (a, null, pass, start); ``start`` is the first ``depth``
+    signs of its hash.  What is cut by the border of a partition counts as a crowd.
+    """
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.diff(batch.column("unit").offsets.to_numpy())
             for size in np.unique(sizes).tolist():
                 part = batch.filter(pa.array(sizes == size))
                 unit = _matrix(part.column("unit"))
-                planes = np.random.default_rng([3, size]).standard_normal((size, PASSES * BITS))
-                signs = (unit @ planes > 0).reshape(len(part), PASSES, BITS)
+                planes = np.random.default_rng([3, size]).standard_normal((size, passes * BITS))
+                signs = (unit @ planes > 0).reshape(len(part), passes, BITS)
                 code = signs @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
-                for number in range(PASSES):
+                for number in range(passes):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(part), number, np.int32)), pa.array(np.full(len(part), size, np.int32)), pa.array(code[:, number]), *part.columns],
                         ["pass", "size", "code", "vec_id", "label", "unit"])
 
+    def crowd(table: pa.Table, rows: np.ndarray) -> pa.RecordBatch:
+        some = table.select(["vec_id", "pass", "code"]).take(pa.array(rows)).combine_chunks()
+        ids, number, code = (some.column(c).combine_chunks() for c in some.column_names)
+        return pa.RecordBatch.from_arrays([ids, pa.nulls(len(ids), ids.type), number, pa.array(code.to_numpy() >> (BITS - depth))], names)
+
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
+        before, seen = None, 0
         for batch in batches:
             table = pa.Table.from_batches([batch] if before is None else [before, batch]).combine_chunks()
-            before = table.slice(max(0, len(table) - NEIGHBOURS)).to_batches()[0] if len(table) else None
+            if not len(table):
+                continue
+            before = table.slice(max(0, len(table) - NEIGHBOURS)).to_batches()[0]
             group = np.stack([table.column(c).to_numpy() for c in ("pass", "size")] + [table.column("label").combine_chunks().dictionary_encode().indices.to_numpy()])
-            cuts = [0, *(np.flatnonzero((group[:, 1:] != group[:, :-1]).any(0)) + 1).tolist(), len(table)]
+            changes = (group[:, 1:] != group[:, :-1]).any(0)
+            cuts = [0, *(np.flatnonzero(changes) + 1).tolist(), len(table)]
+            start = table.column("code").to_numpy() >> (BITS - depth)
+            ends = np.concatenate([[0], np.flatnonzero(changes | (start[1:] != start[:-1])) + 1, [len(table)]])
+            many = np.diff(ends) > NEIGHBOURS
+            many[0] |= seen <= NEIGHBOURS
+            seen += len(batch)
+            yield crowd(table, np.flatnonzero(np.repeat(many, np.diff(ends))))
+            last = crowd(table, np.arange(max(ends[-2], len(table) - NEIGHBOURS), len(table)))
             ids, unit = table.column("vec_id").combine_chunks(), table.column("unit").combine_chunks()
-            for start, end in zip(cuts, cuts[1:]):
-                if end - start < 2:
+            for first, end in zip(cuts, cuts[1:]):
+                if end - first < 2:
                     continue
-                own = _matrix(unit.slice(start, end - start))
+                own = _matrix(unit.slice(first, end - first))
                 found = []
                 for step in range(1, min(NEIGHBOURS, len(own) - 1) + 1):
                     a = np.flatnonzero(np.einsum("ij,ij->i", own[step:], own[:-step]) >= SIMILAR)
@@ -86,20 +152,20 @@ def _neighbour_links(vectors: DataFrame) -> DataFrame:
                 a, b = np.concatenate(found, 1)
                 roots = local_roots(len(own), a, b)
                 moved = np.flatnonzero(roots != np.arange(len(own)))
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(start + moved)), ids.take(pa.array(start + roots[moved]))], ["a", "b"])
+                none = pa.nulls(len(moved))
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(first + moved)), ids.take(pa.array(first + roots[moved])), none.cast(pa.int32()), none.cast(pa.int64())], names)
+        if seen:
+            yield last
 
+    names = ["a", "b", "pass", "start"]
     kinds = {f.name: f.dataType.simpleString() for f in vectors.schema}
     coded = vectors.mapInArrow(hashed, f"pass int, size int, code long, vec_id {kinds['vec_id']}, label {kinds['label']}, unit array<double>")
     order = ["pass", "size", "label", "code", "vec_id"]
-    return coded.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(windows, f"a {kinds['vec_id']}, b {kinds['vec_id']}")
+    return coded.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(windows, f"a {kinds['vec_id']}, b {kinds['vec_id']}, pass int, start long")
 
 
 def _link_counts(grouped: DataFrame) -> DataFrame:
     """(vec_id, n_links): how many vectors of its component each is similar to."""
-    sizes = grouped.groupBy("component").agg((1 + F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = grouped.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-
     def count(table: pa.Table) -> pa.Table:
         own, unit = table.column("own").to_numpy(), _matrix(table.column("unit").combine_chunks())
         low = own == own.min()
@@ -115,11 +181,21 @@ def _link_counts(grouped: DataFrame) -> DataFrame:
             links[low], links[~low] = similar.sum(1), similar.sum(0)
         return pa.table({"vec_id": table.column("vec_id"), "n_links": links})
 
-    pairs = placed.groupBy("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    counted = pairs.applyInArrow(count, f"vec_id {grouped.schema['vec_id'].dataType.simpleString()}, n_links long")
+    counted = _block_pairs(grouped, "component").applyInArrow(count, f"vec_id {grouped.schema['vec_id'].dataType.simpleString()}, n_links long")
     return counted.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
 
 
+def _similar_links(vectors: DataFrame) -> DataFrame:
+    """Edges (a, b) that unite similar vectors of a label."""
+    distinct, copies = _copy_links(vectors)
+    largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    found, path = _neighbour_links(distinct, *plan_passes(largest)), work_path(vectors.sparkSession, "vector-links")
+    found.write.parquet(path)
+    found = vectors.sparkSession.read.schema(found.schema).parquet(path)
+    crowded = found.where("b is null").select(F.col("a").alias("vec_id"), "pass", "start").distinct()
+    return found.where("b is not null").select("a", "b").union(copies).union(_crowd_links(vectors, crowded))
+
+
 def near_vectors(vectors: DataFrame) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every row of ``vectors`` (vec_id, embedding, label).
 
@@ -132,7 +208,7 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     usable = usable_vectors(vectors)
     usable.write.parquet(path)
     usable = vectors.sparkSession.read.schema(usable.schema).parquet(path)
-    united = connected_components(_neighbour_links(usable)).withColumnRenamed("id", "vec_id")
+    united = connected_components(_similar_links(usable)).withColumnRenamed("id", "vec_id")
     united = united.union(united.select("component", "component").distinct())
     counts = _link_counts(usable.join(united, "vec_id"))
     found = vectors.select("vec_id").join(united, "vec_id", "left").join(counts, "vec_id", "left")

@@ -30,6 +30,19 @@ def test_vectors_equal_all_pairs(spark):
     assert near_vectors(frame.limit(0)).count() == 0
 
 
+def test_pairs_in_a_crowd_of_related_vectors_are_found(spark):
+    rng = np.random.default_rng(1)
+    crowd = rng.normal(size=256) + rng.normal(0, 0.176, (2000, 256))
+    crowd[1980:] = crowd[:20] + rng.normal(0, 0.12, (20, 256))
+    crowd[100:200] = crowd[100]
+    unit = crowd / np.linalg.norm(crowd, axis=1)[:, None]
+    links = unit @ unit.T >= 0.98
+    assert (links[:20, 1980:].diagonal()).all() and np.median(unit @ unit.T) > 0.96
+    frame = spark.createDataFrame([(i, v, 0) for i, v in enumerate(crowd.tolist())], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in near_vectors(frame).collect()}
+    assert [found[i] for i in range(2000)] == (links.sum(1) - 1).tolist()
+
+
 def test_licences_are_read_or_inherited_from_the_nearest_folder(spark):
     rows = [
         (1, "a/LICENSE", "Released under the MIT License."),
