@@ -31,8 +31,8 @@ def rank_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return near_text.keep_one_of_each(docs)
+    """One document of each group of near-duplicates, by shingles of five words."""
+    return near_text.keep_one_of_each(docs, words=5)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

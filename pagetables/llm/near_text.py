@@ -77,11 +77,11 @@ def signatures(shingles: np.ndarray, starts: np.ndarray, first: int = 0, slots:
     return found
 
 
-def document_signatures(docs: DataFrame) -> DataFrame:
+def document_signatures(docs: DataFrame, words: int = SHINGLE) -> DataFrame:
     """(doc_id, n_shingles, set_a, set_b, signature); equal (n_shingles, set_a, set_b) mean equal sets."""
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            shingles, starts = shingle_sets(part.column("text"))
+            shingles, starts = shingle_sets(part.column("text"), words)
             sizes = np.diff(starts)
             filled = np.flatnonzero(sizes)
             sums, found = np.zeros((2, len(sizes)), np.uint64), np.zeros((len(sizes), SLOTS), np.uint16)
@@ -185,10 +185,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(100 * common.cast("long") >= SIMILAR_PERCENT * union).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = SHINGLE) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every row of ``docs``.
 
-    Documents are linked if their sets of distinct four-word shingles have a Jaccard
+    Documents are linked if their sets of distinct shingles of ``words`` words have a Jaccard
     similarity of 0.8 or more; ``component_id`` is the smallest doc_id that links reach,
     and that document is the one kept.  Texts without words link with nothing.  Rows
     without a doc_id are kept and have no component; rows that share one are one document.
@@ -199,7 +199,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
-    everything = stored(document_signatures(docs), "signatures")
+    everything = stored(document_signatures(docs, words), "signatures")
     same = ["n_shingles", "set_a", "set_b"]
     filled = everything.where("n_shingles > 0 and doc_id is not null")
     signed = stored(filled.groupBy(*same).agg(F.min(F.struct("doc_id", "signature")).alias("first")).select(*same, "first.*"), "distinct")
@@ -212,7 +212,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            found, starts = shingle_sets(part.column("text"))
+            found, starts = shingle_sets(part.column("text"), words)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(found.view(np.int64))),
                  pa.array([x.tobytes() for x in signatures(found, starts)], pa.binary()),
@@ -241,9 +241,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return linked.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, words: int = SHINGLE) -> DataFrame:
     """``docs`` without the documents that repeat another one; columns stay as they are."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(near_duplicates(docs, words).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def near_text_job(spark, data_dir: str) -> DataFrame:

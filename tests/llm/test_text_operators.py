@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pagetables.llm import near_text, neural_lm, packing, pairwise_quality, pieces, quality_rules, shard_shuffle, toxicity
 from pagetables.llm.words import split_words
 
@@ -86,6 +87,14 @@ def test_near_duplicates_equal_all_pairs(spark, docs, empty):
     assert near_text.near_duplicates(empty).count() == 0
 
 
+def test_corpus_keeps_documents_that_are_alike_only_in_short_shingles(spark):
+    base = [f"w{i}" for i in range(1000)]
+    changed = [f"x{i}" if i % 40 == 20 else w for i, w in enumerate(base)]
+    frame = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(changed)), (3, " ".join(base[1:]))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, frame, "").collect()} == {1, 2}
+    assert {r.doc_id for r in near_text.keep_one_of_each(frame).collect()} == {1}
+
+
 def test_packing_places_every_token_once(spark, docs, empty):
     from tokenizers import Tokenizer
 
