@@ -65,11 +65,13 @@ def parsed_fetches(pages: DataFrame, extractor) -> DataFrame:
     """Every distinct fetch with its body replaced by the extractor's struct.
 
     Columns: url, fetch_id, site_id, fetched_at, status, usable, parsed (NULL for a fetch
-    that is not usable).
+    that is not usable).  Fetches are dealt out by id first, so that parsing uses all cores
+    however few files or row groups hold the pages.
     """
     body = F.when(F.col("status") == 200, F.col("html"))
-    return pages.select("url", "fetch_id", "site_id", "fetched_at", "status", is_usable_page().alias("usable"),
-                        extractor(body).alias("parsed")).dropDuplicates(["fetch_id"])
+    keys = ["url", "fetch_id", "site_id", "fetched_at", "status"]
+    dealt = pages.select(*keys, is_usable_page().alias("usable"), body.alias("body")).repartition("fetch_id")
+    return dealt.select(*keys, "usable", extractor(F.col("body")).alias("parsed")).dropDuplicates(["fetch_id"])
 
 
 def stored(df: DataFrame, kind: str) -> DataFrame:
