@@ -6,6 +6,10 @@ words of a batch at once, give each word's best path and what its next best one
 Only the words that lose least can differ in a text's N best segmentations; their own
 N best paths are found by a backward A* search with the forward scores as its exact
 heuristic, and are then combined.
+
+A byte-pair vocabulary stores merge ranks in place of scores.  They become log-probabilities
+by Zipf's law, so that a common word stays one piece.  The result is the most probable
+segmentation, not the one that merging pairs by rank would give.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -25,19 +30,22 @@ from pagetables.llm.words import slices
 
 SPACE = "▁"
 UNKNOWN_COST = 10.0
+LONG = 1000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Segmenter:
     """Pieces and scores of a SentencePiece model file; the best segmentation has the highest sum of scores."""
 
-    def __init__(self, path: str, remembered: int = 900_000):
+    def __init__(self, path: str, remembered_bytes: int = 64_000_000):
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_file=path)
         size, m = self.model.get_piece_size(), self.model
         plain = [i for i in range(size) if not (m.is_control(i) or m.is_unknown(i) or m.is_unused(i) or m.is_byte(i))]
-        self.pieces = {m.id_to_piece(i): (i, m.get_score(i)) for i in plain}
+        ranks = all(m.get_score(i).is_integer() for i in plain)
+        # Scores are multiples of 2**-20, so that sums are exact and equal paths stay equal.
+        self.pieces = {m.id_to_piece(i): (i, round((-log(10 * (1 - m.get_score(i))) if ranks else m.get_score(i)) * 2**20) / 2**20) for i in plain}
         self.bytes = {int(m.id_to_piece(i)[3:5], 16): i for i in range(size) if m.is_byte(i)}
         self.unknown, self.unknown_score = m.unk_id(), min(s for _, s in self.pieces.values()) - UNKNOWN_COST
         self.longest = max(map(len, self.pieces))
@@ -53,11 +61,12 @@ class Segmenter:
         self.numbers = np.array([self.pieces[names[i]][0] for i in order], np.int32)
         self.likely = np.zeros(1 << 20, bool)  # by the first bits of a hash, whether a piece may have it
         self.likely[self.hashes >> np.uint64(44)] = True
-        self.remembered = remembered
+        self.remembered_bytes = remembered_bytes
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.held = 0  # about the bytes that known words and their paths take
         self.paths: dict[tuple[str, int], list] = {}
         self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
         self.best, self.gap = np.zeros(0), np.zeros(0)
@@ -147,9 +156,18 @@ class Segmenter:
             spelled = [self.spell(words[w][p]) if i == -1 else [i] for w, p, i in zip(which.tolist(), where.tolist(), ids.tolist())]
             sizes = np.bincount(which, [len(s) for s in spelled], len(words)).astype(np.int64)
             ids = np.array([i for s in spelled for i in s], np.int32)
+        self.remember(words, ids, sizes, best, best - second)
+
+    def learn_long(self, word: str) -> None:
+        """The same for one long word, by search: arrays with a column for each word would hold little but it."""
+        (best, ids), *others = self.search(word, 2)
+        self.remember([word], np.array(ids, np.int32), np.array([len(ids)]), np.array([best]), np.array([best - others[0][0] if others else np.inf]))
+
+    def remember(self, words: list[str], ids: np.ndarray, sizes: np.ndarray, best: np.ndarray, gap: np.ndarray) -> None:
         self.known.update(zip(words, range(len(self.best), len(self.best) + len(words))))
+        self.held += 200 * len(words) + 6 * sum(map(len, words))
         self.ids, self.starts = np.concatenate([self.ids, ids]), np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-        self.best, self.gap = np.concatenate([self.best, best]), np.concatenate([self.gap, best - second])
+        self.best, self.gap = np.concatenate([self.best, best]), np.concatenate([self.gap, gap])
 
     def spell(self, character: str) -> list[int]:
         """Ids for a character that no piece has: its bytes', if the model has those."""
@@ -159,7 +177,8 @@ class Segmenter:
         """(score, ids) of the ``count`` best paths of a word, by A* from its end.
 
         What a partial path still needs is known exactly, so every path popped at the
-        start is the next best one.
+        start is the next best one.  Of equal paths the newest goes first, so that a run of
+        one character doesn't make all its equal paths grow side by side.
         """
         if (word, count) in self.paths:
             return self.paths[word, count]
@@ -180,20 +199,23 @@ class Segmenter:
                     ids += self.spell(word[start]) if number < 0 else [number]
                 found.append((done, ids))
                 continue
-            for start, score, number in into[place]:
+            for start, score, number in reversed(into[place]):  # the longest piece last, so that it is popped first
                 order += 1
-                heappush(queue, (-(ahead[start] + score + done), order, start, done + score, ((start, number), path)))
+                heappush(queue, (-(ahead[start] + score + done), -order, start, done + score, ((start, number), path)))
         self.paths[word, count] = found
+        self.held += 200 + sum(100 + 40 * len(ids) for _, ids in found)
         return found
 
     def encode(self, texts: list[str], count: int) -> Iterator[tuple[int, int, float, np.ndarray]]:
         """(text, rank, score, ids) of the up to ``count`` best segmentations of each text."""
-        if len(self.known) > self.remembered:
+        if self.held > self.remembered_bytes:
             self.forget()
         read, distinct = self._read(texts)
         new: dict[int, list[str]] = {}
         for word in distinct:
-            if word not in self.known:
+            if word not in self.known and len(word) > LONG:
+                self.learn_long(word)
+            elif word not in self.known:
                 new.setdefault((len(word) - 1).bit_length() if len(word) > 16 else -(-len(word) // 4) - 5, []).append(word)
         for words in new.values():
             step = max(1, 50_000 // max(map(len, words)))

@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from math import log10
@@ -191,8 +192,10 @@ def test_segmentations_are_the_best_of_all(docs, empty):
             if number >= 0 or end == 1:
                 yield from (score + rest for rest in every(text[end:]))
 
-    for text in ("an other", "the tion  of", "é\n", "aaa bbb"):
-        found = [score for _, _, score, _ in segmenter.encode([text], 4)]
+    for text in ("an other", "the tion  of", "é\n", "aaa bbb", "xxxxxxxx"):
+        best = list(segmenter.encode([text], 4))
+        found = [score for _, _, score, _ in best]
+        assert len({tuple(ids.tolist()) for _, _, _, ids in best}) == len(best)
         assert found == pytest.approx(sorted(every(segmenter.model.normalize(text)), reverse=True)[:4])
     texts = dict(docs.where("doc_id is not null").select("doc_id", "text").collect())
     for row in pieces.decode_texts(pieces.encode_texts(docs.where("doc_id is not null"), path), path).collect():
@@ -204,3 +207,12 @@ def test_training_predicts_every_token():
     texts = [np.arange(1, n + 1, dtype=np.int16).tobytes() for n in (1, 20, 700)]
     targets = np.concatenate([units[places] for units, places in neural_lm.training_batches(texts, 0, np.random.default_rng(0))])
     assert sorted(targets.tolist()) == sorted([1, *range(1, 21), *range(1, 701)])
+
+
+def test_common_words_stay_whole_and_long_runs_take_no_time():
+    segmenter = pieces.Segmenter(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    (_, _, _, ids), = segmenter.encode(["This document is the best"], 1)
+    assert segmenter.model.id_to_piece(ids.tolist()) == ["▁This", "▁document", "▁is", "▁the", "▁best"]
+    started = time.monotonic()
+    assert len({tuple(ids.tolist()) for _, _, _, ids in segmenter.encode(["x" * 50_000], 3)}) == 3
+    assert time.monotonic() - started < 5
