@@ -9,7 +9,8 @@ below one in a hundred thousand.  All links are confirmed on the full shingle se
 Groups of copies are never compared pair by pair: equal sets are one representative,
 each document first meets one member of one of its keys, in later rounds the member with
 the most links of every key that is not united yet, and only members that this leaves
-apart are then compared with one another.
+apart are then compared with one another.  Of the links found there, a task returns only
+those that unite its members.
 """
 
 from __future__ import annotations
@@ -126,38 +127,45 @@ def _first_hole(same: np.ndarray, hole: int) -> np.ndarray:
     return np.where(differs.any(1), differs.argmax(1), 0) == hole
 
 
-def _close_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of different components that share a key and differ in at most ``FAR`` slots.
+def _crowd_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that unite all members of a key that are similar and of different components.
 
     ``members`` has key, doc_id and component.  Members of a key are compared in blocks,
-    each pair of blocks by a task's matrix operations.  A longer sketch then rules out most
-    pairs that are not similar after all.  Only close pairs leave the task, and of
-    the keys that a pair shares only the first one reports it.
+    each pair of blocks by a task.  Signatures and a longer sketch rule out most pairs, and
+    full sets confirm the rest.  Pairs that other links unite already are skipped, so a task
+    returns fewer links than it has members.  Of the keys that a pair shares only the first one compares it.
     """
     sizes = members.groupBy("key").agg((1 + F.count("*") / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    placed = members.join(sizes, "key").join(sets.select("doc_id", "signature", "sketch"), "doc_id").withColumn("own", block.cast("int"))
+    placed = members.join(sizes, "key").join(sets, "doc_id").withColumn("own", block.cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def compare(table: pa.Table) -> pa.Table:
         ids, component, size, own = (table.column(c).to_numpy() for c in ("doc_id", "component", "n_shingles", "own"))
         found = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(-1, SLOTS)
         sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
+        shingles = table.column("shingles").combine_chunks()
+        full, ends = shingles.flatten().to_numpy(), shingles.offsets.to_numpy() - shingles.offsets[0].as_py()
         chunk, hole = divmod(table.column("key")[0].as_py() >> 48, CHUNK)
-        pairs = []
+        group = np.unique(component, return_inverse=True)[1]
+        links = []
         for i in range(len(ids)):
-            near = np.flatnonzero((component != component[i]) & (ids > ids[i]) & ((own != own[i]) | (own.min() == own.max()))
+            near = np.flatnonzero((group != group[i]) & (ids > ids[i]) & ((own != own[i]) | (own.min() == own.max()))
                                   & (100 * np.minimum(size, size[i]) >= SIMILAR_PERCENT * np.maximum(size, size[i])))
             same = found[near] == found[i]
             first = same.reshape(-1, CHUNKS, CHUNK).sum(2) >= CHUNK - ERRORS
             near = near[(same.sum(1) >= SLOTS - FAR) & (first.argmax(1) == chunk) & _first_hole(same[:, chunk * CHUNK:(chunk + 1) * CHUNK], hole)]
-            near = near[(sketch[near] != sketch[i]).sum(1) <= SKETCH_FAR]
-            pairs.append(np.stack([np.full(len(near), ids[i]), ids[near]]))
-        a, b = np.concatenate(pairs, 1)
-        return pa.table({"a": a, "b": b})
+            for j in near[(sketch[near] != sketch[i]).sum(1) <= SKETCH_FAR].tolist():
+                if group[i] != group[j]:
+                    common = len(np.intersect1d(full[ends[i]:ends[i + 1]], full[ends[j]:ends[j + 1]], assume_unique=True))
+                    if 100 * common >= SIMILAR_PERCENT * (size[i] + size[j] - common):
+                        links.append((i, j))
+                        group[group == group[j]] = group[i]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": ids[a], "b": ids[b]})
 
     groups = placed.groupBy("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    return groups.applyInArrow(compare, f"a {_kind(sets)}, b {_kind(sets)}").distinct()
+    return groups.applyInArrow(compare, f"a {_kind(sets)}, b {_kind(sets)}")
 
 
 def _mixed_members(shared: DataFrame, united: DataFrame) -> DataFrame:
@@ -231,8 +239,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE) -> DataFrame:
         pairs = _star_pairs(_mixed_members(shared if number == 1 else crowded, united), links)
         links = stored(links.union(_confirmed(pairs, sets)), f"star-links-{number}")
         united = connected_components(links)
-    more = stored(_close_pairs(_mixed_members(crowded, united), sets), "close-pairs")
-    united = connected_components(links.union(_confirmed(more, sets)))
+    more = stored(_crowd_links(_mixed_members(crowded, united), sets), "crowd-links")
+    united = connected_components(links.union(more))
 
     groups = signed.join(united.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         *same, F.coalesce("component", "doc_id").alias("component_id"))
