@@ -18,6 +18,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,51 +119,75 @@ def plan_packing(counts: np.ndarray, capacity: int = CAPACITY) -> list[Placement
 class WordTokenizer:
     """Token ids of whole texts, with each distinct word encoded once.
 
-    Valid for lower-case vocabularies whose tokens never span white space.  Texts that look like
-    special tokens are ordinary text.
+    Valid for lower-case vocabularies whose tokens never span white space.  The names of special
+    tokens in a text become those tokens, or ordinary text if ``special_as_text``.  Words are
+    remembered by a 64-bit hash, which takes a tenth of the memory that they would.
     """
 
-    def __init__(self, path: str, end: int = 0, remembered: int = 1_000_000):
+    def __init__(self, path: str, end: int = 0, remembered: int = 1_000_000, special_as_text: bool = False):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.mark, = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.special = [] if special_as_text else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.end, self.remembered = end, remembered
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.starts = np.array([self.end], np.uint32), np.array([0, 1])
 
-    def remember(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
-        self.known.update(zip(words, range(len(self.starts) - 1, len(self.starts) - 1 + len(words))))
+    def remember(self, hashes: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.places = np.insert(self.places, at, len(self.starts) - 1 + order)
+        self.hashes = np.insert(self.hashes, at, hashes[order])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
         self.ids = np.concatenate([self.ids, ids])
 
-    def learn(self, words: list[str]) -> None:
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash among the remembered ones, or their number if it is new."""
+        at = np.searchsorted(self.hashes, hashes)
+        return np.where(np.append(self.hashes, np.uint64(0))[at] == hashes, at, len(self.hashes))
+
+    def learn(self, words: list[str], hashes: np.ndarray) -> None:
         """Encode ``words`` in long texts, with a mark that none of them has between them."""
         joined = [MARK.join(words[at:at + 500]) + MARK for at in range(0, len(words), 500)]
         found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
         ids = np.concatenate([np.zeros(0, np.uint32), *found])
         ends = np.flatnonzero(ids == self.mark)
-        self.remember(words, ids[ids != self.mark], np.diff(ends, prepend=-1) - 1)
+        self.remember(hashes, ids[ids != self.mark], np.diff(ends, prepend=-1) - 1)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by the end id, and where each text starts (with the end)."""
-        if len(self.known) > self.remembered:
+        whole = [i for name in self.special for i in np.flatnonzero(pc.fill_null(pc.match_substring(texts, name), False).to_numpy(zero_copy_only=False)).tolist()]
+        ids, bounds = self.encode_words(texts)
+        if not whole:
+            return ids, bounds
+        parts = np.split(ids, bounds[1:-1])
+        self.tokenizer.encode_special_tokens = False
+        for i in set(whole):
+            parts[i] = np.array([*self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, self.end], np.uint32)
+        self.tokenizer.encode_special_tokens = True
+        return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+
+    def encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.hashes) > self.remembered:
             self.forget()
         offsets, codes, distinct = split_words(texts, lower=False)
         distinct = [w.lower() if w.isascii() else w for w in distinct.to_pylist()]
-        new = [w for w in distinct if w not in self.known]
-        new = list(dict.fromkeys(new))
-        odd = [w for w in new if MARK[1] in w]
-        self.learn([w for w in new if MARK[1] not in w])
-        for word in odd:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32)
-            self.remember([word], ids, np.array([len(ids)]))
-        numbers = np.fromiter((self.known[w] for w in distinct), np.int64, len(distinct))
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+        new = np.flatnonzero(self.find(hashes) == len(self.hashes))
+        new = new[np.unique(hashes[new], return_index=True)[1]].tolist()
+        plain = [i for i in new if MARK[1] not in distinct[i]]
+        self.learn([distinct[i] for i in plain], hashes[plain])
+        for i in new if len(plain) < len(new) else ():
+            if MARK[1] in distinct[i]:
+                ids = np.array(self.tokenizer.encode(distinct[i], add_special_tokens=False).ids, np.uint32)
+                self.remember(hashes[[i]], ids, np.array([len(ids)]))
+        numbers = self.places[self.find(hashes)]
         words = np.insert(numbers[codes], offsets[1:], 0)  # entry 0 is the end id
         sizes = (self.starts[1:] - self.starts[:-1])[words]
         ends = np.cumsum(sizes)
@@ -207,12 +233,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, rows_per_group: int
     """``pieces`` with the ``sequence_id`` and ``offset`` of each.
 
     ``pieces`` is read twice and should be a stored table.  A length held by very many
-    pieces is numbered in groups of about ``rows_per_group``, which also bounds the
-    counts that reach the driver.
+    pieces is numbered in groups of about ``rows_per_group``.  One count for each length and group
+    reaches the driver.
     """
-    most = pieces.groupBy("length").count().agg(F.max("count")).first()[0] or 0
-    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(1 + most // rows_per_group))
-    grouped = pieces.withColumn("_group", group)
+    groups = pieces.groupBy("length").agg((1 + F.floor(F.count("*") / rows_per_group)).alias("_groups"))  # at most one row for each length
+    group = F.pmod(F.xxhash64("doc_id", "piece"), F.col("_groups"))
+    grouped = pieces.join(F.broadcast(groups), "length").select(*pieces.columns, group.alias("_group"))
     found = np.array([tuple(r) for r in grouped.groupBy("length", "_group").count().collect()], np.int64).reshape(-1, 3)
     found = found[np.lexsort((found[:, 1], found[:, 0]))]
     totals = np.bincount(found[:, 0], found[:, 2], capacity + 1).astype(np.int64)

@@ -100,7 +100,6 @@ def test_packing_places_every_token_once(spark, docs, empty):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
     docs = docs.where("doc_id is not null")
     packed = packing.pack_documents(spark, docs, capacity=256, keep_ids=True).cache()
     sequences, built = defaultdict(list), {r.sequence_id: r.ids for r in packing.build_sequences(packed).collect()}
