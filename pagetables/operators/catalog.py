@@ -240,6 +240,16 @@ class CatalogRun:
         """Every distinct fetch, parsed for all page kinds; the only step that reads page bodies."""
         return self._once("fetches", lambda: stored(parsed_fetches(self.pages, self.layout.extractor()), "fetches"))
 
+    def as_of(self, moment) -> CatalogRun:
+        """The run as it would have been at ``moment``: over the fetches before it that none before it replaced."""
+        def build():
+            in_order = Window.partitionBy("url").orderBy("fetched_at", "fetch_id")
+            return stored(self.fetches().withColumn("replaced_at", F.lead("fetched_at").over(in_order)), "fetch-intervals")
+        past = CatalogRun(self.pages, self.seeds, self.sites, self.layout)
+        held = (F.col("fetched_at") < moment) & (F.col("replaced_at").isNull() | (F.col("replaced_at") >= moment))
+        past._memo["fetches"] = self._once("intervals", build).where(held).drop("replaced_at")
+        return past
+
     def current(self) -> DataFrame:
         """url, fetch_id, site_id, fetched_at, status, usable of every URL's current page."""
         return self._once("current", lambda: current_pages(self.fetches(), with_fetches=False))

@@ -17,7 +17,9 @@ from pagetables.operators import crawl, history, links, reports
 from pagetables.operators.catalog import (CatalogRun, course_details_from, course_page_extras, program_page_changes,
                                           site_page_kinds)
 from pagetables.operators.extraction import extract_elements
-from pagetables.operators.pages import url_set
+from pagetables.operators.pages import materialize, url_set
+from pagetables.operators.prerequisites import program_prerequisites
+from pagetables.plans.backfill import run_backfill
 from pagetables.plans.catalog_load import CatalogTables, StopRun, load_table, new_run_id, run_catalog_load
 from pagetables.session import work_path
 from pagetables.sources.tables import CrawlTables
@@ -206,6 +208,17 @@ def catalog_load_resume_job(spark, data_dir):
     return tables.rows_for_run(run_id)
 
 
+def catalog_backfill_job(spark, data_dir):
+    """The catalog runs that a weekly schedule would have made, appended to one set of tables."""
+    return run_backfill(catalog_run(spark, data_dir), _tables(spark, "backfill"))
+
+
+def program_prerequisites_job(spark, data_dir):
+    """Per study program, which courses must be passed before which others."""
+    run = catalog_run(spark, data_dir)
+    return program_prerequisites(materialize(run.curricula()), run.courses())
+
+
 def catalog_rejects_job(spark, data_dir):
     return catalog_run(spark, data_dir).rejects()
 
@@ -390,5 +403,5 @@ def stream_course_headers_job(spark, data_dir):
 
 def stream_courses_job(spark, data_dir):
     streaming, t, stream, work = _stream_inputs(spark, data_dir, "stream-courses")
-    return streaming.stream_courses(stream, t.crawl_seeds, t.sites, work,
+    return streaming.stream_courses(stream, t.crawl_seeds, t.sites, work, _tables(spark, "stream-load"),
                                     parse_partitions=spark.sparkContext.defaultParallelism)

@@ -15,6 +15,8 @@ losing or repeating input:
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from pagetables.operators.catalog import (DEFAULT_LAYOUT, HEADER_COLUMNS, STUDY_
                                           CURRICULA_COLUMNS, COURSE_COLUMNS, classify_entries,
                                           course_details_from, course_rows_from_sections, entries_from_parsed,
                                           enabled_seed_urls, kept_programs, section_rows_from_parsed)
+from pagetables.plans.catalog_load import CatalogTables
 from pagetables.streaming.tables import append_latest, latest_rows, read_keyed
 
 PAGE_COLUMNS = ["fetch_id", "url", "site_id", "fetched_at", "status", "html"]
@@ -215,6 +218,8 @@ def stream_course_headers(stream: DataFrame, seeds: DataFrame, sites: DataFrame,
     rows = course_rows_from_sections(section_rows_from_parsed(parsed), sites).where(
         F.col("course_semester").isNotNull() & F.col("course_url").isNotNull()).select(
         F.col("program_url").alias("row_program_url"), *HEADER_COLUMNS)
+    # Before the join, so that its state holds each row of a page once, however often it is fetched.
+    rows = rows.dropDuplicates(["row_program_url", *HEADER_COLUMNS])
     headers = programs.join(rows, programs.program_url == rows.row_program_url).select(
         *HEADER_COLUMNS).dropDuplicates(HEADER_COLUMNS)
     out = f"{work_dir}/course_headers"
@@ -223,9 +228,15 @@ def stream_course_headers(stream: DataFrame, seeds: DataFrame, sites: DataFrame,
     return stream.sparkSession.read.parquet(out)
 
 
-def stream_courses(stream: DataFrame, seeds: DataFrame, sites: DataFrame, work_dir: str,
+def stream_courses(stream: DataFrame, seeds: DataFrame, sites: DataFrame, work_dir: str, tables: CatalogTables,
                    layout=DEFAULT_LAYOUT, parse_partitions: int | None = None) -> DataFrame:
-    """Course rows for the streamed headers from the newest usable course-table fetch."""
+    """Append a row to the courses table for every streamed header whose course page has arrived.
+
+    Headers and the newest details of each course page wait for each other in tables under
+    ``work_dir``, whichever arrives first.  Once the available input is drained, the rows go to
+    the courses table as one run, whose id belongs to ``work_dir``: a restart on that
+    folder replaces the run's rows, so none is lost or repeated.  Returns these rows.
+    """
     spark = stream.sparkSession
     headers = stream_course_headers(stream, seeds, sites, work_dir, layout, parse_partitions)
     pages_table = f"{work_dir}/course_pages"
@@ -245,6 +256,7 @@ def stream_courses(stream: DataFrame, seeds: DataFrame, sites: DataFrame, work_d
     courses = j.select(F.coalesce(F.col("code_from_name"), F.col("course_code")).alias("course_code"),
                        "course_name_mk", "course_name_en", "course_url", "course_professors",
                        "course_prerequisites", "course_competence", "course_content")
-    out = f"{work_dir}/courses"
-    courses.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select(*COURSE_COLUMNS)
+    run_id = int(hashlib.sha256(work_dir.encode()).hexdigest()[:15], 16)
+    tables.ensure()
+    tables.write_run(courses, "courses", run_id)
+    return spark.table(tables.table("courses")).where(F.col("load_id") == run_id).select(*COURSE_COLUMNS)

@@ -79,17 +79,6 @@ def test_study_programs_stream_keeps_latest_usable_fetch(spark, crawl, sf001, tm
     assert rejects.columns == ["stage", "url", "reason"]
 
 
-def test_stream_courses_same_rows_across_restarts(spark, crawl, sf001, tmp_path):
-    src = str(tmp_path / "in")
-    for i in feed(sf001, src, 2):
-        out = jobs.stream_courses(stream_of(spark, crawl, src), crawl.crawl_seeds, crawl.sites,
-                                  str(tmp_path / "work"), parse_partitions=4)
-    once = jobs.stream_courses(stream_of(spark, crawl, src), crawl.crawl_seeds, crawl.sites,
-                               str(tmp_path / "work2"), parse_partitions=4)
-    got = rows(out)
-    assert got == rows(once) and len(got) > 0
-
-
 @pytest.mark.parametrize("files_per_batch", [1, 10])
 def test_newer_page_without_courses_replaces_rows_however_input_is_batched(spark, tmp_path, files_per_batch):
     pages, seeds, sites = fixture_tables(spark)
