@@ -20,6 +20,7 @@ Specs (selectors are compiled on the driver, so a bad selector fails at plan tim
 * ``AllAttributes(selector, attribute)`` — the attribute of every match.
 * ``Elements(selector, attribute)`` — every match itself: array<struct<pos, text, value>>,
   where ``value`` is its own attribute.
+* ``TextBlocks()`` — every text between two neighbouring tags or comments, outside ``head``.
 
 A field is ``Field(name, selector)`` for text, ``Field(name, selector,
 attribute="href")`` for an attribute, and ``document=True`` evaluates the selector
@@ -207,6 +208,15 @@ class Elements:
         return run
 
 
+@dataclass(frozen=True)
+class TextBlocks:
+    def spark_type(self):
+        return T.ArrayType(T.StringType())
+
+    def compile(self):
+        return lambda doc: doc.text_blocks("head")
+
+
 def _arrow_type(dt):
     if isinstance(dt, T.StringType):
         return pa.string()

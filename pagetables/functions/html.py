@@ -103,6 +103,20 @@ class Element:
                 stack.pop()
         return "".join(parts)
 
+    def text_blocks(self, skip: str) -> list[str]:
+        """Each text between two tags or comments, in document order, but for those inside ``skip`` elements."""
+        blocks, stack = [], [iter(self.children)]
+        while stack:
+            for child in stack[-1]:
+                if isinstance(child, str):
+                    blocks.append(child)
+                elif child.tag != skip:
+                    stack.append(iter(child.children))
+                    break
+            else:
+                stack.pop()
+        return blocks
+
     def td_children(self) -> int:
         return sum(1 for c in self.children if isinstance(c, Element) and c.tag == "td")
 

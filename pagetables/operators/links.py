@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pagetables.functions.extract import AllAttributes, FirstText, page_extractor
 from pagetables.functions.text import strip_text
-from pagetables.operators.pages import current_pages, parsed_current_pages
+from pagetables.operators.pages import current_pages, materialize, parsed_current_pages
 
 
 def page_titles(pages: DataFrame) -> DataFrame:
@@ -106,6 +106,31 @@ def reachable_pages(pages: DataFrame, sites: DataFrame, seed_urls: DataFrame,
         "url", F.col("depth").cast("int").alias("depth"), "site_id", "usable")
 
 
+def page_rank(pages: DataFrame, sites: DataFrame, follow: float = 0.85, exact: float = 1e-6) -> DataFrame:
+    """(url, score) of every usable current page: the share of time that a random reader spends there.
+
+    The reader follows one of a page's links with probability ``follow``, and else, or from a page
+    without links, goes to any page.  Scores are in proportion to the weight that arrives if
+    every page sends 1 along its links, each step keeping the share ``follow``.  Late steps shrink by that share alone,
+    so the rest of the sum is known once they do, within ``exact`` of every page's score.
+    """
+    usable = current_pages(pages, with_fetches=False).where("usable").select("url")
+    links = _edges(pages, sites).where("source_url <> target_url").select("source_url", "target_url")
+    links = links.join(usable.select(F.col("url").alias("source_url")), "source_url", "left_semi").join(usable, F.col("target_url") == F.col("url"), "left_semi")
+    each = links.groupBy("source_url").agg(F.count("*").alias("links"))
+    # Partitioned by source once: every step then shuffles only the weights.
+    links = materialize(links.join(each, "source_url").select("source_url", "target_url", (follow / F.col("links")).alias("share")).repartition("source_url"))
+    state = materialize(usable.select("url", F.lit(1.0).alias("total"), F.lit(1.0).alias("last"), F.lit(1.0).alias("off")))
+    while (state.agg(F.max(F.col("off") / F.col("total"))).first()[0] or 0) > exact:
+        sent = links.join(state, F.col("source_url") == F.col("url")).groupBy("target_url").agg(F.sum(F.col("share") * F.col("last")).alias("sent"))
+        new = F.coalesce("sent", F.lit(0.0))
+        state = materialize(state.join(sent, F.col("url") == F.col("target_url"), "left").select(
+            "url", (F.col("total") + new).alias("total"), new.alias("last"), F.abs(new - follow * F.col("last")).alias("off")))
+    weight = F.col("total") + F.col("last") * follow / (1 - follow)
+    whole = state.agg(F.sum(weight)).first()[0]
+    return state.select("url", (weight / F.lit(whole)).alias("score"))
+
+
 def unreached_pages(pages: DataFrame, reached: DataFrame) -> DataFrame:
     """Stored usable pages no chain of links from a seed reaches, by kind of URL."""
     cur = current_pages(pages, with_fetches=False).where("usable")

@@ -14,11 +14,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from pagetables.operators import crawl, history, links, reports
+from pagetables.operators.boilerplate import page_boilerplate
 from pagetables.operators.catalog import (CatalogRun, course_details_from, course_page_extras, program_page_changes,
                                           site_page_kinds)
 from pagetables.operators.extraction import extract_elements
 from pagetables.operators.pages import materialize, url_set
 from pagetables.operators.prerequisites import program_prerequisites
+from pagetables.operators.recrawl import recrawl_schedule
 from pagetables.plans.backfill import run_backfill
 from pagetables.plans.catalog_load import CatalogTables, StopRun, load_table, new_run_id, run_catalog_load
 from pagetables.session import work_path
@@ -116,6 +118,23 @@ def unreached_pages_job(spark, data_dir):
     return links.unreached_pages(t.site_pages, reached)
 
 
+def page_rank_job(spark, data_dir):
+    """How much each stored page matters, by the pages that link to it."""
+    t = CrawlTables(spark, data_dir)
+    return links.page_rank(t.site_pages, t.sites)
+
+
+def page_boilerplate_job(spark, data_dir):
+    """Every stored page's text without what its site repeats."""
+    return page_boilerplate(CrawlTables(spark, data_dir).site_pages, work_path(spark, "boilerplate"))
+
+
+def recrawl_schedule_job(spark, data_dir):
+    """The tenth of all URLs to fetch next, by the chance that each has changed."""
+    t = CrawlTables(spark, data_dir)
+    return recrawl_schedule(t.site_pages.unionByName(t.archived_pages))
+
+
 # --- catalog ------------------------------------------------------------------------
 
 def seed_pages_job(spark, data_dir):
@@ -384,6 +403,11 @@ def stream_crawl_health_job(spark, data_dir):
     return streaming.stream_crawl_health(stream, work)
 
 
+def crawl_sessions_job(spark, data_dir):
+    streaming, _, stream, work = _stream_inputs(spark, data_dir, "stream-sessions")
+    return streaming.stream_crawl_sessions(stream, work)
+
+
 def stream_study_programs_job(spark, data_dir):
     streaming, t, stream, work = _stream_inputs(spark, data_dir, "stream-programs")
     return streaming.stream_study_programs(stream, t.crawl_seeds, t.sites, work)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetables.functions.extract import page_extractor
@@ -93,6 +93,38 @@ def stream_crawl_health(stream: DataFrame, work_dir: str, lateness: str = "4 day
         "site_id", "window_start", "fetches", "ok", "failed")
 
 
+# --- crawl sessions -------------------------------------------------------------------
+
+def crawl_sessions(fetches: DataFrame, pause: str = "1 hour") -> DataFrame:
+    """(site_id, started_at, ended_at, fetches, urls, failed) of each run of a site's fetches without a longer pause.
+
+    ``fetches`` has one row per fetch.  Fetches that fall into one period as long as the pause are of one
+    session in any case, so only these periods are put in order, however many fetches a site has.
+    """
+    period = F.window("fetched_at", pause)["start"]
+    periods = fetches.groupBy("site_id", period.alias("period")).agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+    in_order = Window.partitionBy("site_id").orderBy("period")
+    starts = F.coalesce(F.col("first") > F.lag("last").over(in_order) + F.expr(f"interval {pause}"), F.lit(True))
+    numbered = periods.withColumn("new", starts.cast("int")).select("site_id", "period", F.sum("new").over(in_order).alias("session"))
+    placed = fetches.withColumn("period", period).join(numbered, ["site_id", "period"])
+    return placed.groupBy("site_id", "session").agg(
+        F.min("fetched_at").alias("started_at"), F.max("fetched_at").alias("ended_at"), F.count("*").alias("fetches"),
+        F.count_distinct("url").alias("urls"), F.count_if(F.col("status").isNull() | (F.col("status") != 200)).alias("failed")).drop("session")
+
+
+def stream_crawl_sessions(stream: DataFrame, work_dir: str, pause: str = "1 hour") -> DataFrame:
+    """Sessions of all fetches that have arrived in the stream, however late.
+
+    A late fetch can join two sessions, so fetches are kept without their bodies in a table under
+    ``work_dir``, and sessions are formed from it.  A batch that is written again after a
+    restart adds no fetch, as each fetch_id counts once.
+    """
+    table = f"{work_dir}/fetches"
+    narrow = stream.select("fetch_id", "site_id", "fetched_at", "url", "status")
+    _drain(narrow.writeStream.foreachBatch(lambda batch, _: batch.dropDuplicates(["fetch_id"]).write.mode("append").parquet(table)), f"{work_dir}/checkpoint_sessions")
+    return crawl_sessions(stream.sparkSession.read.schema(narrow.schema).parquet(table).dropDuplicates(["fetch_id"]), pause)
+
+
 # --- study programs and curricula from the latest usable fetches ----------------------
 
 def _latest_usable(batch: DataFrame, urls: DataFrame | None = None) -> DataFrame:

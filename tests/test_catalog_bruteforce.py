@@ -42,9 +42,12 @@ def repair(code, name):
     return code, name
 
 
-def model(folder):
+def model(folder, before=None):
+    """The catalog's tables and rejects, as if the log held only the fetches ``before`` a time."""
     current = {}
     for r in rows(folder, "site_pages"):
+        if before is not None and r["fetched_at"] >= before:
+            continue
         best = current.get(r["url"])
         if best is None or (r["fetched_at"], r["fetch_id"]) > (best["fetched_at"], best["fetch_id"]):
             current[r["url"]] = r
