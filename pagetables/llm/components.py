@@ -8,8 +8,10 @@ task.
 
 from __future__ import annotations
 
+import gc
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetables.session import checkpoint_root
@@ -31,6 +33,16 @@ def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         roots = new
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    It does so only once the driver's garbage collectors find the plans gone, which on a quiet driver
+    can take longer than a job with many rounds lasts.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component) of every node in ``edges`` (columns a and b, undirected) but the smallest of each component.
 
@@ -49,5 +61,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = moved.union(lowest).distinct().checkpoint()
         seen = links.agg(F.count("*"), F.sum(F.hash("id", "component").cast("long"))).first()
         if seen == state:
+            free_shuffles(edges.sparkSession)
             return links
         state = seen

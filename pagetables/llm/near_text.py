@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetables.llm.components import connected_components
+from pagetables.llm.components import connected_components, free_shuffles
 from pagetables.llm.words import slices, split_words
 from pagetables.session import work_path
 
@@ -205,6 +205,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE) -> DataFrame:
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
+        free_shuffles(spark)
         return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
     everything = stored(document_signatures(docs, words), "signatures")
