@@ -24,6 +24,7 @@ ancestors.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 
 # Elements that never have content.
@@ -173,14 +174,18 @@ class _TreeBuilder:
         self.document = Element(None, {}, None)
         self.stack = [self.document]
         self.skip_text = 0
+        self.open = defaultdict(int)  # open elements by tag: without any of a tag, none is searched for
 
     def _pop_to(self, index):
         for el in self.stack[index:]:
+            self.open[el.tag] -= 1
             if el.tag in NON_TEXT_ELEMENTS:
                 self.skip_text -= 1
         del self.stack[index:]
 
     def _close_nearest(self, targets, boundaries):
+        if not any(self.open[tag] for tag in targets):
+            return
         stack = self.stack
         for i in range(len(stack) - 1, 0, -1):
             tag = stack[i].tag
@@ -209,7 +214,7 @@ class _TreeBuilder:
                     break
                 tag = tag.lower()
                 if slash:
-                    for i in range(len(stack) - 1, 0, -1):
+                    for i in range(len(stack) - 1, 0, -1) if self.open[tag] else ():
                         if stack[i].tag == tag:
                             self._pop_to(i)
                             break
@@ -224,6 +229,7 @@ class _TreeBuilder:
                 if tag in VOID_ELEMENTS or self_closing:
                     continue
                 stack.append(el)
+                self.open[tag] += 1
                 if tag in NON_TEXT_ELEMENTS:
                     self.skip_text += 1
                     end = _RAW_TEXT_END.get(tag)

@@ -251,8 +251,11 @@ class CatalogRun:
         return past
 
     def current(self) -> DataFrame:
-        """url, fetch_id, site_id, fetched_at, status, usable of every URL's current page."""
-        return self._once("current", lambda: current_pages(self.fetches(), with_fetches=False))
+        """url, fetch_id, site_id, fetched_at, status, usable of every URL's current page.
+
+        Pages that are not parsed yet need not be for this.
+        """
+        return self._once("current", lambda: current_pages(self._memo.get("fetches", self.pages), with_fetches=False))
 
     def parsed_pages(self, urls: DataFrame | None = None) -> DataFrame:
         """The current usable pages (of ``urls`` when given), parsed."""

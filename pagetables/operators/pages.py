@@ -71,7 +71,8 @@ def parsed_fetches(pages: DataFrame, extractor) -> DataFrame:
     body = F.when(F.col("status") == 200, F.col("html"))
     keys = ["url", "fetch_id", "site_id", "fetched_at", "status"]
     dealt = pages.select(*keys, is_usable_page().alias("usable"), body.alias("body")).repartition("fetch_id")
-    return dealt.select(*keys, "usable", extractor(F.col("body")).alias("parsed")).dropDuplicates(["fetch_id"])
+    # Copies of a delivery are together by now, so they are dropped without another shuffle and parsed once.
+    return dealt.dropDuplicates(["fetch_id"]).select(*keys, "usable", extractor(F.col("body")).alias("parsed"))
 
 
 def stored(df: DataFrame, kind: str) -> DataFrame:

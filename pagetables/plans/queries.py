@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pagetables.operators import crawl, history, links, reports
 from pagetables.operators.boilerplate import page_boilerplate
-from pagetables.operators.catalog import (CatalogRun, course_details_from, course_page_extras, program_page_changes,
+from pagetables.operators.catalog import (CatalogRun, course_details_from, course_page_extras, enabled_seed_urls, program_page_changes,
                                           site_page_kinds)
 from pagetables.operators.extraction import extract_elements
 from pagetables.operators.pages import materialize, url_set
@@ -24,6 +24,7 @@ from pagetables.operators.recrawl import recrawl_schedule
 from pagetables.plans.backfill import run_backfill
 from pagetables.plans.catalog_load import CatalogTables, StopRun, load_table, new_run_id, run_catalog_load
 from pagetables.session import work_path
+from pagetables.sources.fetch import stored_responses
 from pagetables.sources.tables import CrawlTables
 
 #: Session setting with the namespace of the catalog tables that load jobs append to.
@@ -35,6 +36,12 @@ def catalog_run(spark: SparkSession, data_dir: str) -> CatalogRun:
     return CatalogRun(t.site_pages, t.crawl_seeds, t.sites)
 
 
+def index_run(spark: SparkSession, data_dir: str) -> CatalogRun:
+    """A run over the seeds' own pages only, for jobs that need no others parsed."""
+    t = CrawlTables(spark, data_dir)
+    return CatalogRun(t.site_pages.join(enabled_seed_urls(t.crawl_seeds), "url", "left_semi"), t.crawl_seeds, t.sites)
+
+
 def _tables(spark: SparkSession, kind: str) -> CatalogTables:
     """The catalog tables of the namespace that the session names; without one, fresh tables."""
     namespace = spark.conf.get(NAMESPACE_SETTING, None)
@@ -142,20 +149,20 @@ def seed_pages_job(spark, data_dir):
 
 
 def seed_status_job(spark, data_dir):
-    return reports.seed_status(catalog_run(spark, data_dir))
+    return reports.seed_status(index_run(spark, data_dir))
 
 
 def index_entries_job(spark, data_dir):
-    return catalog_run(spark, data_dir).index_entries().select(
+    return index_run(spark, data_dir).index_entries().select(
         "seed_url", "entry_pos", "name", "duration_text", "href")
 
 
 def study_programs_job(spark, data_dir):
-    return catalog_run(spark, data_dir).study_programs()
+    return index_run(spark, data_dir).study_programs()
 
 
 def load_study_programs_job(spark, data_dir):
-    return load_table(catalog_run(spark, data_dir), _tables(spark, "load"), "study_programs")
+    return load_table(index_run(spark, data_dir), _tables(spark, "load"), "study_programs")
 
 
 def attach_pages_job(spark, data_dir):
@@ -244,7 +251,7 @@ def catalog_rejects_job(spark, data_dir):
 
 def index_changes_job(spark, data_dir):
     from pagetables.operators.catalog import index_changes
-    return index_changes(catalog_run(spark, data_dir))
+    return index_changes(index_run(spark, data_dir))
 
 
 def course_page_extras_job(spark, data_dir):
@@ -287,15 +294,21 @@ def refetch_frontier_job(spark, data_dir):
         F.col("reason").isNotNull())
 
 
-def _report(fn):
+def fetch_pages_job(spark, data_dir):
+    """The newest answer that any stored fetch has for each URL that should be fetched again."""
+    t = CrawlTables(spark, data_dir)
+    return stored_responses(refetch_frontier_job(spark, data_dir), t.site_pages.unionByName(t.archived_pages))
+
+
+def _report(fn, over=None):
     def job(spark, data_dir):
-        return fn(catalog_run(spark, data_dir))
+        return fn((over or catalog_run)(spark, data_dir))
     job.__name__ = f"{fn.__name__}_job"
     job.__doc__ = fn.__doc__
     return job
 
 
-programs_per_site_job = _report(reports.programs_per_site)
+programs_per_site_job = _report(reports.programs_per_site, index_run)
 program_course_counts_job = _report(reports.program_course_counts)
 semester_load_job = _report(reports.semester_load)
 course_reuse_job = _report(reports.course_reuse)
@@ -304,7 +317,7 @@ code_collisions_job = _report(reports.code_collisions)
 code_mismatch_job = _report(reports.code_mismatch)
 orphan_course_pages_job = _report(reports.orphan_course_pages)
 broken_course_links_job = _report(reports.broken_course_links)
-duplicate_programs_job = _report(reports.duplicate_programs)
+duplicate_programs_job = _report(reports.duplicate_programs, index_run)
 semester_conflicts_job = _report(reports.semester_conflicts)
 semester_gaps_job = _report(reports.semester_gaps)
 site_catalog_summary_job = _report(reports.site_catalog_summary)

@@ -142,3 +142,17 @@ def fetch_pages(frontier: DataFrame, url_col: str = "url", transport=None, attem
     urls = frontier.select(F.col(url_col).alias("url")).where(F.col("url").isNotNull()).distinct()
     responses = materialize(urls.repartition(partitions).mapInPandas(fetch_batches, RESPONSE_SCHEMA))
     return frontier.join(responses.withColumnRenamed("url", url_col), url_col, "left")
+
+
+def stored_responses(frontier: DataFrame, log: DataFrame, url_col: str = "url") -> DataFrame:
+    """Every frontier row with what ``fetch_pages`` would add to it, answered from stored fetches instead of the network.
+
+    A URL's answer is its newest fetch with a status and ``attempts`` the number of its fetches.  If all
+    failed, the newest error is returned, and nothing if there is none.
+    """
+    wanted = frontier.select(F.col(url_col).alias("url")).distinct()
+    fetches = log.join(wanted, "url", "left_semi").dropDuplicates(["fetch_id"])
+    newest = F.struct(F.col("status").isNotNull().alias("answered"), "fetched_at", "fetch_id", "status", "html", "error")
+    answers = fetches.groupBy("url").agg(F.max(newest).alias("r"), F.count("*").cast("int").alias("attempts"))
+    answers = answers.select(F.col("url").alias(url_col), "r.status", "r.html", "r.error", "attempts", "r.fetched_at")
+    return frontier.join(answers, url_col, "left")

@@ -1,6 +1,8 @@
 """fetch_pages with in-memory transports (no sockets)."""
 
-from pagetables.sources.fetch import TransportError, ascii_url, fetch_one, fetch_pages
+import datetime as dt
+
+from pagetables.sources.fetch import TransportError, ascii_url, fetch_one, fetch_pages, stored_responses
 
 
 class Flaky:
@@ -61,3 +63,13 @@ def test_any_failure_of_a_url_becomes_its_error():
         raise ValueError("bad port")
 
     assert fetch_one("https://a.example:x/", broken, 2, 0, 1) == (None, None, "ValueError: bad port", 2)
+
+
+def test_stored_responses_answer_the_frontier(spark):
+    log = [("a", 1, 1, 200, "old", None), ("a", 2, 2, 200, "new", None), ("a", 3, 3, None, None, "reset"), ("a", 3, 3, None, None, "reset"),
+           ("b", 4, 1, None, None, "one"), ("b", 5, 2, None, None, "two"), ("d", 6, 1, 200, "other", None)]
+    log = spark.createDataFrame([(*r[:2], dt.datetime(2026, 1, r[2]), *r[3:]) for r in log], "url string, fetch_id long, fetched_at timestamp, status int, html string, error string")
+    frontier = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "x"), ("c", "x"), (None, "x")], "url string, reason string")
+    found = sorted((tuple(r)[:6] for r in stored_responses(frontier, log).collect()), key=repr)
+    assert found == sorted([("a", "x", 200, "new", None, 3), ("a", "y", 200, "new", None, 3), ("b", "x", None, None, "two", 2),
+                            ("c", "x", None, None, None, None), (None, "x", None, None, None, None)], key=repr)

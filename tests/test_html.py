@@ -76,3 +76,10 @@ def test_quotes_inside_unquoted_values_delimit_nothing():
 def test_slash_at_the_end_of_an_unquoted_link_belongs_to_it():
     link = Selector("a").select_one(parse_html("<a href=/subject/1/>Alpha</a>"))
     assert (link.attrs["href"], link.text()) == ("/subject/1/", "Alpha")
+
+
+def test_unclosed_and_stray_tags_parse_in_linear_time():
+    for page in ("<i>" * 50_000 + "</b>" * 50_000, "<div>" * 100_000, "<li>" * 100_000, "<td>" * 100_000):
+        started = time.monotonic()
+        parse_html(page)
+        assert time.monotonic() - started < 3

@@ -57,10 +57,19 @@ def test_body_reports_never_shuffle_html(spark, sf001, job):
     assert "html" not in shuffled_columns(df)
 
 
-def test_parsing_never_shuffles_html(spark, sf001):
+def test_bodies_are_shuffled_once_to_be_parsed(spark, sf001):
+    # Dealing fetches out to all cores is the one shuffle of bodies, whatever their column is called there.
     df = parsed_fetches(CrawlTables(spark, sf001).site_pages, page_extractor(title=FirstText("title")))
     assert "html" in scanned_columns(df)
-    assert "html" not in shuffled_columns(df)
+    narrow = {"url", "fetch_id", "site_id", "fetched_at", "status", "usable", "parsed"}
+    wide = [n for n in nodes(df) if n.nodeName() in ("Exchange", "ShuffleExchange") and output_names(n) - narrow]
+    assert len(wide) == 1 and "REPARTITION" in wide[0].toString()
+
+
+def test_seed_pages_are_found_without_parsing(spark, sf001):
+    df = q.seed_pages_job(spark, sf001)
+    assert not [n for n in nodes(df) if "Python" in n.nodeName() or "ArrowEval" in n.nodeName()]
+    assert not shuffled_columns(df) & {"html", "body", "parsed"}
 
 
 @pytest.mark.parametrize("table", ["study_programs", "curricula", "courses", "rejects"])
