@@ -31,6 +31,7 @@ from pagetables.llm.words import slices
 SPACE = "▁"
 UNKNOWN_COST = 10.0
 LONG = 1000
+DECODED_AT_ONCE = 500_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -260,7 +261,7 @@ def encode_texts(docs: DataFrame, model: str, count: int = 3) -> DataFrame:
     """
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = Segmenter(model)
-        for part in slices(batches):
+        for part in slices(batches, limit=1_000_000):
             text, rank, score, ids = zip(*segmenter.encode(pc.fill_null(part.column("text"), "").to_pylist(), count))
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
@@ -272,16 +273,27 @@ def encode_texts(docs: DataFrame, model: str, count: int = 3) -> DataFrame:
 
 
 def decode_texts(encoded: DataFrame, model: str) -> DataFrame:
-    """``encoded`` with the ``text`` that its ``ids`` stand for."""
+    """``encoded`` with the ``text`` that its ``ids`` stand for.
+
+    Arrow joins the pieces of many rows at once.  Ids that don't form whole characters are left to the model.
+    """
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
 
-        pieces = SentencePieceProcessor(model_file=model)
+        m = SentencePieceProcessor(model_file=model)
+        spelled = pa.array([bytes([int(m.id_to_piece(i)[3:5], 16)]) if m.is_byte(i) else b"" if m.is_control(i) else m.decode([i]).encode() if m.is_unknown(i)
+                            else m.id_to_piece(i).replace(SPACE, " ").encode() for i in range(m.get_piece_size())], pa.binary())
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                text = pieces.decode([x or [] for x in part.column("ids").to_pylist()])
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(text, pa.string())], [*part.schema.names, "text"])
+            sizes = pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy(zero_copy_only=False)
+            cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // DECODED_AT_ONCE)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(cuts, cuts[1:]):
+                part, ends = batch.slice(start, end - start), np.concatenate([[0], np.cumsum(sizes[start:end])]).astype(np.int32)
+                joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), spelled.take(part.column("ids").flatten())), b"")
+                try:
+                    text = pc.replace_substring_regex(joined.cast(pa.string()), r"\A ", "")
+                except pa.ArrowInvalid:
+                    text = pa.array(m.decode([x or [] for x in part.column("ids").to_pylist()]), pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, text], [*part.schema.names, "text"])
 
     return encoded.mapInArrow(rows, T.StructType([*encoded.schema, T.StructField("text", T.StringType())]))
 
