@@ -349,12 +349,12 @@ class CatalogRun:
         usable = self.program_pages().where("usable").select("study_program_url")
         missing = programs.join(usable, "study_program_url", "left_anti")
         page_rejects = _reject(missing, "curricula", "study_program_url", "program page missing or not usable")
-        bad_rows = self.course_rows().where(F.col("course_semester").isNull() | F.col("course_url").isNull())
+        # A link without href leads to no course, so its row is no reject.
+        bad_rows = self.course_rows().where(F.col("course_semester").isNull() & F.col("course_url").isNotNull())
         bad = programs.select("study_program_url").join(
             bad_rows, programs.study_program_url == bad_rows.program_url)
         row_rejects = _reject(bad, "curricula", "study_program_url",
-                              F.when(F.col("course_url").isNull(), "course link without href")
-                              .otherwise("missing or invalid semester"))
+                              "missing or invalid semester")
         return page_rejects.unionByName(row_rejects)
 
     # --- course pages -------------------------------------------------------------
