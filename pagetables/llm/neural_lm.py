@@ -1,14 +1,18 @@
 """Log-bilinear language model of a corpus, and the log-probability of each text under it.
 
-Every word belongs to a unit: a frequent word is its own, other words share one by their
-shape, and words seen rarely or never share the last.  The model predicts the next unit
-from the units before it; within a unit, words have fixed shares (their counts, or a
-Good-Turing estimate in the last unit).  The probabilities of all words of the corpus and
-of one unknown word therefore add up to one at every position.
+Up to ``WORDS`` of the most frequent words have vectors of their own; all others share those of
+their shape.  The model predicts the next word from the words before it in two steps: first its
+class, then the word within the class, so that normalising takes a few hundred products
+instead of one for every word.  Words that share a vector divide its probability by their
+counts, less a discount that is left for the unknown word of each shape.  The probabilities
+of all words of the corpus and of these unknown words therefore add up to one at every position.
 
 Counts cover all training texts, and so does training by noise-contrastive estimation,
-which predicts every word of them in each round: each task trains a copy of the model on its texts and the copies are averaged.  The
-counts of the ``KNOWN`` most frequent words are broadcast; rarer words are looked up by a join.
+which predicts every word of them in each round: each task trains a copy of the model on its
+texts, and the copies are averaged, each word's vectors by how often a task met the word.
+
+The counts of the ``KNOWN`` most frequent words are broadcast, and those of rarer words looked up
+by a join; this changes the work, not the scores.
 """
 
 from __future__ import annotations
@@ -26,42 +30,47 @@ from pagetables.llm.words import Words, id_remainder, slices, split_words, text_
 from pagetables.session import work_path
 
 KNOWN = 1_000_000
-FREQUENT, SHAPES = 159, 32
-UNITS = FREQUENT + SHAPES + 1
+#: Words with own vectors, how many of them are a class each, and the size of the other classes.
+WORDS, ALONE, CLASS = 32_000, 128, 250
+SHAPES = 32
+VECTORS = WORDS + SHAPES
+CLASS_OF = np.concatenate([np.arange(ALONE), ALONE + np.arange(WORDS - ALONE) // CLASS, ALONE - (ALONE - WORDS) // CLASS + np.arange(SHAPES)])
+CLASSES = int(CLASS_OF[-1]) + 1
 CONTEXT, WIDTH = 6, 16
-ROUNDS, BATCH, NOISE = 2, 512, 64
+ROUNDS, BATCH, NOISE = 2, 2048, 64
+#: Taken off the count of each word that shares a vector, for the unknown word of its shape.
+DISCOUNT = 0.75
 END = "\n"
 
 
 class Vocabulary(NamedTuple):
-    """Sorted word hashes with each word's unit, log10 share within it and log10 of its smoothed count."""
+    """Sorted word hashes with each word's vector, log10 share of it and log10 of its smoothed count."""
 
     hashes: np.ndarray
-    units: np.ndarray
+    vectors: np.ndarray
     shares: np.ndarray
     counts: np.ndarray
-    unit_shares: np.ndarray
-    end_unit: int
+    #: Share of each vector in the training tokens, and log10 share of the unknown word in each shape's vector.
+    vector_shares: np.ndarray
+    unknown: np.ndarray
+    #: log10 of the tokens of each shape's vector.
+    shape_tokens: np.ndarray
+    end: int
 
 
 class Model(NamedTuple):
-    """Unit scores are ``(sum of scale[i] * context[unit i before]) @ target + bias``."""
+    """A word scores ``(sum of scale[i] * context[word i before], 1) @ word[it]``, a class likewise by ``group``."""
 
     context: np.ndarray
+    word: np.ndarray
+    group: np.ndarray
     scale: np.ndarray
-    target: np.ndarray
-    bias: np.ndarray
-
-    def flat(self) -> np.ndarray:
-        return np.concatenate([x.ravel() for x in self])
-
-    def like(self, flat: np.ndarray) -> Model:
-        ends = np.cumsum([x.size for x in self])
-        return Model(*[part.reshape(x.shape).astype(np.float32) for x, part in zip(self, np.split(flat, ends[:-1]))])
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.cast(pa.binary()).to_pylist()), np.uint64, len(words)).view(np.int64)
+    """64-bit hash of each word; the last five bits are its shape."""
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.cast(pa.binary()).to_pylist()), np.uint64, len(words)).view(np.int64)
+    return hashes & -SHAPES | _shapes(words)
 
 
 def _shapes(words: pa.Array) -> np.ndarray:
@@ -78,56 +87,56 @@ def _tokens(texts: pa.Array) -> Words:
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """(word, shape, count) of all words in ``docs.text``; ``word`` is a 64-bit hash."""
+    """(word, count) of all words in ``docs.text``; ``word`` is a 64-bit hash."""
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, limit=16_000_000):
             _, codes, distinct = _tokens(part.column("text"))
-            counts = np.bincount(codes, minlength=len(distinct))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(_hashes(distinct)), pa.array(_shapes(distinct).astype(np.int32)), pa.array(counts)], ["word", "shape", "count"])
+            yield pa.RecordBatch.from_arrays([pa.array(_hashes(distinct)), pa.array(np.bincount(codes, minlength=len(distinct)))], ["word", "count"])
 
-    found = docs.select("text").mapInArrow(rows, "word long, shape int, count long")
-    return found.where("count > 0").groupBy("word").agg(F.min("shape").alias("shape"), F.sum("count").alias("count"))
+    return docs.select("text").mapInArrow(rows, "word long, count long").where("count > 0").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def rare_shares(frequencies: dict[int, int], below: int) -> dict[int, float]:
-    """log10 share, in the unit of rare words, of one word with each count under ``below``; 0 is the unknown word.
-
-    By Good-Turing, words seen c times have as much weight together as those seen c + 1
-    times have tokens.
-    """
-    weights = {c: (c + 1) * (frequencies.get(c + 1, 0) + 1) for c in range(below) if not c or frequencies.get(c)}
-    return {c: float(np.log10(w / sum(weights.values()) / (frequencies[c] if c else 1))) for c, w in weights.items()}
-
-
-def build_vocabulary(counts: DataFrame, frequencies: dict[int, int]) -> tuple[Vocabulary, int]:
-    """Vocabulary of the most frequent words, and the count from which on it holds all words."""
+def _least_count(frequencies: dict[int, int], limit: int) -> int:
+    """Smallest count so that at most ``limit`` words are seen as often or more."""
     least, held = max(frequencies, default=0) + 1, 0
     for c in sorted(frequencies, reverse=True):
         held += frequencies[c]
-        if held > KNOWN:
+        if held > limit:
             break
         least = c
+    return least
+
+
+def build_vocabulary(counts: DataFrame, frequencies: dict[int, int]) -> tuple[Vocabulary, int]:
+    """Vocabulary with the most frequent words, and the count from which on it holds all words.
+
+    Words seen once never have vectors of their own: they show how unknown words behave.
+    """
+    least = _least_count(frequencies, KNOWN)
     found = counts.where(F.col("count") >= least).toArrow()
-    word, shape, count = (found.column(c).to_numpy() for c in ("word", "shape", "count"))
+    word, count = (found.column(c).to_numpy() for c in ("word", "count"))
     order = np.lexsort((word, -count))
-    word, shape, count = word[order], shape[order], count[order]
-    common = max(least, 2)
-    units = np.where(count < common, UNITS - 1, FREQUENT + shape)
-    units[:FREQUENT] = np.where(count[:FREQUENT] < common, UNITS - 1, np.arange(len(units[:FREQUENT])))
-    mass = np.bincount(units, count, UNITS)
-    shares = np.log10(count / mass[units]) if len(count) else np.zeros(0)
-    rare = rare_shares(frequencies, common)
-    shares[count < common] = [rare[c] for c in count[count < common].tolist()]
-    mass[-1] = sum(c * n for c, n in frequencies.items() if c < common)
-    smooth = (mass + 1) / (mass + 1).sum()
+    word, count = word[order], count[order]
+    own = int((count >= max(2, _least_count(frequencies, WORDS))).sum())
+    vectors = np.concatenate([np.arange(own), WORDS + (word[own:] & SHAPES - 1)])
+
+    tokens, kinds = np.zeros(SHAPES), np.zeros(SHAPES)
+    for shape, n, distinct in counts.groupBy(F.col("word").bitwiseAND(SHAPES - 1)).agg(F.sum("count"), F.count("*")).collect():
+        tokens[shape], kinds[shape] = n, distinct
+    tokens += 1 - np.bincount(word[:own] & SHAPES - 1, count[:own], SHAPES)
+    kinds -= np.bincount(word[:own] & SHAPES - 1, minlength=SHAPES)
+    shares = np.zeros(len(word))
+    shares[own:] = np.log10((count[own:] - DISCOUNT) / tokens[word[own:] & SHAPES - 1])
+    mass = np.concatenate([count[:own], np.zeros(WORDS - own), tokens])
     order = np.argsort(word)
-    end = units[word == _hashes(pa.array([END]))[0]]
-    return Vocabulary(word[order], units[order].astype(np.int16), shares[order], np.log10(count + 0.1)[order], smooth, int(end[0]) if len(end) else UNITS - 1), least
+    end = vectors[word == _hashes(pa.array([END]))[0]]
+    return Vocabulary(
+        word[order], vectors[order].astype(np.int16), shares[order], np.log10(count + 0.1)[order], mass / mass.sum(), np.log10((DISCOUNT * kinds + 1) / tokens),
+        np.log10(tokens), int(end[0]) if len(end) else WORDS + int(_shapes(pa.array([END]))[0])), least
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each text as units, sums over its words in the vocabulary, and the hashes of its other words."""
+    """Each text as vector numbers, sums over its words in the vocabulary, and the hashes of its other words."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,133 +146,182 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             hashes = _hashes(distinct)
             at = np.minimum(np.searchsorted(v.hashes, hashes), max(0, len(v.hashes) - 1))
             found = v.hashes[at] == hashes if len(v.hashes) else np.zeros(len(hashes), bool)
-            unit = np.full(len(hashes), UNITS - 1, np.int16)
+            vector = (WORDS + (hashes & SHAPES - 1)).astype(np.int16)
             sums = np.zeros((3, len(hashes)))
-            unit[found] = v.units[at[found]]
+            vector[found] = v.vectors[at[found]]
             sums[:, found] = np.ones(found.sum()), v.counts[at[found]], v.shares[at[found]]
             known, base, share = (np.add.reduceat(s[codes], offsets[:-1]) for s in sums)
-            data, rest = unit[codes].tobytes(), ~found[codes]
+            data, rest = vector[codes].tobytes(), ~found[codes]
             others = np.concatenate([[0], np.cumsum(rest)])[offsets].astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"), part.column("learn"), pa.array(np.diff(offsets)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(share),
                 pa.array([data[2 * a:2 * b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(others), pa.array(hashes[codes[rest]]))], names)
 
-    names = ["doc_id", "learn", "n_tokens", "known", "base", "share", "units", "others"]
+    names = ["doc_id", "learn", "n_tokens", "known", "base", "share", "tokens", "others"]
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", "learn").mapInArrow(
-        rows, f"doc_id {kind}, learn boolean, n_tokens long, known long, base double, share double, units binary, others array<long>")
+        rows, f"doc_id {kind}, learn boolean, n_tokens long, known long, base double, share double, tokens binary, others array<long>")
 
 
-def _padded(units: Iterable[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Units of several texts with ``CONTEXT`` end units before each, and the places of the texts' own."""
+def _padded(texts: Iterable[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of several texts with ``CONTEXT`` ends before each, and the places of the texts' own."""
     before = np.full(CONTEXT, end, np.int16)
-    parts = [np.concatenate([before, np.frombuffer(u, np.int16)]) for u in units]
+    parts = [np.concatenate([before, np.frombuffer(t, np.int16)]) for t in texts]
     own = np.concatenate([np.arange(len(p)) >= CONTEXT for p in parts])
     return np.concatenate(parts), np.flatnonzero(own)
 
 
-def new_model(unit_shares: np.ndarray) -> Model:
+def new_model(vector_shares: np.ndarray) -> Model:
+    """Untrained model that gives each vector about its share; a share of zero stays zero."""
     rng = np.random.default_rng(5)
-    return Model(rng.normal(0, 0.1, (UNITS, WIDTH)).astype(np.float32), np.ones((CONTEXT, WIDTH), np.float32),
-                 rng.normal(0, 0.1, (UNITS, WIDTH)).astype(np.float32), np.log(unit_shares).astype(np.float32))
 
+    def table(shares: np.ndarray) -> np.ndarray:
+        bias = np.log(np.maximum(shares, 1e-300)) - 1e9 * (shares == 0)
+        return np.column_stack([rng.normal(0, 0.1, (len(shares), WIDTH)), bias]).astype(np.float32)
+
+    return Model(rng.normal(0, 0.1, (VECTORS, WIDTH)).astype(np.float32), table(vector_shares), table(np.bincount(CLASS_OF, vector_shares)),
+                 np.ones((CONTEXT, WIDTH), np.float32))
+
+
+def _states(model: Model, tokens: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the model knows before each place (ascending), the context vectors of the stretch around them, and the rows in it."""
+    first, last = places[0], places[-1] + 1
+    vectors, rows = model.context[tokens[first - CONTEXT:last - 1]], places - first
+    state = np.ones((last - first, WIDTH + 1), np.float32)
+    state[:, :-1] = sum(vectors[CONTEXT - 1 - i:len(vectors) - i] * model.scale[i] for i in range(CONTEXT))
+    return state[rows], vectors, rows
 
-def _sums(units: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Sum of the vectors of each unit."""
-    places = units.astype(np.int64)[:, None] * WIDTH + np.arange(WIDTH)
-    return np.bincount(places.ravel(), vectors.ravel(), UNITS * WIDTH).reshape(UNITS, WIDTH)
 
+def _step(table: np.ndarray, seen: np.ndarray, rows: np.ndarray, change: np.ndarray, rate: float) -> None:
+    """AdaGrad step on the ``rows`` of ``table``, which may repeat."""
+    touched, at = np.unique(rows, return_inverse=True)
+    width = table.shape[1]
+    g = np.bincount((at[:, None] * width + np.arange(width)).ravel(), change.ravel(), len(touched) * width).reshape(-1, width).astype(np.float32)
+    seen[touched] += g * g
+    table[touched] += rate * g / np.sqrt(seen[touched])
 
-def train(model: Model, batches: Iterable[tuple[np.ndarray, np.ndarray]], unit_shares: np.ndarray, seed: int, rate: float = 0.05) -> Model:
-    """``model`` after noise-contrastive steps on (units, targets' places) of each batch (AdaGrad)."""
+
+def train(model: Model, batches: Iterable[tuple[np.ndarray, np.ndarray]], vector_shares: np.ndarray, seed: int, rate: float = 0.1) -> Model:
+    """``model`` after noise-contrastive steps on (tokens, targets' places) of each batch."""
     model = Model(*[x.copy() for x in model])
-    seen = Model(*[np.full_like(x, 0.1) for x in model])
-    rng, offset = np.random.default_rng(seed), np.log(NOISE * unit_shares).astype(np.float32)
-    for units, places in batches:
-        y, noise = units[places], rng.choice(UNITS, NOISE, p=unit_shares)
-        before = [units[places - i - 1] for i in range(CONTEXT)]
-        vectors = [model.context[x] for x in before]
-        state = sum(v * s for v, s in zip(vectors, model.scale))
-        true = (state * model.target[y]).sum(1) + model.bias[y] - offset[y]
-        false = state @ model.target[noise].T + model.bias[noise] - offset[noise]
-        true, false = 1 / (1 + np.exp(np.minimum(true, 30))), -1 / (1 + np.exp(np.minimum(-false, 30)))
-        change = true[:, None] * model.target[y] + false @ model.target[noise]
-        step = Model(
-            _sums(np.concatenate(before), np.concatenate([change * s for s in model.scale])),
-            np.stack([(change * v).sum(0) for v in vectors]),
-            _sums(y, true[:, None] * state) + _sums(noise, false.T @ state),
-            np.bincount(y, true, UNITS) + np.bincount(noise, false.sum(0), UNITS))
-        for x, s, g in zip(model, seen, step):
-            g = g.astype(np.float32) / len(y)
-            s += g * g * 100
-            x += rate * g * 10 / np.sqrt(s)
+    seen = Model(*[np.ones_like(x) for x in model])
+    rng = np.random.default_rng(seed)
+    levels = []
+    for table, own, shares in ((model.word, seen.word, vector_shares), (model.group, seen.group, np.bincount(CLASS_OF, vector_shares))):
+        levels.append((table, own, np.cumsum(shares), np.log(np.maximum(NOISE * shares, 1e-30)).astype(np.float32)))
+    for tokens, places in batches:
+        state, vectors, rows = _states(model, tokens, places)
+        change = np.zeros((rows[-1] + 1, WIDTH), np.float32)
+        for (table, own, sums, offset), y in zip(levels, (tokens[places], CLASS_OF[tokens[places]])):
+            noise = np.searchsorted(sums, rng.random(NOISE) * sums[-1], side="right")
+            target, other = table[y], table[noise]
+            true = 1 / (1 + np.exp(np.minimum((state * target).sum(1) - offset[y], 30)))
+            false = -1 / (1 + np.exp(np.minimum(offset[noise] - state @ other.T, 30)))
+            change[rows] += true[:, None] * target[:, :-1] + false @ other[:, :-1]
+            _step(table, own, np.concatenate([y, noise]), np.concatenate([true[:, None] * state, false.T @ state]), rate)
+        back, scale = np.zeros_like(vectors), np.empty_like(model.scale)
+        for i in range(CONTEXT):
+            before = slice(CONTEXT - 1 - i, len(vectors) - i)
+            back[before] += change * model.scale[i]
+            scale[i] = (change * vectors[before]).sum(0)
+        _step(model.context, seen.context, tokens[places[0] - CONTEXT:places[-1]], back, rate)
+        _step(model.scale, seen.scale, np.arange(CONTEXT), scale, rate)
     return model
 
 
 def training_batches(texts: Iterable[bytes], end: int, rng: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(units, targets' places) in random order; every token of the texts is a target once."""
-    units, places = _padded(texts, end)
-    chosen = rng.permutation(places)
-    for at in range(0, len(chosen), BATCH):
-        yield units, chosen[at:at + BATCH]
+    """(tokens, targets' places) of stretches in random order; every token of the texts is a target once."""
+    tokens, places = _padded(texts, end)
+    for at in rng.permutation(np.arange(0, len(places), BATCH)).tolist():
+        yield tokens, places[at:at + BATCH]
+
+
+def _merge(models: DataFrame, model: Model) -> Model:
+    """Average of trained copies: rows (part, weights, values), where ``part`` numbers a table of ``model``."""
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple[int, int], list[np.ndarray]] = {}
+        for batch in batches:
+            for part, start, weights, values in zip(*(c.to_pylist() for c in batch.columns)):
+                weights = np.frombuffer(weights, np.float32).astype(float)
+                values = np.frombuffer(values, np.float32).reshape(len(weights), -1) * weights[:, None]
+                total = sums.setdefault((part, start), [np.zeros_like(weights), np.zeros_like(values)])
+                total[0] += weights
+                total[1] += values
+        for (part, start), (weights, values) in sums.items():
+            mean = (values / np.maximum(weights, 1e-9)[:, None]).astype(np.float32)
+            yield pa.RecordBatch.from_pylist([{"part": part, "start": start, "weights": weights.astype(np.float32).tobytes(), "values": mean.tobytes()}], batch.schema)
+
+    merged = Model(*[x.copy() for x in model])
+    for part, start, weights, values in models.repartition("part", "start").mapInArrow(rows, models.schema).toLocalIterator():
+        met = np.flatnonzero(np.frombuffer(weights, np.float32))
+        merged[part][start + met] = np.frombuffer(values, np.float32).reshape(-1, model[part].shape[1])[met]
+    return merged
 
 
 def train_round(encoded: DataFrame, model: Model, vocabulary: Vocabulary, number: int) -> Model:
-    """Average of the models that the tasks reach from ``model``, weighted by their tokens."""
-    shares, end = vocabulary.unit_shares, vocabulary.end_unit
+    """Average of the models that the tasks reach from ``model``."""
+    shared = encoded.sparkSession.sparkContext.broadcast((model, vocabulary.vector_shares, vocabulary.end))
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = 0
+        model, shares, end = shared.value
+        met, rng = np.zeros(VECTORS), np.random.default_rng(number)
 
         def parts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            nonlocal tokens
-            rng = np.random.default_rng(number)
-            for part in slices(batches, "units"):
-                for units, places in training_batches(part.column("units").to_pylist(), end, rng):
-                    tokens += len(places)
-                    yield units, places
-
-        trained = train(model, parts(), shares, number).flat()
-        if tokens:
-            yield pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([trained.tolist()], pa.list_(pa.float32()))], ["tokens", "weights"])
-
-    trained = encoded.where("learn").select("units").mapInArrow(rows, "tokens long, weights array<float>")
-    mean = trained.select("tokens", F.posexplode("weights").alias("place", "value")).groupBy("place").agg(
-        (F.sum(F.col("value") * F.col("tokens")) / F.sum("tokens")).alias("value")).toArrow().sort_by("place")
-    return model.like(mean.column("value").to_numpy()) if len(mean) else model
-
-
-def log_probabilities(model: Model, units: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Natural log-probability of the unit at each place, normalised over all units."""
-    tables, found = [np.pad(model.context * s, ((0, 0), (0, 1))) for s in model.scale], np.empty(len(places))
-    tables[0][:, -1] = 1
-    outputs, ones = np.vstack([model.target.T, model.bias]), np.ones(UNITS, np.float32)
-    for at in range(0, len(places), 1024):
-        here = places[at:at + 1024]
-        state = tables[0][units[here - 1]]
-        for i in range(1, CONTEXT):
-            state += tables[i][units[here - i - 1]]
-        scores = state @ outputs
-        own = scores[np.arange(len(here)), units[here]]
-        np.exp(scores, out=scores)
-        found[at:at + 1024] = own - np.log(scores @ ones)
+            for part in slices(batches, "tokens"):
+                for tokens, places in training_batches(part.column("tokens").to_pylist(), end, rng):
+                    met[:] += np.bincount(tokens[places], minlength=VECTORS)
+                    yield tokens, places
+
+        trained = train(model, parts(), shares, number)
+        if not met.any():
+            return
+        for part, (table, weights) in enumerate(zip(trained, (met, met, np.bincount(CLASS_OF, met), np.full(CONTEXT, met.sum())))):
+            for start in range(0, len(table), 4000):
+                some = slice(start, start + 4000)
+                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([start], pa.int32()), pa.array([weights[some].astype(np.float32).tobytes()]),
+                                                  pa.array([table[some].tobytes()])], ["part", "start", "weights", "values"])
+
+    return _merge(encoded.where("learn").select("tokens").mapInArrow(rows, "part int, start int, weights binary, values binary"), model)
+
+
+def log_probabilities(model: Model, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Natural log-probability of the vector at each place (ascending), normalised over all vectors."""
+    def normalised(state: np.ndarray, table: np.ndarray, own: np.ndarray) -> np.ndarray:
+        scores = state @ table.T
+        found = scores[np.arange(len(own)), own]
+        highest = scores.max(1)
+        return found - highest - np.log(np.exp(scores - highest[:, None]).sum(1))
+
+    found = np.empty(len(places))
+    for at in range(0, len(places), 32_768):
+        here = places[at:at + 32_768]
+        (state, _, _), own = _states(model, tokens, here), tokens[here]
+        group = CLASS_OF[own]
+        score = np.concatenate([normalised(state[i:i + 1024], model.group, group[i:i + 1024]) for i in range(0, len(here), 1024)])
+        several = np.flatnonzero((own >= ALONE) & (own < WORDS))
+        several = several[np.argsort(group[several], kind="stable")]
+        for rows in np.split(several, np.flatnonzero(np.diff(group[several])) + 1) if len(several) else []:
+            first = ALONE + (group[rows[0]] - ALONE) * CLASS
+            score[rows] += normalised(state[rows], model.word[first:min(first + CLASS, WORDS)], own[rows] - first)
+        found[at:at + 32_768] = score
     return found
 
 
-def _unit_scores(encoded: DataFrame, model: Model, end: int) -> DataFrame:
-    """``encoded`` without its units, but with the log10 probability of them (``model``)."""
+def _model_scores(encoded: DataFrame, model: Model, end: int) -> DataFrame:
+    """``encoded`` without its tokens, but with the log10 probability of them (``model``)."""
     keep = ["row", "doc_id", "n_tokens", "known", "base", "share"]
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "units"):
-            units, places = _padded(part.column("units").to_pylist(), end)
+        for part in slices(batches, "tokens"):
+            tokens, places = _padded(part.column("tokens").to_pylist(), end)
             starts = np.cumsum(part.column("n_tokens").to_numpy()) - part.column("n_tokens").to_numpy()
-            score = np.add.reduceat(log_probabilities(model, units, places), starts) / np.log(10)
+            score = np.add.reduceat(log_probabilities(shared.value, tokens, places), starts) / np.log(10)
             yield pa.RecordBatch.from_arrays([*part.select(keep).columns, pa.array(score)], [*keep, "model"])
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in encoded.select(keep).schema)
-    return encoded.select(*keep, "units").mapInArrow(rows, fields + ", model double")
+    return encoded.select(*keep, "tokens").mapInArrow(rows, fields + ", model double")
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -278,7 +336,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     folder = work_path(spark, "language-model")
     docs = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     count_words(docs.where("learn")).write.parquet(f"{folder}/counts")
-    counts = spark.read.schema("word long, shape int, count long").parquet(f"{folder}/counts")
+    counts = spark.read.schema("word long, count long").parquet(f"{folder}/counts")
     frequencies = {r["count"]: r["n"] for r in counts.groupBy("count").agg(F.count("*").alias("n")).collect()}
     total, distinct = sum(c * n for c, n in frequencies.items()), sum(frequencies.values())
     vocabulary, least = build_vocabulary(counts, frequencies)
@@ -286,15 +344,18 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     encoded = encode(docs, vocabulary)
     encoded.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/encoded")
     encoded = spark.read.schema(encoded.schema.add("row", "long")).parquet(f"{folder}/encoded")
-    model = new_model(vocabulary.unit_shares)
+    model = new_model(vocabulary.vector_shares)
     for number in range(ROUNDS):
         model = train_round(encoded, model, vocabulary, number)
 
-    shares = spark.createDataFrame(list(rare_shares(frequencies, max(least, 2)).items()), "count long, share double")
-    others = encoded.select("row", F.explode("others").alias("word")).join(counts.where(F.col("count") < least).select("word", "count"), "word", "left")
-    rare = others.withColumn("count", F.coalesce("count", F.lit(0))).join(F.broadcast(shares), "count").groupBy("row").agg(
-        F.count_if(F.col("count") > 0).alias("more_known"), F.sum(F.log10(F.col("count") + 0.1)).alias("more_base"), F.sum("share").alias("more_share"))
-    scored = _unit_scores(encoded, model, vocabulary.end_unit).join(rare, "row", "left")
+    def of_shape(values: np.ndarray) -> Column:
+        return F.array(*map(F.lit, values.tolist()))[F.col("word").bitwiseAND(SHAPES - 1).cast("int")]
+
+    others = encoded.select("row", F.explode("others").alias("word")).join(counts.where(F.col("count") < least), "word", "left")
+    share = F.when(F.col("count") > 0, F.log10(F.col("count") - DISCOUNT) - of_shape(vocabulary.shape_tokens)).otherwise(of_shape(vocabulary.unknown))
+    rare = others.groupBy("row").agg(
+        F.count("count").alias("more_known"), F.sum(F.log10(F.coalesce("count", F.lit(0)) + 0.1)).alias("more_base"), F.sum(share).alias("more_share"))
+    scored = _model_scores(encoded, model, vocabulary.end).join(rare, "row", "left")
     none = F.lit(0)
     return scored.select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("more_known", none)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),

@@ -150,13 +150,68 @@ def test_language_model_counts_and_normalisation(docs, empty):
         assert row.base_score == pytest.approx(base) and row.score < 0
     assert neural_lm.score_texts(empty, F.lit(True)).count() == 0
 
-    model = neural_lm.new_model(np.full(neural_lm.UNITS, 1 / neural_lm.UNITS))
-    before = np.arange(neural_lm.CONTEXT)
-    each = [np.exp(neural_lm.log_probabilities(model, np.append(before, unit), np.array([len(before)])))[0] for unit in range(neural_lm.UNITS)]
-    assert sum(each) == pytest.approx(1, abs=1e-4)
-    frequencies = {1: 50, 2: 20, 3: 9}
-    shares = neural_lm.rare_shares(frequencies, 3)
-    assert sum(10**s * (frequencies[c] if c else 1) for c, s in shares.items()) == pytest.approx(1)
+
+def plain_log10_probabilities(model, vocabulary, counts, tokens):
+    """log10 probability of every known word and each shape's unknown one after ``tokens``, word by word."""
+    def softmax(scores):
+        return np.exp(scores - scores.max()) / np.exp(scores - scores.max()).sum()
+
+    def vector(word):
+        code = neural_lm._hashes(pa.array([word]))[0]
+        at = np.flatnonzero(vocabulary.hashes == code)
+        return int(vocabulary.vectors[at[0]]) if len(at) else neural_lm.WORDS + int(code) % neural_lm.SHAPES
+
+    before = [vocabulary.end] * neural_lm.CONTEXT + [vector(w) for w in tokens]
+    state = np.append(sum(model.context[before[-1 - i]].astype(float) * model.scale[i] for i in range(neural_lm.CONTEXT)), 1)
+    groups = softmax(model.group.astype(float) @ state)
+    sharing = defaultdict(list)
+    for word in counts:
+        sharing[vector(word)].append(word)
+    found = {}
+    for number, group in enumerate(groups):
+        vectors = np.flatnonzero(neural_lm.CLASS_OF == number)
+        for v, p in zip(vectors.tolist(), group * softmax(model.word[vectors].astype(float) @ state) if len(vectors) > 1 else [group]):
+            own = sharing[v]
+            if v < neural_lm.WORDS:
+                assert len(own) <= 1
+                found.update({w: p for w in own})
+            else:
+                weights = {w: counts[w] - neural_lm.DISCOUNT for w in own} | {v: neural_lm.DISCOUNT * len(own) + 1}
+                found.update({w: p * n / sum(weights.values()) for w, n in weights.items()})
+    return found, vector
+
+
+@pytest.mark.parametrize("joined", [False, True])
+def test_language_model_equals_one_that_goes_word_by_word(spark, monkeypatch, joined):
+    used, train_round = {}, neural_lm.train_round
+
+    def recorded(encoded, model, vocabulary, number):
+        used["model"] = train_round(encoded, model, vocabulary, number)
+        return used["model"]
+
+    def built(counts, frequencies):
+        if "vocabulary" not in used:
+            with monkeypatch.context() as patch:
+                patch.setattr(neural_lm, "KNOWN", 1_000_000)
+                used["vocabulary"] = build_vocabulary(counts, frequencies)[0]
+        return build_vocabulary(counts, frequencies)
+
+    build_vocabulary = neural_lm.build_vocabulary
+    monkeypatch.setattr(neural_lm, "train_round", recorded)
+    monkeypatch.setattr(neural_lm, "build_vocabulary", built)
+    texts = [LINE, f"{LINE} seen once é", "", "the fox and the dog", "a new man jumps é é"]
+    counts = Counter(w for text in texts[:4] for w in [*words(text), "\n"])
+    if joined:  # words seen once are then looked up by a join
+        monkeypatch.setattr(neural_lm, "KNOWN", sum(n > 1 for n in counts.values()))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in neural_lm.score_texts(docs, F.col("doc_id") < 4).collect()}
+    for number, text in enumerate(texts):
+        score, own = 0, [*words(text), "\n"]
+        for i, word in enumerate(own):
+            each, vector = plain_log10_probabilities(used["model"], used["vocabulary"], counts, own[:i])
+            assert sum(each.values()) == pytest.approx(1)
+            score += log10(each[word] if word in counts else each[vector(word)])
+        assert scores[number] == pytest.approx(score, rel=1e-4)
 
 
 @pytest.mark.parametrize("learn, score, label", [
