@@ -195,11 +195,13 @@ def _states(model: Model, tokens: np.ndarray, places: np.ndarray) -> tuple[np.nd
 
 def _step(table: np.ndarray, seen: np.ndarray, rows: np.ndarray, change: np.ndarray, rate: float) -> None:
     """AdaGrad step on the ``rows`` of ``table``, which may repeat."""
-    touched, at = np.unique(rows, return_inverse=True)
-    width = table.shape[1]
-    g = np.bincount((at[:, None] * width + np.arange(width)).ravel(), change.ravel(), len(touched) * width).reshape(-1, width).astype(np.float32)
-    seen[touched] += g * g
-    table[touched] += rate * g / np.sqrt(seen[touched])
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    starts = np.concatenate([[0], np.flatnonzero(rows[1:] != rows[:-1]) + 1])
+    touched, g = rows[starts], np.add.reduceat(change[order], starts, axis=0)
+    squares = seen[touched] + g * g
+    seen[touched] = squares
+    table[touched] += rate * g / np.sqrt(squares)
 
 
 def train(model: Model, batches: Iterable[tuple[np.ndarray, np.ndarray]], vector_shares: np.ndarray, seed: int, rate: float = 0.1) -> Model:
@@ -217,7 +219,11 @@ def train(model: Model, batches: Iterable[tuple[np.ndarray, np.ndarray]], vector
             noise = np.searchsorted(sums, rng.random(NOISE) * sums[-1], side="right")
             target, other = table[y], table[noise]
             true = 1 / (1 + np.exp(np.minimum((state * target).sum(1) - offset[y], 30)))
-            false = -1 / (1 + np.exp(np.minimum(offset[noise] - state @ other.T, 30)))
+            false = state @ -other.T
+            false += offset[noise]
+            np.exp(np.minimum(false, 30, out=false), out=false)
+            false += 1
+            np.divide(-1, false, out=false)
             change[rows] += true[:, None] * target[:, :-1] + false @ other[:, :-1]
             _step(table, own, np.concatenate([y, noise]), np.concatenate([true[:, None] * state, false.T @ state]), rate)
         back, scale = np.zeros_like(vectors), np.empty_like(model.scale)
@@ -291,7 +297,8 @@ def log_probabilities(model: Model, tokens: np.ndarray, places: np.ndarray) -> n
         scores = state @ table.T
         found = scores[np.arange(len(own)), own]
         highest = scores.max(1)
-        return found - highest - np.log(np.exp(scores - highest[:, None]).sum(1))
+        scores -= highest[:, None]
+        return found - highest - np.log(np.exp(scores, out=scores) @ np.ones(len(table), np.float32))
 
     found = np.empty(len(places))
     for at in range(0, len(places), 32_768):
