@@ -47,6 +47,9 @@ from pagetables.functions.html import Element, Selector, parse_html
 cloudpickle.register_pickle_by_value(_html)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Pages of about this length together are held as Python objects at once; those take many times the memory of Arrow's.
+SLICE_CHARACTERS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Field:
@@ -244,14 +247,20 @@ def page_extractor(**parts):
     runners = [(n, parts[n].compile()) for n in names]
 
     def extract(html: pa.Array) -> pa.Array:
-        out = []
-        for page in html.to_pylist():
+        done, out, size = [], [], 0
+        for page in html:
+            page = page.as_py()
             if page is None:
                 out.append(None)
                 continue
             doc = parse_html(page)
             out.append({n: run(doc) for n, run in runners})
-        return pa.array(out, type=arrow_type)
+            doc.discard()
+            size += len(page)
+            if size > SLICE_CHARACTERS:
+                done.append(pa.array(out, type=arrow_type))
+                out, size = [], 0
+        return pa.concat_arrays([*done, pa.array(out, type=arrow_type)])
 
     udf = arrow_udf(extract, return_type).asNondeterministic()
 

@@ -1,10 +1,11 @@
 """Tree building and selector matching on loose markup."""
 
+import gc
 import time
 
 import pytest
 
-from pagetables.functions.html import Selector, parse_html
+from pagetables.functions.html import Element, Selector, parse_html
 
 
 def texts(html, sel):
@@ -83,3 +84,15 @@ def test_unclosed_and_stray_tags_parse_in_linear_time():
         started = time.monotonic()
         parse_html(page)
         assert time.monotonic() - started < 3
+
+
+def test_page_tree_is_freed_without_garbage_collection():
+    gc.collect()
+    gc.disable()
+    try:
+        page = parse_html("<table><tr><td>a<td>b</table>" * 50)
+        page.discard()
+        del page
+        assert not any(isinstance(o, Element) for o in gc.get_objects())
+    finally:
+        gc.enable()
