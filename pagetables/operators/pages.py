@@ -66,11 +66,14 @@ def parsed_fetches(pages: DataFrame, extractor) -> DataFrame:
 
     Columns: url, fetch_id, site_id, fetched_at, status, usable, parsed (NULL for a fetch
     that is not usable).  Fetches are dealt out by id first, so that parsing uses all cores
-    however few files or row groups hold the pages.
+    however few files or row groups hold the pages.  The number of parts is given, as Spark would
+    else merge them by their compressed size, which says little about the time to parse them.
     """
+    spark = pages.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * spark.sparkContext.defaultParallelism)
     body = F.when(F.col("status") == 200, F.col("html"))
     keys = ["url", "fetch_id", "site_id", "fetched_at", "status"]
-    dealt = pages.select(*keys, is_usable_page().alias("usable"), body.alias("body")).repartition("fetch_id")
+    dealt = pages.select(*keys, is_usable_page().alias("usable"), body.alias("body")).repartition(parts, "fetch_id")
     # Copies of a delivery are together by now, so they are dropped without another shuffle and parsed once.
     return dealt.dropDuplicates(["fetch_id"]).select(*keys, "usable", extractor(F.col("body")).alias("parsed"))
 

@@ -14,3 +14,10 @@ def test_pages_of_one_partition_are_parsed_by_several_tasks(spark):
     task = F.udf(lambda body: TaskContext.get().partitionId(), "int")
     found = parsed_fetches(pages, task).collect()
     assert len(found) == 60 and len({r.parsed for r in found}) > 1
+
+
+def test_pages_that_compress_well_are_parsed_by_several_tasks(spark):
+    rows = [(f"u{i}", i, 1, 0, 200, "<p>" * 30_000) for i in range(60)]
+    pages = spark.createDataFrame(rows, "url string, fetch_id long, site_id int, fetched_at long, status int, html string").coalesce(1)
+    task = F.udf(lambda body: TaskContext.get().partitionId(), "int")
+    assert len({r.parsed for r in parsed_fetches(pages, task).collect()}) > 4
