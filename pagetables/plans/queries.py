@@ -335,9 +335,11 @@ study_guide_job = _report(reports.study_guide)
 def program_page_changes_job(spark, data_dir):
     """Course rows added to and removed from program pages, over the live and the archived fetch log."""
     t = CrawlTables(spark, data_dir)
-    run = CatalogRun(t.site_pages, t.crawl_seeds, t.sites)
+    run = index_run(spark, data_dir)
     columns = run.pages.columns
     log = t.site_pages.select(columns).unionByName(t.archived_pages.select(columns))
+    # Only program pages are compared, so no others are parsed.
+    log = log.join(materialize(run.program_urls()), "url", "left_semi")
     return program_page_changes(run, CatalogRun(log, t.crawl_seeds, t.sites))
 
 
