@@ -1,6 +1,6 @@
 """Quality classifier by Bradley-Terry pairwise ranking.
 
-Each preference pair is a document of good and one of poor quality.  The logistic loss
+Each preference pair is a document of good and one of poor quality, and all such pairs count.  The logistic loss
 on the difference of their features gives every document a strength; the threshold is a
 quantile of the strengths of labelled documents, and a document's score is the
 probability that it would be preferred to a document exactly at the threshold.
@@ -8,7 +8,7 @@ probability that it would be preferred to a document exactly at the threshold.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetables.llm.labels import class_counts, labelled_sample
 from pagetables.llm.words import id_remainder, slices, text_bytes
+from pagetables.operators.pages import stored
 
 #: Character classes for pairs of neighbours: lower, upper, digit, space, line end, mark, symbol, beyond ASCII.
 CLASSES = np.full(256, 7, np.uint8)
@@ -29,6 +29,8 @@ for _class, _characters in enumerate((
 N_FEATURES = 128 + 64 + 2
 #: Text read at once; counting its characters takes some thirty times as much memory.
 SLICE_BYTES = 1_000_000
+#: Strengths at which documents are counted; beyond them every pair is decided.
+STRENGTHS = np.linspace(-40, 40, 1601)
 
 
 class Ranker(NamedTuple):
@@ -39,8 +41,11 @@ class Ranker(NamedTuple):
     weights: np.ndarray
     threshold: float
 
+    def standard(self, features: np.ndarray) -> np.ndarray:
+        return np.clip((features - self.mean) / self.scale, -5, 5)
+
     def strength(self, features: np.ndarray) -> np.ndarray:
-        return np.clip((features - self.mean) / self.scale, -5, 5) @ self.weights
+        return self.standard(features) @ self.weights
 
     def score(self, features: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.strength(features) - self.threshold, -50, 50)))
@@ -60,50 +65,97 @@ def features(texts: pa.Array) -> np.ndarray:
     return np.hstack([np.sqrt(single / size), np.sqrt(pair / size), np.log1p(sizes)[:, None], sizes[:, None] / (spaces + 1) / 100])
 
 
-def fit(x: np.ndarray, label: np.ndarray, counts: tuple[int, int], steps: int = 400, pairs: int = 4096, decay: float = 0.01) -> Ranker:
-    """Rank ``x`` by preference pairs drawn anew for each gradient step.
+def _total(rows: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray | None:
+    """Sum of ``measure(x, label)`` over all slices of ``rows``, added up on the executors; None without rows."""
+    def part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = None
+        for batch in batches:
+            if batch.num_rows:
+                x = batch.column("x").flatten().to_numpy().reshape(-1, N_FEATURES).astype(float)
+                here = measure(x, batch.column("label").to_numpy())
+                found = here if found is None else found + here
+        if found is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()])], ["found"])
+
+    sums = rows.mapInArrow(part, "found binary").rdd.map(lambda r: np.frombuffer(r.found))
+    return sums.treeAggregate(None, _add, _add)
+
+
+def _add(a: np.ndarray | None, b: np.ndarray | None) -> np.ndarray | None:
+    return b if a is None else a if b is None else a + b
+
+
+def _threshold(rows: DataFrame, ranker: Ranker, below: int) -> float:
+    """The strength that ``below`` of the documents in ``rows`` do not reach, by ever finer counts."""
+    low, high = (np.abs(ranker.weights).sum() * 5 + 1) * np.array([-1, 1])
+    for _ in range(4):
+        edges = np.linspace(low, high, 4097)
+        counts = _total(rows, lambda x, _: np.bincount(np.searchsorted(edges, ranker.strength(x), "right"), minlength=4098).astype(float))
+        place = int(np.searchsorted(np.cumsum(counts), below, "right"))
+        if not 0 < place < 4097:
+            break
+        low, high = edges[place - 1:place + 1]
+    return float(low)
+
+
+def fit(rows: DataFrame, steps: int = 12, decay: float = 0.01) -> Ranker:
+    """Rank the documents in ``rows`` (x, label) by the preference of every good one over every poor one.
 
-    ``counts`` are the class sizes among all labelled documents: the threshold is the
-    quantile of the strengths below which the poor documents' share of them lies.
+    How often a document loses its pairs depends only on its own strength and on how those of
+    the other class are spread.  So each step counts the strengths of both classes, and
+    then sums what each document adds to the slope and curvature of the loss over all pairs.
+    The threshold is the strength below which the poor documents' share of all lies.
     Without examples of both classes every document scores the good share.
     """
-    good, poor = x[label == 1], x[label == 0]
-    share = (counts[1] + 1) / (sum(counts) + 2)
-    if not len(good) or not len(poor):
-        return Ranker(np.zeros(x.shape[1]), np.ones(x.shape[1]), np.zeros(x.shape[1]), -np.log(share / (1 - share)))
-    mean, scale = x.mean(0), x.std(0) + 1e-3
-    good, poor = (np.clip((z - mean) / scale, -5, 5) for z in (good, poor))
-    rng, weights = np.random.default_rng(0), np.zeros(x.shape[1])
-    first, second = np.zeros_like(weights), np.zeros_like(weights)
-    for step in range(1, steps + 1):
-        difference = good[rng.integers(len(good), size=pairs)] - poor[rng.integers(len(poor), size=pairs)]
-        wrong = 1 / (1 + np.exp(np.clip(difference @ weights, -50, 50)))
-        gradient = decay * weights - wrong @ difference / pairs
-        first, second = 0.9 * first + 0.1 * gradient, 0.99 * second + 0.01 * gradient**2
-        weights -= 0.02 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    strengths = np.concatenate([good @ weights, poor @ weights])
-    weight = np.repeat([counts[1] / len(good), counts[0] / len(poor)], [len(good), len(poor)])
-    order = np.argsort(strengths, kind="stable")
-    below = np.searchsorted(np.cumsum(weight[order]), counts[0] * (1 - 1e-9))
-    ranked = strengths[order]
-    return Ranker(mean, scale, weights, float(ranked[below:below + 2].mean()))
-
-
-def learn_quality(docs: DataFrame, labels: DataFrame, learn: Column, rows_per_class: int = 10_000) -> Ranker:
-    """Ranker fitted on ``labels.quality`` of at most ``rows_per_class`` documents of each class.
-
-    Only their features reach the driver, never texts.
+    def moments(x: np.ndarray, label: np.ndarray) -> np.ndarray:
+        return np.concatenate([[(label == 0).sum(), (label == 1).sum()], x.sum(0), (x**2).sum(0)])
+
+    sums = _total(rows, moments)
+    poor, good = (0, 0) if sums is None else (int(n) for n in sums[:2])
+    if not poor or not good:
+        share = (good + 1) / (poor + good + 2)
+        return Ranker(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES), -np.log(share / (1 - share)))
+    mean, square = sums[2:].reshape(2, -1) / (poor + good)
+    ranker = Ranker(mean, np.sqrt(np.maximum(square - mean**2, 0)) + 1e-3, np.zeros(N_FEATURES), 0.0)
+    wins = 1 / (1 + np.exp(STRENGTHS[:, None] - STRENGTHS))  # of the column's strength over the row's
+    for _ in range(steps):
+        def spread(x: np.ndarray, label: np.ndarray, ranker: Ranker = ranker) -> np.ndarray:
+            place = np.rint(np.interp(ranker.strength(x), STRENGTHS, np.arange(len(STRENGTHS)))).astype(int)
+            return np.bincount(place + label * len(STRENGTHS), minlength=2 * len(STRENGTHS)).astype(float)
+
+        held = _total(rows, spread).reshape(2, -1) / np.array([[poor], [good]])
+        # By strength: how often a poor document beats good ones and a good one loses to poor ones, and how fast that changes.
+        lost = np.stack([held[1] @ wins, wins @ held[0]])
+        change = np.stack([held[1] @ (wins * (1 - wins)), (wins * (1 - wins)) @ held[0]])
+
+        def slopes(x: np.ndarray, label: np.ndarray, ranker: Ranker = ranker, lost: np.ndarray = lost, change: np.ndarray = change) -> np.ndarray:
+            z, strength = ranker.standard(x), ranker.strength(x)
+            size = np.where(label == 1, good, poor)
+            push, bend = (np.where(label == 1, np.interp(strength, STRENGTHS, t[1]), np.interp(strength, STRENGTHS, t[0])) / size for t in (lost, change))
+            return np.vstack([np.where(label == 1, -push, push) @ z, (z * bend[:, None]).T @ z]).ravel()
+
+        found = _total(rows, slopes).reshape(-1, N_FEATURES)
+        # Twice the classes' own curvature is at least that of their pairs, so no step goes too far.
+        ranker = ranker._replace(weights=ranker.weights - np.linalg.solve(
+            2 * found[1:] + decay * np.eye(N_FEATURES), found[0] + decay * ranker.weights))
+    return ranker._replace(threshold=_threshold(rows, ranker, poor))
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, learn: Column) -> Ranker:
+    """Ranker fitted on ``labels.quality`` of every document that ``learn`` allows by its doc_id.
+
+    Features are computed once and stored under the checkpoint folder; texts are never shuffled.
     """
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, limit=SLICE_BYTES):
             x = features(part.column("text")).astype(np.float32)
             yield pa.RecordBatch.from_arrays(
-                [pa.FixedSizeListArray.from_arrays(x.ravel(), N_FEATURES).cast(pa.list_(pa.float32())), part.column("label")], ["x", "label"])
+                [part.column("doc_id"), pa.FixedSizeListArray.from_arrays(x.ravel(), N_FEATURES).cast(pa.list_(pa.float32()))], ["doc_id", "x"])
 
-    sample = labelled_sample(docs, labels, "quality", learn, rows_per_class).select("text", "label")
-    found = sample.mapInArrow(rows, "x array<float>, label int").toArrow()
-    x = found.column("x").combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES).astype(float)
-    return fit(x, found.column("label").to_numpy(), class_counts(labels, "quality", learn))
+    usable = labels.where(learn & F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("label"))
+    docs = docs.select("doc_id", "text").where(learn)
+    measured = docs.mapInArrow(rows, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, x array<float>")
+    return fit(stored(measured.join(usable, "doc_id").select("x", "label"), "quality-features"))
 
 
 def score_quality(docs: DataFrame, ranker: Ranker) -> DataFrame:

@@ -270,3 +270,15 @@ def test_common_words_stay_whole_and_long_runs_take_no_time():
     started = time.monotonic()
     assert len({tuple(ids.tolist()) for _, _, _, ids in segmenter.encode(["x" * 50_000], 3)}) == 3
     assert time.monotonic() - started < 5
+
+
+def test_quality_ranking_is_the_best_over_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(list("ab c,\n" if i % 3 else "abc d!"), 40)) for i in range(90)]
+    frame = spark.createDataFrame([(i, t, int(i % 3 > 0)) for i, t in enumerate(texts)], "doc_id long, text string, quality int")
+    ranker = pairwise_quality.learn_quality(frame, frame, F.lit(True))
+    x, good = ranker.standard(pairwise_quality.features(pa.array(texts))), np.arange(90) % 3 > 0
+    pairs = (x[good][:, None] - x[~good]).reshape(-1, x.shape[1])
+    wrong = 1 / (1 + np.exp(pairs @ ranker.weights))
+    assert np.abs(0.01 * ranker.weights - wrong @ pairs / len(pairs)).max() < 1e-3
+    assert (x @ ranker.weights >= ranker.threshold - 1e-4).sum() == good.sum()
