@@ -228,6 +228,7 @@ class CatalogRun:
         self.seeds = seeds
         self.sites = sites.select("site_id", "base_url")
         self.layout = layout
+        self.one_fetch_per_url = False
         self._memo = {}
 
     def _once(self, key, build):
@@ -244,10 +245,13 @@ class CatalogRun:
         """The run as it would have been at ``moment``: over the fetches before it that none before it replaced."""
         def build():
             in_order = Window.partitionBy("url").orderBy("fetched_at", "fetch_id")
-            return stored(self.fetches().withColumn("replaced_at", F.lead("fetched_at").over(in_order)), "fetch-intervals")
+            # Pages parsed for this alone are stored with their intervals, not twice.
+            fetches = self._memo["fetches"] if "fetches" in self._memo else parsed_fetches(self.pages, self.layout.extractor())
+            return stored(fetches.withColumn("replaced_at", F.lead("fetched_at").over(in_order)), "fetch-intervals")
         past = CatalogRun(self.pages, self.seeds, self.sites, self.layout)
         held = (F.col("fetched_at") < moment) & (F.col("replaced_at").isNull() | (F.col("replaced_at") >= moment))
         past._memo["fetches"] = self._once("intervals", build).where(held).drop("replaced_at")
+        past.one_fetch_per_url = True
         return past
 
     def current(self) -> DataFrame:
@@ -260,7 +264,7 @@ class CatalogRun:
     def parsed_pages(self, urls: DataFrame | None = None) -> DataFrame:
         """The current usable pages (of ``urls`` when given), parsed."""
         fetches = self.fetches() if urls is None else self.fetches().join(urls, "url", "left_semi")
-        return current_fetches(fetches)
+        return fetches.where("usable") if self.one_fetch_per_url else current_fetches(fetches)
 
     # --- seeds and index pages ------------------------------------------------
     def seed_urls(self) -> DataFrame:
