@@ -34,10 +34,12 @@ KNOWN = 1_000_000
 WORDS, ALONE, CLASS = 32_000, 128, 250
 SHAPES = 32
 VECTORS = WORDS + SHAPES
-CLASS_OF = np.concatenate([np.arange(ALONE), ALONE + np.arange(WORDS - ALONE) // CLASS, ALONE - (ALONE - WORDS) // CLASS + np.arange(SHAPES)])
+CLASS_OF = np.concatenate([np.arange(ALONE), ALONE + np.arange(WORDS - ALONE) // CLASS, ALONE - (ALONE - WORDS) // CLASS + np.arange(SHAPES)]).astype(np.int16)
 CLASSES = int(CLASS_OF[-1]) + 1
 CONTEXT, WIDTH = 6, 16
 ROUNDS, BATCH, NOISE = 2, 2048, 64
+#: Rows of a matrix product that are worked on at a time, so that they stay in the processor's cache.
+CACHED = 256
 #: Taken off the count of each word that shares a vector, for the unknown word of its shape.
 DISCOUNT = 0.75
 END = "\n"
@@ -184,13 +186,16 @@ def new_model(vector_shares: np.ndarray) -> Model:
                  np.ones((CONTEXT, WIDTH), np.float32))
 
 
-def _states(model: Model, tokens: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What the model knows before each place (ascending), the context vectors of the stretch around them, and the rows in it."""
+def _states(context: np.ndarray, scale: np.ndarray, tokens: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the model knows before each place (ascending), the context vectors (as columns) of the stretch around them, and the rows in it."""
     first, last = places[0], places[-1] + 1
-    vectors, rows = model.context[tokens[first - CONTEXT:last - 1]], places - first
-    state = np.ones((last - first, WIDTH + 1), np.float32)
-    state[:, :-1] = sum(vectors[CONTEXT - 1 - i:len(vectors) - i] * model.scale[i] for i in range(CONTEXT))
-    return state[rows], vectors, rows
+    vectors, rows = context.take(tokens[first - CONTEXT:last - 1], axis=0), places - first
+    columns, n = np.ascontiguousarray(vectors.T), last - first
+    state = np.ones((WIDTH + 1, n), np.float32)
+    np.multiply(columns[:, :n], scale[-1][:, None], out=state[:-1])
+    for i in range(CONTEXT - 1):
+        state[:-1] += columns[:, CONTEXT - 1 - i:CONTEXT - 1 - i + n] * scale[i][:, None]
+    return np.ascontiguousarray(state.T).take(rows, axis=0), columns, rows
 
 
 def _step(table: np.ndarray, seen: np.ndarray, rows: np.ndarray, change: np.ndarray, rate: float) -> None:
@@ -198,42 +203,63 @@ def _step(table: np.ndarray, seen: np.ndarray, rows: np.ndarray, change: np.ndar
     order = np.argsort(rows, kind="stable")
     rows = rows[order]
     starts = np.concatenate([[0], np.flatnonzero(rows[1:] != rows[:-1]) + 1])
-    touched, g = rows[starts], np.add.reduceat(change[order], starts, axis=0)
-    squares = seen[touched] + g * g
+    touched, g = rows[starts], np.add.reduceat(change.take(order, axis=0), starts, axis=0)
+    squares = seen.take(touched, axis=0) + g * g
     seen[touched] = squares
-    table[touched] += rate * g / np.sqrt(squares)
+    table[touched] = table.take(touched, axis=0) + rate * g / np.sqrt(squares)
+
+
+def _against_noise(state: np.ndarray, other: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Changes to each state and to each noise vector for how likely the model takes the noise for real.
+
+    That likelihood is a logistic function, which is ``(1 + tanh(x / 2)) / 2``; a few states at a time stay in the processor's cache.
+    """
+    half, pull = other.T / 2, other[:, :-1] / -2
+    half[-1] -= offset / 2
+    back, change = np.empty((len(state), WIDTH), np.float32), np.zeros_like(other)
+    for at in range(0, len(state), CACHED):
+        some = state[at:at + CACHED]
+        taken = some @ half
+        np.tanh(taken, out=taken)
+        taken += 1
+        np.matmul(taken, pull, out=back[at:at + CACHED])
+        change -= taken.T @ some
+    return back, change / 2
 
 
 def train(model: Model, batches: Iterable[tuple[np.ndarray, np.ndarray]], vector_shares: np.ndarray, seed: int, rate: float = 0.1) -> Model:
     """``model`` after noise-contrastive steps on (tokens, targets' places) of each batch."""
-    model = Model(*[x.copy() for x in model])
-    seen = Model(*[np.ones_like(x) for x in model])
+    context, scale = model.context.copy(), model.scale.copy()
+    table = np.concatenate([model.word, model.group])
+    seen = [np.ones_like(x) for x in (context, table, scale)]
     rng = np.random.default_rng(seed)
-    levels = []
-    for table, own, shares in ((model.word, seen.word, vector_shares), (model.group, seen.group, np.bincount(CLASS_OF, vector_shares))):
-        levels.append((table, own, np.cumsum(shares), np.log(np.maximum(NOISE * shares, 1e-30)).astype(np.float32)))
+    shares = [vector_shares, np.bincount(CLASS_OF, vector_shares)]
+    sums = [np.cumsum(x) for x in shares]
+    offset = np.log(np.maximum(NOISE * np.concatenate(shares), 1e-30)).astype(np.float32)
     for tokens, places in batches:
-        state, vectors, rows = _states(model, tokens, places)
+        state, columns, rows = _states(context, scale, tokens, places)
+        own = tokens[places]
+        real = np.stack([own, VECTORS + CLASS_OF[own]])
+        noise = np.concatenate([first + np.searchsorted(x, rng.random(NOISE) * x[-1], side="right") for first, x in zip((0, VECTORS), sums)]).astype(np.int16)
+        target = table.take(real, axis=0)
+        true = 1 / (1 + np.exp(np.minimum(np.einsum("ij,kij->ki", state, target) - offset[real], 30)))
+        total, false = _against_noise(state, table[noise], offset[noise])
+        target *= true[:, :, None]
+        total += target[0, :, :-1]
+        total += target[1, :, :-1]
+        _step(table, seen[1], np.concatenate([*real, noise]), np.concatenate([*(true[:, :, None] * state), false]), rate)
         change = np.zeros((rows[-1] + 1, WIDTH), np.float32)
-        for (table, own, sums, offset), y in zip(levels, (tokens[places], CLASS_OF[tokens[places]])):
-            noise = np.searchsorted(sums, rng.random(NOISE) * sums[-1], side="right")
-            target, other = table[y], table[noise]
-            true = 1 / (1 + np.exp(np.minimum((state * target).sum(1) - offset[y], 30)))
-            false = state @ -other.T
-            false += offset[noise]
-            np.exp(np.minimum(false, 30, out=false), out=false)
-            false += 1
-            np.divide(-1, false, out=false)
-            change[rows] += true[:, None] * target[:, :-1] + false @ other[:, :-1]
-            _step(table, own, np.concatenate([y, noise]), np.concatenate([true[:, None] * state, false.T @ state]), rate)
-        back, scale = np.zeros_like(vectors), np.empty_like(model.scale)
+        change[rows] = total
+        change = np.ascontiguousarray(change.T)
+        back, change_of_scale = np.zeros_like(columns), np.empty_like(scale)
         for i in range(CONTEXT):
-            before = slice(CONTEXT - 1 - i, len(vectors) - i)
-            back[before] += change * model.scale[i]
-            scale[i] = (change * vectors[before]).sum(0)
-        _step(model.context, seen.context, tokens[places[0] - CONTEXT:places[-1]], back, rate)
-        _step(model.scale, seen.scale, np.arange(CONTEXT), scale, rate)
-    return model
+            before = slice(CONTEXT - 1 - i, columns.shape[1] - i)
+            back[:, before] += change * scale[i][:, None]
+            change_of_scale[i] = np.einsum("ij,ij->i", change, columns[:, before])
+        _step(context, seen[0], tokens[places[0] - CONTEXT:places[-1]], np.ascontiguousarray(back.T), rate)
+        seen[2] += change_of_scale ** 2
+        scale += rate * change_of_scale / np.sqrt(seen[2])
+    return Model(context, table[:VECTORS], table[VECTORS:], scale)
 
 
 def training_batches(texts: Iterable[bytes], end: int, rng: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -294,18 +320,24 @@ def train_round(encoded: DataFrame, model: Model, vocabulary: Vocabulary, number
 def log_probabilities(model: Model, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Natural log-probability of the vector at each place (ascending), normalised over all vectors."""
     def normalised(state: np.ndarray, table: np.ndarray, own: np.ndarray) -> np.ndarray:
-        scores = state @ table.T
+        scores, ones = state @ table.T, np.ones(len(table), np.float32)
         found = scores[np.arange(len(own)), own]
-        highest = scores.max(1)
-        scores -= highest[:, None]
-        return found - highest - np.log(np.exp(scores, out=scores) @ np.ones(len(table), np.float32))
+        with np.errstate(over="ignore"):
+            total = np.exp(scores, out=scores) @ ones
+        far = np.flatnonzero(~((total > 1e-30) & (total < 1e30)))
+        if len(far):  # too large or small for a sum of plain exponentials
+            scores = state[far] @ table.T
+            highest = scores.max(1)
+            found[far] -= highest
+            total[far] = np.exp(scores - highest[:, None]) @ ones
+        return found - np.log(total)
 
     found = np.empty(len(places))
     for at in range(0, len(places), 32_768):
         here = places[at:at + 32_768]
-        (state, _, _), own = _states(model, tokens, here), tokens[here]
+        (state, _, _), own = _states(model.context, model.scale, tokens, here), tokens[here]
         group = CLASS_OF[own]
-        score = np.concatenate([normalised(state[i:i + 1024], model.group, group[i:i + 1024]) for i in range(0, len(here), 1024)])
+        score = np.concatenate([normalised(state[i:i + CACHED], model.group, group[i:i + CACHED]) for i in range(0, len(here), CACHED)])
         several = np.flatnonzero((own >= ALONE) & (own < WORDS))
         several = several[np.argsort(group[several], kind="stable")]
         for rows in np.split(several, np.flatnonzero(np.diff(group[several])) + 1) if len(several) else []:

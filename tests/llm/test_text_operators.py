@@ -3,6 +3,7 @@
 import os
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from math import log10
@@ -214,6 +215,46 @@ def test_language_model_equals_one_that_goes_word_by_word(spark, monkeypatch, jo
         assert scores[number] == pytest.approx(score, rel=1e-4)
 
 
+def test_training_step_equals_a_plain_one_in_little_memory(monkeypatch):
+    monkeypatch.setattr(neural_lm, "NOISE", 1024)
+    tokens = np.random.default_rng(1).integers(0, 300, 20_000).astype(np.int16)
+    places = np.delete(np.arange(neural_lm.CONTEXT, len(tokens)), slice(50, 60))
+    shares = np.bincount(tokens, minlength=neural_lm.VECTORS) / len(tokens)
+    model, own = neural_lm.new_model(shares), tokens[places]
+    tracemalloc.start()
+    trained = neural_lm.train(model, [(tokens, places)], shares, seed=7)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 4 * len(places) * neural_lm.NOISE / 2  # never every target against every noise word at once
+
+    def stepped(table, *changes):
+        g = np.zeros(table.shape)
+        for rows, change in changes:
+            np.add.at(g, rows, change)
+        return pytest.approx(table + 0.1 * g / np.sqrt(1 + g * g), abs=2e-4)
+
+    rng, change = np.random.default_rng(7), 0
+    before = np.stack([model.context[tokens[places - 1 - i]].astype(float) for i in range(neural_lm.CONTEXT)])
+    state = np.column_stack([(before * model.scale[:, None]).sum(0), np.ones(len(places))])
+    for table, found, share, y in ((model.word, trained.word, shares, own), (model.group, trained.group, np.bincount(neural_lm.CLASS_OF, shares), neural_lm.CLASS_OF[own])):
+        noise = np.searchsorted(np.cumsum(share), rng.random(neural_lm.NOISE) * share.sum(), side="right")
+        true = 1 / (1 + np.exp((state * table[y]).sum(1) - np.log(neural_lm.NOISE * share[y])))[:, None]
+        false = 1 / (1 + np.exp(np.log(neural_lm.NOISE * share[noise]) - state @ table[noise].T))
+        assert found == stepped(table, (y, true * state), (noise, -false.T @ state))
+        change = change + true * table[y, :-1] - false @ table[noise, :-1]
+    assert trained.context == stepped(model.context, *((tokens[places - 1 - i], change * model.scale[i]) for i in range(neural_lm.CONTEXT)))
+    assert trained.scale == stepped(model.scale, (slice(None), (change * before).sum(1)))
+
+
+@pytest.mark.parametrize("shift", [-300, 0, 300])
+def test_probabilities_hold_for_very_high_and_low_scores(shift):
+    model = neural_lm.new_model(np.full(neural_lm.VECTORS, 1 / neural_lm.VECTORS))
+    tokens, places = np.arange(40, dtype=np.int16), np.arange(neural_lm.CONTEXT, 40)
+    expected = neural_lm.log_probabilities(model, tokens, places)
+    model.group[:, -1] += shift
+    assert neural_lm.log_probabilities(model, tokens, places) == pytest.approx(expected, abs=1e-3)
+
+
 @pytest.mark.parametrize("learn, score, label", [
     (toxicity.learn_toxicity, toxicity.score_toxicity, "toxic"), (pairwise_quality.learn_quality, pairwise_quality.score_quality, "quality")])
 def test_classifiers_tell_unseen_texts_apart(spark, docs, empty, learn, score, label):
